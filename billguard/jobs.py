@@ -131,7 +131,7 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimension views
 
 
-def combine_regional_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_user_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional user feeds combined, unwrapped and tagged with their region."""
     raw = RawTables(spark, data_dir)
     return combine_regional_sources("user", raw.feed_names("user_records"), raw.feed_reader("user_records"))
@@ -279,17 +279,24 @@ STORED_CONTROLS = (
 def record_control_results(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Run the stored controls and append their rows under one run timestamp."""
     run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
+    work_root(spark)
     m = _models(spark, data_dir)
-    active = m.active_subscriptions()
+    # Eight controls read the same three models: build each once and cut its
+    # lineage (reliable checkpoints), instead of recomputing them per control.
+    ledger = m.ledger.checkpoint()
+    users = m.users.checkpoint()
+    all_subs = led.all_subscriptions(m.subscriptions, led.latest_charge(ledger)).checkpoint()
+    refunds = led.refund_totals(ledger)
+    active = led.active_subscriptions(all_subs)
     results = {
-        "duplicate_charges_detail": controls.duplicate_charges_detail(m.ledger, m.refund_totals, m.users),
+        "duplicate_charges_detail": controls.duplicate_charges_detail(ledger, refunds, users),
         "duplicate_subscriptions": controls.duplicate_subscriptions(active),
         "unbilled_subscriptions": controls.unbilled_subscriptions(active),
-        "overbilled_charges": controls.overbilled_charges(m.ledger, m.refund_totals),
-        "addons_on_terminated_base": controls.addons_on_terminated_base(active, m.all_subscriptions),
+        "overbilled_charges": controls.overbilled_charges(ledger, refunds),
+        "addons_on_terminated_base": controls.addons_on_terminated_base(active, all_subs),
         "addons_without_base": controls.addons_without_base(active),
         "renewal_date_check": controls.renewal_date_check(active),
-        "partner_addon_refunds": controls.partner_addon_refunds(m.ledger, active, m.all_subscriptions),
+        "partner_addon_refunds": controls.partner_addon_refunds(ledger, active, all_subs),
     }
     tables = ResultTables(spark, f"{work_root(spark)}/control_results")
     counts = [(name, tables.append(name, results[name], result_schema(name), run_ts)) for name in STORED_CONTROLS]
@@ -464,3 +471,93 @@ def migrated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_exports_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.unmapped_exports_not_in(RawTables(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh target and checkpoint folder under the work root for one run of a streaming job."""
+    import uuid
+
+    run = f"{work_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def stream_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the payment-event table incrementally from the transaction feed read as a stream."""
+    from billguard.streaming.events import stream_payment_events as run
+
+    target, checkpoint = _stream_dirs(spark, "payment_events")
+    return run(spark, RawTables(spark, data_dir).path("payment_transactions"), target, checkpoint)
+
+
+def upsert_payment_methods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the regional payment-method streams into the current payment-method table."""
+    from billguard.streaming.upserts import upsert_payment_methods_stream as run
+
+    target, checkpoint = _stream_dirs(spark, "payment_methods")
+    return run(spark, RawTables(spark, data_dir).path("payment_method_records"), target, checkpoint)
+
+
+def upsert_subscriptions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the regional subscription streams into the current subscription table."""
+    from billguard.streaming.upserts import upsert_subscriptions_stream as run
+
+    target, checkpoint = _stream_dirs(spark, "subscriptions")
+    return run(spark, RawTables(spark, data_dir).path("subscription_records"), target, checkpoint)
+
+
+def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed exchange-rate documents into the rate table."""
+    from billguard.streaming.fx import load_fx_rates as run
+
+    target, checkpoint = _stream_dirs(spark, "fx_rates")
+    return run(spark, RawTables(spark, data_dir).path("landed_files"), target, checkpoint)
+
+
+def export_fx_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rates, then publish them as dated CSV extracts and read them back."""
+    from billguard.streaming.fx import export_fx_rates_csv as run
+
+    rates = load_fx_rates(spark, data_dir)
+    out, _ = _stream_dirs(spark, "fx_export")
+    return run(spark, rates, out)
+
+
+# ---------------------------------------------------------------- models and entity builds
+
+
+def retry_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score failed and retrying charges with their probability of later success."""
+    from billguard.plans.recovery import retry_recovery_model as run
+
+    work_root(spark)
+    m = _models(spark, data_dir)
+    return run(m.ledger, m.raw.read("payment_attempts"))
+
+
+def build_entity_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every configured entity table and report rows per entity, region and platform."""
+    from pyspark.sql import functions as F
+
+    from billguard.plans.entities import DEFAULT_ENTITIES, build_entity
+
+    raw = RawTables(spark, data_dir)
+    store = ModelStore(spark, f"{work_root(spark)}/entities")
+    parts = []
+    for name in DEFAULT_ENTITIES:
+        stored = build_entity(raw, store, name)
+        parts.append(stored.groupBy("region", "platform").agg(F.count(F.lit(1)).alias("row_count"))
+                     .withColumn("entity", F.lit(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("entity", "region", "platform", "row_count")
+
+
+def flat_payment_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional transaction feeds unioned and flattened into path-named columns."""
+    from billguard.plans.entities import DEFAULT_ENTITIES, union_and_flatten
+
+    return union_and_flatten(RawTables(spark, data_dir), DEFAULT_ENTITIES["payment_transactions"])

@@ -11,7 +11,6 @@ retention job; this code never deletes data it did not write in the same run.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -22,33 +21,47 @@ from pyspark.sql.types import StructType
 POINTER = "_CURRENT"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through Hadoop's file system (works on shared storage)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
-    out = fs.create(tmp, True)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
+    """Publish a small metadata file ``folder/prefix.<sequence>`` atomically.
+
+    The file is written under a temporary name and renamed to a new, unused
+    name, so readers see either the previous or the new content, and nothing is
+    ever overwritten or deleted. The newest sequence wins (:func:`latest_text`).
+    """
+    seq = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    jvm, final, fs = _fs(spark, f"{folder}/{prefix}.{seq}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{prefix}.{seq}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not publish {final}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+def latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """Content of the newest metadata file published under ``prefix``, if any."""
+    jvm, p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return None
-    stream = fs.open(p)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    names = sorted(n for n in names if n.startswith(prefix + "."))
+    if not names:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
     line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
     reader.close()
-    return line
+    return "\n".join(lines)
 
 
 class ModelStore:
@@ -62,18 +75,21 @@ class ModelStore:
         return f"{self.root}/{name}"
 
     def current_path(self, name: str) -> str | None:
-        version = _read_text(self.spark, f"{self.table_dir(name)}/{POINTER}")
+        version = latest_text(self.spark, self.table_dir(name), POINTER)
         return f"{self.table_dir(name)}/{version}" if version else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the stored table."""
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        _write_text(self.spark, f"{self.table_dir(name)}/{POINTER}", version)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        publish_text(self.spark, self.table_dir(name), POINTER, version)
         return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -112,6 +128,7 @@ class ResultTables:
         return self.spark.read.schema(schema).parquet(self.path(name)).where(F.col("run_timestamp") == F.lit(run_ts)).count()
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        if not os.path.exists(self.path(name)) and self.path(name).startswith("/"):
+        _, p, fs = _fs(self.spark, self.path(name))
+        if not fs.exists(p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
