@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on storage under a path (a file or a folder), from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
-    Meant for catalog-sized sides: the count is one cheap job over the small
-    side. Above the bound the side is joined by shuffle, as any other.
+
+def broadcast_within(df: DataFrame, source_bytes: int, max_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast when the tables it is derived from are small enough.
+
+    ``source_bytes`` is the stored size of every input of ``df``; a projection,
+    filter, deduplication or per-key reduction of those inputs cannot be larger
+    than them (up to the columnar compression factor the bound allows for), so
+    the check needs no Spark job. Above the bound the side is joined by shuffle.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if source_bytes <= max_bytes else df
 
 
 def spread_null_key(key: Column, *salt: Column) -> Column:

@@ -21,7 +21,7 @@ from billguard.functions.columns import (
     first_of,
     strip,
 )
-from billguard.operators.joins import bounded_broadcast
+from billguard.operators.joins import broadcast_within
 from billguard.operators.latest import latest_per_key
 from billguard.sources.feeds import RawTables, live, regional_union
 
@@ -29,8 +29,11 @@ from billguard.sources.feeds import RawTables, live, regional_union
 WAVE_2_MARKETS = ("TG_MARKET_NETHERLANDS", "TG_MARKET_POLAND", "TG_MARKET_FRANCE", "TG_MARKET_BELGIUM")
 WAVE_2 = "WAVE 2"
 
-# Largest catalog side that is broadcast to every task.
-CATALOG_BROADCAST_ROWS = 2_000_000
+# Largest stored catalog (plans, products and campaigns together) whose
+# derived dimension is broadcast to every task; Parquet expands roughly ten
+# times in memory, so this keeps a broadcast side within a few hundred MB.
+CATALOG_BROADCAST_BYTES = 32 * 1024 * 1024
+CATALOG_TABLES = ("price_plans", "products", "campaigns")
 
 
 def catalog_entity(raw: RawTables, table: str, entity: str) -> DataFrame:
@@ -49,10 +52,11 @@ def build_plans(raw: RawTables) -> DataFrame:
     products = latest_per_key(products, ["id"], [F.col("name"), F.col("productType"), F.col("tierType")], descending=False)
     campaigns = catalog_entity(raw, "campaigns", "campaign")
     p = plans.alias("p")
+    size = raw.stored_bytes(*CATALOG_TABLES)
     joined = p.join(
-        bounded_broadcast(products.alias("pr"), CATALOG_BROADCAST_ROWS), F.col("p.productId") == F.col("pr.id"), "left"
+        broadcast_within(products.alias("pr"), size, CATALOG_BROADCAST_BYTES), F.col("p.productId") == F.col("pr.id"), "left"
     ).join(
-        bounded_broadcast(campaigns.alias("c"), CATALOG_BROADCAST_ROWS), F.col("c.pricePlanId") == F.col("p.id"), "left"
+        broadcast_within(campaigns.alias("c"), size, CATALOG_BROADCAST_BYTES), F.col("c.pricePlanId") == F.col("p.id"), "left"
     )
     price = F.coalesce(F.col("p.price"), F.lit(0).cast("long"))
     decimals = F.coalesce(F.col("p.currencyDecimalPoints"), F.lit(0))
@@ -134,7 +138,7 @@ def build_users(raw: RawTables) -> DataFrame:
     """Union of the regional user feeds; one row per distinct user record and region."""
 
     def project(df: DataFrame) -> DataFrame:
-        return live(df).select("record.user.*")
+        return live(df).select("region", "record.user.*")
 
     users = regional_union(raw, "user_records", project).where(F.col("userId").isNotNull())
     return users.select(
@@ -170,7 +174,7 @@ def build_payment_methods(raw: RawTables) -> DataFrame:
     """Current payment-method dimension: the newest version of each method."""
 
     def project(df: DataFrame) -> DataFrame:
-        return live(df).select("record.paymentMethod.*")
+        return live(df).select("region", "record.paymentMethod.*")
 
     methods = regional_union(raw, "payment_method_records", project).where(F.col("id").isNotNull())
     flat = methods.select(
@@ -228,7 +232,7 @@ def subscription_versions(raw: RawTables) -> DataFrame:
     """Live subscription records of all regions with a non-null id (every version)."""
 
     def project(df: DataFrame) -> DataFrame:
-        return live(df).select("record.subscription.*")
+        return live(df).select("region", "record.subscription.*")
 
     return regional_union(raw, "subscription_records", project).where(F.col("globalSubscriptionId").isNotNull())
 
@@ -247,7 +251,7 @@ def build_subscriptions(raw: RawTables, plans: DataFrame, users: DataFrame) -> D
     which are not part of the stored subscription columns.
     """
     subs = current_subscriptions(raw).alias("s")
-    plan = bounded_broadcast(plan_per_id(plans), CATALOG_BROADCAST_ROWS).alias("p")
+    plan = broadcast_within(plan_per_id(plans), raw.stored_bytes(*CATALOG_TABLES), CATALOG_BROADCAST_BYTES).alias("p")
     user = user_per_id(users).alias("u")
     joined = subs.join(plan, F.col("s.pricePlanId") == F.col("p.plan_id"), "left").join(
         user, F.col("s.userId") == F.col("u.user_id"), "left"
@@ -315,7 +319,7 @@ def flat_subscriptions(raw: RawTables) -> DataFrame:
     """Flat projection of every live subscription version, with channel-prefixed columns."""
 
     def project(df: DataFrame) -> DataFrame:
-        return live(df).select("record.subscription.*")
+        return live(df).select("region", "record.subscription.*")
 
     subs = regional_union(raw, "subscription_records", project)
     return subs.select(

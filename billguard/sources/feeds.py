@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +34,33 @@ REGIONAL_TABLES = ("payment_transactions", "subscription_records", "payment_meth
 
 @dataclass(frozen=True)
 class RawTables:
-    """Locates the raw tables of one landing folder (one Parquet table per name)."""
+    """Locates the raw tables of one landing folder (one Parquet table per name).
+
+    A table's schema is read once (schema discovery is a Spark job) and passed
+    explicitly to every later read of the same table.
+    """
 
     spark: SparkSession
     root: str
+    _schemas: dict = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        schema = self._schemas.get(path)
+        if schema is None:
+            df = self.spark.read.parquet(path)
+            self._schemas[path] = df.schema
+            return df
+        return self.spark.read.schema(schema).parquet(path)
+
+    def stored_bytes(self, *names: str) -> int:
+        """Total stored size of some tables, from file-system metadata."""
+        from billguard.operators.joins import path_bytes
+
+        return sum(path_bytes(self.spark, self.path(n)) for n in names)
 
     def regional(self, table: str, region: str) -> DataFrame:
         """One region's feed of a regional table: a pushed-down filter on the region column."""
@@ -116,11 +133,13 @@ def combine_regional_sources(
 def regional_union(raw: RawTables, table: str, columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Union of a regional table's feeds, each tagged with its region.
 
-    ``columns`` projects one feed (tombstones included, so callers decide what a
-    tombstone means); the result gets a literal ``region`` column per feed.
+    The regional feeds of one raw table share storage, with the feed recorded
+    in ``sourceRegion``; the union of the per-region feeds is then exactly one
+    scan filtered to the known regions, tagged with the row's own region. One
+    scan instead of one per region reads each file once, and with storage
+    partitioned by region the filter prunes to the regions' partitions.
+    ``columns`` projects the feed (tombstones included, so callers decide what
+    a tombstone means).
     """
-    parts = [columns(raw.regional(table, r)).withColumn("region", F.lit(r)) for r in REGIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    feeds = raw.read(table).where(F.col("sourceRegion").isin(*REGIONS))
+    return columns(feeds.withColumn("region", F.col("sourceRegion")))
