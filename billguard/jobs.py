@@ -405,7 +405,7 @@ def date_functions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS
 
 def math_functions(spark: SparkSession, data_dir: str, tax_rate: float = 0.21) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    plans = live(raw.read("price_plans")).dropDuplicates().select("record.priceplan.*")
+    plans = live(raw.read("price_plans")).select("record.priceplan").distinct().select("priceplan.*")
     return groups.math_functions(plans, tax_rate)
 
 

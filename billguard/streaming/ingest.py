@@ -177,11 +177,12 @@ def stage_report_csv_as_parquet(
     names = sorted(r[0] for r in cells.select(F.explode(F.map_keys("_cells"))).distinct().collect())
 
     def typed(n: str):
+        # A malformed value becomes null instead of failing the whole load.
         c = F.col("_cells")[n]
         t = types.get(n, "string")
         if t == "date":
-            return F.to_date(c, "yyyy-MM-dd").alias(n)
-        return c.cast(t).alias(n)
+            return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))).alias(n)
+        return c.try_cast(t).alias(n)
 
     version = f"{staging.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     cells.select(*[typed(n) for n in names]).write.parquet(version)
