@@ -385,10 +385,12 @@ def distinct_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work_root(spark)
     return reports.retry_attempts(RawTables(spark, data_dir).read("payment_attempts"))
 
 
 def failure_sequence(spark: SparkSession, data_dir: str, since="2024-04-01T00:00:00") -> DataFrame:
+    work_root(spark)
     return reports.failure_sequence(RawTables(spark, data_dir).read("payment_attempts"), since)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billguard.functions.columns import ts_lit, utc_date, utc_month, utc_ts
-from billguard.operators.latest import number_rows
+from billguard.operators.numbering import number_rows_balanced
 from billguard.plans.dimensions import test_users
 from billguard.sources.feeds import RawTables, live
 
@@ -319,7 +319,9 @@ def retry_attempts(attempts: DataFrame) -> DataFrame:
         .when(F.col("_terminal").isNotNull() | F.col("_exhausted").isNotNull(), F.lit("FAILED"))
         .otherwise(F.lit("UNKNOWN")),
     )
-    numbered = number_rows(typed, ["user_id", "invoice_id"], [F.col("updated_at"), F.col("event_id")], "attempt_number")
+    # Balanced numbering: one account may hold a large share of all attempts.
+    order = [F.col("updated_at"), F.col("event_id"), F.xxhash64(*[F.col(c) for c in typed.columns])]
+    numbered = number_rows_balanced(typed, ["user_id", "invoice_id"], order, "attempt_number")
     return numbered.where(F.col("event_type").isin("RETRYING", "FAILED")).select(
         "event_id", "user_id", "invoice_id", "transaction_id", "service_period_start", "service_period_end",
         F.col("updated_at").alias("attempt_timestamp"), "attempt_number", "event_type",
@@ -336,12 +338,9 @@ def failure_sequence(attempts: DataFrame, since="2024-04-01T00:00:00") -> DataFr
             F.col("_terminal").isNotNull() | F.col("_exhausted").isNotNull(), F.lit("HARD_FAILURE")
         ),
     ).where(F.col("event_type").isNotNull())
-    numbered = number_rows(
-        typed,
-        [F.col("user_id"), utc_date("service_period_start")],
-        [F.col("created_at"), F.col("updated_at"), F.col("event_id")],
-        "attempt_number",
-    )
+    typed = typed.withColumn("_service_day", utc_date("service_period_start"))
+    order = [F.col("created_at"), F.col("updated_at"), F.col("event_id"), F.xxhash64(*[F.col(c) for c in typed.columns])]
+    numbered = number_rows_balanced(typed, ["user_id", "_service_day"], order, "attempt_number")
     return numbered.where(F.col("service_period_start") >= ts_lit(since)).select(
         "event_id", "user_id", "invoice_id", "service_period_start", "service_period_end",
         F.col("created_at").alias("attempt_timestamp"), "attempt_number", "event_type",

@@ -45,7 +45,10 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(f"{root}/checkpoints")
+        return root
     if sc.applicationId in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[sc.applicationId]
     if not sc.master.startswith("local"):

@@ -115,3 +115,19 @@ def test_not_in_is_empty_when_a_mapping_is_null(spark, tables):
         {"messageBrokerKey": "m2", "record": None},
     ])
     assert migration.unmapped_exports_not_in(RawTables(spark, tables.root)).count() == 0
+
+
+def test_balanced_numbering_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from billguard.operators.numbering import number_rows_balanced
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        user = "hot" if rng.random() < 0.4 else (None if rng.random() < 0.05 else f"u{rng.randrange(50)}")
+        rows.append((user, rng.choice(["a", "b", None]), rng.randrange(200), f"e{i}"))
+    df = spark.createDataFrame(rows, "user string, inv string, t int, id string")
+    got = number_rows_balanced(df, ["user", "inv"], [F.col("t"), F.col("id")], "n", partitions=7)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("user", "inv").orderBy("t", "id")))
+    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
