@@ -81,3 +81,21 @@ class BillingModels:
 
     def active_subscriptions(self, channels: Iterable[str] | None = None) -> DataFrame:
         return led.active_subscriptions(self.all_subscriptions, channels)
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the models as temporary SQL views (``<prefix>ledger``, ...) for ad-hoc SQL."""
+        views = {
+            "plans": self.plans,
+            "users": self.users,
+            "payment_methods": self.payment_methods,
+            "subscriptions": self.subscriptions,
+            "payment_events": self.event_facts,
+            "ledger": self.ledger,
+            "refund_totals": self.refund_totals,
+            "latest_charge": self.latest_charge,
+            "all_subscriptions": self.all_subscriptions,
+            "active_subscriptions": self.active_subscriptions(),
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in views]

@@ -30,6 +30,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "billg
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Call-site capture inspects the Python stack on every DataFrame call;
+        # it only enriches error messages, and costs seconds of planning time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

@@ -143,3 +143,13 @@ def regional_union(raw: RawTables, table: str, columns: Callable[[DataFrame], Da
     """
     feeds = raw.read(table).where(F.col("sourceRegion").isin(*REGIONS))
     return columns(feeds.withColumn("region", F.col("sourceRegion")))
+
+
+def scan_csv(spark: SparkSession, folder: str, glob: str, infer_types: bool = True) -> DataFrame:
+    """Header CSV files under ``folder`` whose names match ``glob``, types inferred."""
+    return (
+        spark.read.option("header", "true")
+        .option("inferSchema", str(infer_types).lower())
+        .option("pathGlobFilter", glob)
+        .csv(folder)
+    )

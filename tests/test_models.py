@@ -184,3 +184,13 @@ def test_active_subscriptions_filter(spark, tables):
     m = BillingModels(spark, tables.root)
     assert sorted(r.subscription_id for r in m.active_subscriptions().collect()) == ["s1", "s2"]
     assert [r.subscription_id for r in led.active_subscriptions(m.all_subscriptions, ["IAP"]).collect()] == ["s2"]
+
+
+def test_models_as_sql_views(spark, data_root):
+    import os
+
+    m = BillingModels(spark, os.path.join(data_root, "sf0.001"))
+    names = m.register_views("t_")
+    assert "t_ledger" in names
+    n = spark.sql("SELECT count(*) AS n FROM t_ledger WHERE event_type = 'SUCCESSFUL'").first().n
+    assert n == m.ledger.where("event_type = 'SUCCESSFUL'").count()
