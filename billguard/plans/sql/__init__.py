@@ -6,7 +6,11 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text of ``name``; ``{{ledger}}`` stands for the ledger query as a subquery."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    if "{{ledger}}" in text:
+        text = text.replace("{{ledger}}", "(\n" + load("build_ledger") + "\n)")
+    return text
 
 
 def available() -> list[str]:
