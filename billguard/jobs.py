@@ -563,3 +563,11 @@ def flat_payment_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     from billguard.plans.entities import DEFAULT_ENTITIES, union_and_flatten
 
     return union_and_flatten(RawTables(spark, data_dir), DEFAULT_ENTITIES["payment_transactions"])
+
+
+def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every landed settlement line to the successful charges with its provider reference."""
+    from billguard.plans.reconciliation import settlement_lines, settlement_reconciliation as run
+
+    m = _models(spark, data_dir)
+    return run(settlement_lines(m.raw.read("landed_files")), m.ledger)

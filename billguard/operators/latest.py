@@ -29,9 +29,3 @@ def latest_per_key(
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
     rn = "__row_in_key"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def number_rows(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], name: str) -> DataFrame:
-    """Sequence number from 1 within each key group, in ``order``."""
-    w = Window.partitionBy(*[F.col(k) if isinstance(k, str) else k for k in keys]).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))

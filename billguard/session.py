@@ -9,6 +9,7 @@ Only a local-mode session without that setting gets a private folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,24 @@ def work_root(spark: SparkSession) -> str:
 
 
 _LOCAL_ROOTS: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python in tasks (the per-file CSV parser) need the package on
+    the executors. It is zipped once per Spark application and distributed with
+    ``addPyFile``, Spark's own file distribution, so the workers import the
+    same code as the driver wherever the driver was started.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="billguard-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "billguard"), "zip", os.path.dirname(package_dir), "billguard")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+_SHIPPED: set[str] = set()

@@ -18,20 +18,6 @@ from pyspark.sql import functions as F
 
 REGIONS = ("AMER", "LATAM", "EMEA", "APAC")
 
-# Entity name inside record.<entity> for each raw table.
-ENTITY_OF_TABLE = {
-    "payment_transactions": "transaction",
-    "subscription_records": "subscription",
-    "payment_method_records": "paymentMethod",
-    "user_records": "user",
-    "price_plans": "priceplan",
-    "products": "product",
-    "campaigns": "campaign",
-}
-
-REGIONAL_TABLES = ("payment_transactions", "subscription_records", "payment_method_records", "user_records")
-
-
 @dataclass(frozen=True)
 class RawTables:
     """Locates the raw tables of one landing folder (one Parquet table per name).
@@ -92,11 +78,6 @@ def live(df: DataFrame) -> DataFrame:
     return df.where(F.col("record").isNotNull())
 
 
-def unwrap(df: DataFrame, entity: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lift ``record.<entity>.*`` to top-level columns, keeping some envelope columns."""
-    return df.select(*[F.col(k) for k in keep], f"record.{entity}.*")
-
-
 def combine_regional_sources(
     entity: str,
     sources: Sequence[str],

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billguard.session import ship_package
 from billguard.streaming.tables import row_key
 
 PARSED_SCHEMA = "path string, row_key string, cells string, rejected string"
@@ -84,6 +85,8 @@ def report_files_stream(spark: SparkSession, folder: str, glob: str) -> DataFram
 
 
 def parsed_rows(files: DataFrame) -> DataFrame:
+    """Parse whole report files (path, value) into rows, one file per helper call in the tasks."""
+    ship_package(files.sparkSession)
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
@@ -172,7 +175,7 @@ def stage_report_csv_as_parquet(
         spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", glob).load(folder)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    parsed = files.mapInPandas(_parse_batches, PARSED_SCHEMA).where(F.col("rejected").isNull())
+    parsed = parsed_rows(files).where(F.col("rejected").isNull())
     cells = parsed.withColumn("_cells", F.from_json("cells", "map<string,string>"))
     names = sorted(r[0] for r in cells.select(F.explode(F.map_keys("_cells"))).distinct().collect())
 

@@ -161,3 +161,29 @@ def test_duplicate_subscriptions_details_sorted(spark):
     out = controls.duplicate_subscriptions(active).collect()
     assert len(out) == 1 and out[0].subscription_count == 2
     assert [d.subscription_id for d in out[0].details] == ["s1", "s2"]
+
+
+def test_settlement_reconciliation_statuses(spark):
+    from billguard.plans.reconciliation import settlement_lines, settlement_reconciliation
+
+    header = "Settlement Date,Provider Reference,Gross Amount,Fee Amount,Net Amount,Currency,Payout Id\n"
+    files = spark.createDataFrame(
+        [
+            ("landing/reports/finance_settlement/finance_settlement_1.csv",
+             header + "2024-02-02,p1,10.00,0.30,9.70,USD,po1\n2024-02-02,p2,5.00,0.1,4.9,USD,po1\n"
+             "2024-02-02,p3,7.00,0.2,6.8,EUR,po1\n2024-02-02,p4,1.00,0,1,USD,po1\n"),
+            # The same line landed twice counts once; files outside the pattern are ignored.
+            ("landing/reports/finance_settlement/finance_settlement_2.csv", header + "2024-02-02,p1,10.00,0.30,9.70,USD,po1\n"),
+            ("landing/reports/finance_settlement/notes.txt", header + "2024-02-02,p9,1,0,1,USD,x\n"),
+        ],
+        "path string, content string",
+    )
+    d = ts(2024, 2, 1)
+    led = ledger(spark, [
+        charge("t1", "u", d, 10.0, provider_reference="p1"),
+        charge("t2", "u", d, 4.99, provider_reference="p2"),
+        charge("t3", "u", d, 7.0, provider_reference="p3"),
+        charge("t4", "u", d, 1.0, provider_reference="p4", event_type="PENDING"),
+    ])
+    out = {r.provider_reference: r.status for r in settlement_reconciliation(settlement_lines(files), led).collect()}
+    assert out == {"p1": "matched", "p2": "amount_mismatch", "p3": "currency_mismatch", "p4": "unmatched"}

@@ -115,3 +115,13 @@ def test_fx_latest_landing_wins_and_bad_documents_rejected(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "rejected")).count() == 1
     exported = export_fx_rates_csv(spark, out, os.path.join(scratch, "export")).collect()
     assert [(str(r.rate_date), r.base, r.target, r.rate) for r in exported] == [("2024-01-01", "USD", "EUR", 0.91)]
+
+
+def test_scan_csv_reads_only_matching_files(spark, scratch):
+    from billguard.sources.feeds import scan_csv
+
+    folder = os.path.join(scratch, "reports")
+    write(os.path.join(folder, "sales_1.csv"), "a,b\n1,x\n2,y\n")
+    write(os.path.join(folder, "other.csv"), "a,b\n9,z\n")
+    df = scan_csv(spark, folder, "sales_*.csv")
+    assert sorted((r.a, r.b) for r in df.collect()) == [(1, "x"), (2, "y")]
