@@ -123,3 +123,15 @@ def test_recovery_model_learns_a_planted_signal(spark):
     assert first.held_out_auc > 0.95
     held = out.where("split = 'held_out'").collect()
     assert held and all((r.recovery_probability > 0.5) == r.recovered for r in held)
+
+
+def test_models_read_back_from_the_store_after_refresh(spark, data_root):
+    from billguard.plans.models import BillingModels
+
+    folder = os.path.join(data_root, "sf0.001")
+    jobs.refresh_models(spark, folder)
+    stored = BillingModels(spark, folder, store=jobs.model_store(spark))
+    fresh = BillingModels(spark, folder)
+    assert stored.ledger.count() == fresh.ledger.count()
+    assert stored.active_subscriptions().count() == fresh.active_subscriptions().count()
+    assert "FileScan parquet" in stored.ledger._jdf.queryExecution().executedPlan().toString()

@@ -77,6 +77,7 @@ def write(path, text):
 
 
 def test_ingest_reports_new_columns_collisions_and_reruns(spark, scratch):
+    # Made-up report files for the test; the third has headers that collide once cleaned.
     folder = os.path.join(scratch, "landing", "partner_sales")
     target, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     write(os.path.join(folder, "partner_sales_1.csv"), 'Report Date,Units Sold\n2024-01-01,"1,5"\n2024-01-01,2\n\n')
@@ -96,6 +97,7 @@ def test_ingest_reports_new_columns_collisions_and_reruns(spark, scratch):
 
 
 def test_fx_latest_landing_wins_and_bad_documents_rejected(spark, scratch):
+    # Made-up landed documents for the test, one of them deliberately truncated.
     rows = [
         ("landing/fx/usd/rates_2024-01-01.json", '{"base":"USD","date":"2024-01-01","rates":{"EUR":0.9,"GBP":null}}',
          ts(2024, 1, 1, 6)),
