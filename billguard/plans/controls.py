@@ -150,12 +150,15 @@ def unbilled_subscriptions(
     grace_days: int = 18,
     inclusive: bool = False,
     require_no_retry: bool = False,
+    waves: Iterable[str] | None = None,
+    require_email: bool = False,
 ) -> DataFrame:
     """Live paid direct subscriptions whose renewal is overdue beyond the grace period.
 
     ``inclusive`` compares at-or-before the cutoff (EMEA rule) instead of
     strictly before (AMER); ``require_no_retry`` skips those with a scheduled
-    retry (LATAM).
+    retry (LATAM); ``waves`` and ``require_email`` limit to launch waves and to
+    holders with an e-mail (EMEA).
     """
     cutoff = ts_lit(_midnight_before(as_of, grace_days))
     renew = F.col("next_renewal_date")
@@ -163,15 +166,24 @@ def unbilled_subscriptions(
     cond = (F.col("channel") == "Direct") & (F.col("plan_price") > 0) & overdue
     if require_no_retry:
         cond = cond & F.col("next_retry_date").isNull()
+    if waves is not None:
+        cond = cond & F.col("launch_wave").isin(*list(waves))
+    if require_email:
+        cond = cond & F.col("user_email").isNotNull()
     return active.where(cond).select(
         "subscription_id", "user_id", "region", "status", "product_name", "plan_id", "plan_price", "plan_currency",
         "next_renewal_date", "next_retry_date", "last_charge_result", "last_charge_date", "last_charge_reason",
     )
 
 
-def renewal_date_check(active: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Live direct monthly or yearly subscriptions renewing further out than one billing frequency."""
+def renewal_date_check(active: DataFrame, as_of=DEFAULT_AS_OF, unwaved_only: bool = False) -> DataFrame:
+    """Live direct monthly or yearly subscriptions renewing further out than one billing frequency.
+
+    ``unwaved_only`` keeps markets outside any launch wave (EMEA rule).
+    """
     rows = active.where((F.col("channel") == "Direct") & F.col("payment_period").isin("MONTH", "YEAR"))
+    if unwaved_only:
+        rows = rows.where(F.col("launch_wave").isNull())
     check = months_between_utc(F.col("next_renewal_date"), ts_lit(as_of))
     n = F.col("number_of_periods_between_payments")
     limit = F.when(F.col("payment_period") == "YEAR", n * 12).otherwise(n)

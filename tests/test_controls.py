@@ -187,3 +187,19 @@ def test_settlement_reconciliation_statuses(spark):
     ])
     out = {r.provider_reference: r.status for r in settlement_reconciliation(settlement_lines(files), led).collect()}
     assert out == {"p1": "matched", "p2": "amount_mismatch", "p3": "currency_mismatch", "p4": "unmatched"}
+
+
+def test_unbilled_emea_variant_limits_waves_and_email(spark):
+    active = spark.createDataFrame(
+        [("s1", "Direct", 9.99, ts(2024, 1, 1), "WAVE 2", "a@x.test"), ("s2", "Direct", 9.99, ts(2024, 1, 1), None, "b@x.test"),
+         ("s3", "Direct", 9.99, ts(2024, 1, 1), "WAVE 2", None)],
+        "subscription_id string, channel string, plan_price double, next_renewal_date timestamp, launch_wave string, "
+        "user_email string",
+    )
+    for c in ("user_id", "region", "status", "product_name", "plan_currency", "last_charge_result", "last_charge_reason"):
+        active = active.withColumn(c, F.lit(None).cast("string"))
+    for c in ("next_retry_date", "last_charge_date"):
+        active = active.withColumn(c, F.lit(None).cast("timestamp"))
+    active = active.withColumn("plan_id", F.lit(None).cast("bigint"))
+    out = controls.unbilled_subscriptions(active, "2025-01-01", 16, inclusive=True, waves=["WAVE 2"], require_email=True)
+    assert [r.subscription_id for r in out.collect()] == ["s1"]
