@@ -1,6 +1,6 @@
 -- Monthly authorization rate over deduplicated charge events (same-day retries count once).
 WITH base AS (
-    SELECT DISTINCT event_id, event_type, CAST(created_at AS DATE) AS created_day, provider_reference,
+    SELECT DISTINCT event_id, event_type, CAST(timezone('UTC', created_at) AS DATE) AS created_day, provider_reference,
                     payment_provider, payment_type
     FROM {{ledger}} l
     WHERE event_type IN ('SUCCESSFUL', 'FAILED', 'RETRYING') AND payment_provider IS NOT NULL

@@ -123,10 +123,10 @@ SELECT
     s.product_type, s.channel, s.plan_price,
     coalesce(e.item_start, e.created_at) AS invoice_start,
     coalesce(e.item_end, CASE s.payment_period
-        WHEN 'MONTH' THEN CAST(CAST(e.created_at AS DATE) + to_months(s.n_periods) AS TIMESTAMPTZ)
-        WHEN 'YEAR' THEN CAST(CAST(e.created_at AS DATE) + INTERVAL 12 MONTH AS TIMESTAMPTZ)
-        WHEN 'DAY' THEN CAST(CAST(e.created_at AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ)
-        WHEN 'WEEK' THEN CAST(CAST(e.created_at AS DATE) + INTERVAL 7 DAY AS TIMESTAMPTZ) END) AS invoice_end,
+        WHEN 'MONTH' THEN timezone('UTC', CAST(CAST(timezone('UTC', e.created_at) AS DATE) + to_months(s.n_periods) AS TIMESTAMP))
+        WHEN 'YEAR' THEN timezone('UTC', CAST(CAST(timezone('UTC', e.created_at) AS DATE) + INTERVAL 12 MONTH AS TIMESTAMP))
+        WHEN 'DAY' THEN timezone('UTC', CAST(CAST(timezone('UTC', e.created_at) AS DATE) + INTERVAL 1 DAY AS TIMESTAMP))
+        WHEN 'WEEK' THEN timezone('UTC', CAST(CAST(timezone('UTC', e.created_at) AS DATE) + INTERVAL 7 DAY AS TIMESTAMP)) END) AS invoice_end,
     e.currency,
     CAST(round(CAST(coalesce(e.amount_minor, 0) AS DECIMAL(38, 0)) / CAST(power(10, coalesce(s.decimals, 0)) AS DECIMAL(38, 0)), 2) AS DOUBLE) AS billed_amount,
     CAST(round(CAST(coalesce(e.tax_minor, 0) AS DECIMAL(38, 0)) / CAST(power(10, coalesce(s.decimals, 0)) AS DECIMAL(38, 0)), 2) AS DOUBLE) AS tax_amount,

@@ -19,7 +19,7 @@ SELECT
     upper(p.cardDetails.cardIssuingBank) AS card_issuing_bank,
     upper(p.cardDetails.fundingSource) AS funding_source,
     p.cardDetails.cardSummary AS card_summary,
-    strftime(to_timestamp(p.cardDetails.cardExpiry), '%Y-%m') AS card_expiry,
+    strftime(timezone('UTC', to_timestamp(p.cardDetails.cardExpiry)), '%Y-%m') AS card_expiry,
     upper(p.geoLocation.countryIso) AS geo_country_iso,
     upper(p.geoLocation.subdivisionIso) AS geo_subdivision_iso,
     upper(p.geoLocation.city) AS geo_city,

@@ -1,6 +1,6 @@
 -- Daily successful charges (by creation day) and refunds (by occurrence day).
 WITH dated AS (
-    SELECT CASE event_type WHEN 'SUCCESSFUL' THEN CAST(created_at AS DATE) ELSE CAST(occurred_at AS DATE) END AS day,
+    SELECT CASE event_type WHEN 'SUCCESSFUL' THEN CAST(timezone('UTC', created_at) AS DATE) ELSE CAST(timezone('UTC', occurred_at) AS DATE) END AS day,
            event_type, event_id
     FROM {{ledger}} l
     WHERE event_type IN ('SUCCESSFUL', 'REFUNDED')

@@ -5,7 +5,7 @@ refunded AS (
     WHERE event_type IN ('REFUNDED', 'CHARGEBACK') AND original_transaction_id IS NOT NULL
 ),
 cands AS (
-    SELECT l.*, CAST(created_at AS DATE) AS created_day, CAST(invoice_start AS DATE) AS invoice_day,
+    SELECT l.*, CAST(timezone('UTC', created_at) AS DATE) AS created_day, CAST(timezone('UTC', invoice_start) AS DATE) AS invoice_day,
            r.tid IS NOT NULL AS refunded
     FROM l LEFT JOIN refunded r ON r.tid = l.transaction_id
     WHERE event_type = 'SUCCESSFUL' AND created_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00'

@@ -1,5 +1,5 @@
 -- Monthly quantity and money totals of successful, refunded and charged-back events.
-SELECT strftime(created_at, '%Y-%m') AS month, region, plan_market, product_name, currency, event_type,
+SELECT strftime(timezone('UTC', created_at), '%Y-%m') AS month, region, plan_market, product_name, currency, event_type,
        count(*) AS quantity,
        CAST(round(sum(CAST(billed_amount AS DECIMAL(38, 2))), 2) AS DOUBLE) AS charged_amount,
        CAST(round(sum(CAST(tax_amount AS DECIMAL(38, 2))), 2) AS DOUBLE) AS tax_amount,

@@ -52,3 +52,18 @@ def test_catalog_is_broadcast_but_users_are_not_forced(spark, data_root):
     # Hinted: the product and campaign joins inside the plan dimension and the
     # subscription-to-plan join. The user join is left to the planner.
     assert logical.count("strategy=broadcast") == 3
+
+
+@pytest.mark.parametrize("name", ["auth_rate", "daily_volume", "date_functions", "royalties", "recurring_job_volume"])
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    def rows():
+        return sorted(getattr(jobs, name)(spark, folder).collect(), key=lambda r: tuple(map(repr, r)))
+
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
