@@ -462,12 +462,14 @@ def migrated_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrated_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return migration.migrated_subscriptions(m.subscriptions, migration.replacement_plans(m.raw))
+    return migration.migrated_subscriptions(
+        m.subscriptions, migration.replacement_plans(m.raw), m.raw.stored_bytes("price_plans")
+    )
 
 
 def migrated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return migration.migrated_transactions(m.ledger, migration.replacement_plans(m.raw))
+    return migration.migrated_transactions(m.ledger, migration.replacement_plans(m.raw), m.raw.stored_bytes("price_plans"))
 
 
 def unmapped_exports_not_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billguard.functions.columns import utc_date
-from billguard.plans.dimensions import current_subscriptions
+from billguard.operators.joins import broadcast_within
+from billguard.plans.dimensions import CATALOG_BROADCAST_BYTES, current_subscriptions
 from billguard.sources.feeds import RawTables, live
 
 COMMERCE = "ENTITY_TYPE_COMMERCE"
@@ -110,6 +111,7 @@ def migration_funnel(raw: RawTables) -> DataFrame:
         F.count_if(F.coalesce(terminated, F.lit(False))).alias("terminated"),
         F.count_distinct("account").alias("distinct_users"),
     )
+    # Four fixed rows: broadcasting them is bounded by construction.
     names = raw.spark.createDataFrame(list(BUCKETS), "bucket int, bucket_name string")
     return F.broadcast(names).join(counts, "bucket", "left").select(
         "bucket",
@@ -207,20 +209,25 @@ def migrated_users_by_day(mappings: DataFrame, users: DataFrame) -> DataFrame:
     return j.groupBy(utc_date("registered_at").alias("registered_day")).agg(F.count_distinct("_uid").alias("user_count"))
 
 
-def migrated_subscriptions(subscriptions: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Live subscriptions on replacement plans, with the raw plan price divided by 100."""
+def migrated_subscriptions(subscriptions: DataFrame, replacements: DataFrame, catalog_bytes: int) -> DataFrame:
+    """Live subscriptions on replacement plans, with the raw plan price divided by 100.
+
+    ``catalog_bytes`` is the stored size of the price-plan table the
+    replacements come from; it bounds the broadcast side.
+    """
     s = subscriptions.where(F.col("status").isin("ACTIVE", "CANCELED"))
     r = replacements.select(F.col("plan_id").alias("_rp"), "internal_name", "raw_price")
-    return s.join(F.broadcast(r), F.col("plan_id") == F.col("_rp"), "inner").select(
+    r = broadcast_within(r, catalog_bytes, CATALOG_BROADCAST_BYTES)
+    return s.join(r, F.col("plan_id") == F.col("_rp"), "inner").select(
         "subscription_id", "user_id", "status", "channel", "plan_id", "internal_name",
         (F.col("raw_price") / F.lit(100.0)).alias("price_major"), "start_date",
     )
 
 
-def migrated_transactions(ledger: DataFrame, replacements: DataFrame) -> DataFrame:
+def migrated_transactions(ledger: DataFrame, replacements: DataFrame, catalog_bytes: int) -> DataFrame:
     """Ledger events billed on replacement plans through direct (web) checkout."""
-    r = replacements.select(F.col("plan_id").alias("_rp"))
-    return ledger.where(F.col("channel") == "Direct").join(F.broadcast(r), F.col("plan_id") == F.col("_rp"), "left_semi").select(
+    r = broadcast_within(replacements.select(F.col("plan_id").alias("_rp")), catalog_bytes, CATALOG_BROADCAST_BYTES)
+    return ledger.where(F.col("channel") == "Direct").join(r, F.col("plan_id") == F.col("_rp"), "left_semi").select(
         "transaction_id", "event_position", "event_type", "user_id", "subscription_id", "plan_id", "billed_amount",
         "currency", "created_at",
     )
