@@ -285,7 +285,7 @@ def record_control_results(spark: SparkSession, data_dir: str, run_ts: datetime
     # lineage (reliable checkpoints), instead of recomputing them per control.
     ledger = m.ledger.checkpoint()
     users = m.users.checkpoint()
-    all_subs = led.all_subscriptions(m.subscriptions, led.latest_charge(ledger)).checkpoint()
+    all_subs = led.all_subscriptions(m.subscriptions, m.event_facts).checkpoint()
     refunds = led.refund_totals(ledger)
     active = led.active_subscriptions(all_subs)
     results = {

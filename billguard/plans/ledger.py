@@ -1,10 +1,14 @@
-"""The payment-event ledger and the subscription views built on it.
+"""The payment-event ledger, refund totals, and the subscription views with their last charge.
 
 The ledger is the event table enriched with the subscription (and through it
 the plan) and the payment method. Both dimensions hold one row per key, so the
 ledger keeps exactly one row per event. Events whose subscription or method
 key is null get a salted key, so those rows spread over all reducers instead
 of piling onto one.
+
+The subscription views do not need the ledger: each subscription's last
+charge is picked from the events first (one row per subscription, reduced on
+the map side), then joined to the subscription model once.
 """
 
 from __future__ import annotations
@@ -144,30 +148,61 @@ def refund_totals(ledger: DataFrame) -> DataFrame:
 CHARGE_CANDIDATE_TYPES = ("SUCCESSFUL", "PENDING", "FAILED", "RETRYING", "CREATED")
 
 
-def latest_charge(ledger: DataFrame) -> DataFrame:
-    """Each subscription's most recent non-zero charge attempt, with its card details."""
-    cands = ledger.where(
+def latest_charge_events(facts: DataFrame) -> DataFrame:
+    """Each subscription's most recent non-zero charge attempt, as its raw event row.
+
+    Latest by creation, then occurrence (null last), position and event id.
+    The filter runs before the shuffle and the window keeps one row per key
+    on the map side, so this is cheap even when one subscription has many
+    events; the subscription and method attributes are joined afterwards, on
+    one row per subscription instead of on every event.
+    """
+    cands = facts.where(
         F.col("subscription_id").isNotNull()
         & F.col("event_type").isin(*CHARGE_CANDIDATE_TYPES)
         & F.col("amount_minor").isNotNull()
         & (F.col("amount_minor") != 0)
     )
     order = [F.col("created_at"), F.col("occurred_at"), F.col("event_position"), F.col("event_id"), F.col("transaction_id")]
-    top = latest_per_key(cands, ["subscription_id"], order)
-    divisor = F.when(F.col("currency").isin(*ZERO_DECIMAL_CHARGE_CURRENCIES), F.lit(1.0)).otherwise(F.lit(100.0))
-    return top.select(
-        "subscription_id",
-        "transaction_id",
-        F.col("event_type").alias("last_charge_result"),
-        F.col("created_at").alias("last_charge_date"),
-        F.col("reason").alias("last_charge_reason"),
-        (F.col("amount_minor") / divisor).cast("double").alias("last_charge_amount"),
-        "currency",
-        F.col("invoice_start").alias("period_start"),
-        F.col("invoice_end").alias("period_end"),
-        "card_provider",
-        "funding_source",
-        "payment_method_type",
+    return latest_per_key(cands, ["subscription_id"], order)
+
+
+def _charge_amount(e: str) -> Column:
+    divisor = F.when(F.col(f"{e}.currency").isin(*ZERO_DECIMAL_CHARGE_CURRENCIES), F.lit(1.0)).otherwise(F.lit(100.0))
+    return (F.col(f"{e}.amount_minor") / divisor).cast("double")
+
+
+def _period(e: str, s: str) -> tuple[Column, Column]:
+    start = F.coalesce(F.col(f"{e}.item_start"), F.col(f"{e}.created_at"))
+    end = invoice_end(
+        F.col(f"{e}.created_at"), F.col(f"{e}.item_end"), F.col(f"{s}.payment_period"),
+        F.col(f"{s}.number_of_periods_between_payments"),
+    )
+    return start, end
+
+
+def latest_charge(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame) -> DataFrame:
+    """Each subscription's most recent non-zero charge attempt, with its period and card details."""
+    e = latest_charge_events(facts).alias("e")
+    s = subscriptions.select("subscription_id", "payment_period", "number_of_periods_between_payments").alias("s")
+    m = methods.select("payment_method_id", "card_provider", "funding_source", "payment_method_type").alias("m")
+    j = e.join(s, F.col("e.subscription_id") == F.col("s.subscription_id"), "left").join(
+        m, F.col("e.payment_method_id") == F.col("m.payment_method_id"), "left"
+    )
+    start, end = _period("e", "s")
+    return j.select(
+        F.col("e.subscription_id").alias("subscription_id"),
+        F.col("e.transaction_id").alias("transaction_id"),
+        F.col("e.event_type").alias("last_charge_result"),
+        F.col("e.created_at").alias("last_charge_date"),
+        F.col("e.reason").alias("last_charge_reason"),
+        _charge_amount("e").alias("last_charge_amount"),
+        F.col("e.currency").alias("currency"),
+        start.alias("period_start"),
+        end.alias("period_end"),
+        F.col("m.card_provider").alias("card_provider"),
+        F.col("m.funding_source").alias("funding_source"),
+        F.col("m.payment_method_type").alias("payment_method_type"),
     )
 
 
@@ -183,16 +218,25 @@ ALL_SUBSCRIPTION_COLUMNS = (
 _EXTRA = ("plan_market", "plan_type", "user_email", "test_user")
 
 
-def all_subscriptions(subscriptions: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every current subscription with its last charge (null when it has none)."""
+def all_subscriptions(subscriptions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every current subscription with its last charge (null when it has none).
+
+    The subscription model is read once: its last-charge event is joined on
+    the subscription id and the charge period is derived on the joined row.
+    """
     s = subscriptions.alias("s")
-    c = latest.select(
-        "subscription_id", "last_charge_date", "last_charge_result", "last_charge_reason", "last_charge_amount",
-        "period_start", "period_end",
-    ).alias("c")
-    j = s.join(c, F.col("s.subscription_id") == F.col("c.subscription_id"), "left")
+    e = latest_charge_events(facts).alias("e")
+    j = s.join(e, F.col("s.subscription_id") == F.col("e.subscription_id"), "left")
+    start, end = _period("e", "s")
     cols = [F.col(f"s.{x}").alias(x) for x in ALL_SUBSCRIPTION_COLUMNS[:20]]
-    cols += [F.col(f"c.{x}").alias(x) for x in ALL_SUBSCRIPTION_COLUMNS[20:]]
+    cols += [
+        F.col("e.created_at").alias("last_charge_date"),
+        F.col("e.event_type").alias("last_charge_result"),
+        F.col("e.reason").alias("last_charge_reason"),
+        _charge_amount("e").alias("last_charge_amount"),
+        start.alias("period_start"),
+        end.alias("period_end"),
+    ]
     cols += [F.col(f"s.{x}").alias(x) for x in _EXTRA]
     return j.select(*cols)
 

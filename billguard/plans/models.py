@@ -73,11 +73,11 @@ class BillingModels:
 
     @cached_property
     def latest_charge(self) -> DataFrame:
-        return led.latest_charge(self.ledger)
+        return led.latest_charge(self.event_facts, self.subscriptions, self.payment_methods)
 
     @cached_property
     def all_subscriptions(self) -> DataFrame:
-        return led.all_subscriptions(self.subscriptions, self.latest_charge)
+        return led.all_subscriptions(self.subscriptions, self.event_facts)
 
     def active_subscriptions(self, channels: Iterable[str] | None = None) -> DataFrame:
         return led.active_subscriptions(self.all_subscriptions, channels)
