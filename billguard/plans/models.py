@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billguard.operators.store import ModelStore
 from billguard.plans import dimensions as dims
@@ -67,17 +68,34 @@ class BillingModels:
         stored = self._stored("ledger")
         return stored if stored is not None else led.build_ledger(self.event_facts, self.subscriptions, self.payment_methods)
 
+    @cached_property
+    def charge_events(self) -> DataFrame:
+        """Event rows the subscription views pick last charges from.
+
+        With a stored ledger these come from it (its invoice period stands in
+        for the service period, which yields the same charge period), so the
+        views read no raw transactions.
+        """
+        stored = self._stored("ledger")
+        if stored is None:
+            return self.event_facts
+        return stored.select(
+            "transaction_id", "event_position", "event_type", "event_id", "created_at", "occurred_at",
+            "subscription_id", "payment_method_id", "amount_minor", "currency", "reason",
+            F.col("invoice_start").alias("item_start"), F.col("invoice_end").alias("item_end"),
+        )
+
     @cached_property
     def refund_totals(self) -> DataFrame:
         return led.refund_totals(self.ledger)
 
     @cached_property
     def latest_charge(self) -> DataFrame:
-        return led.latest_charge(self.event_facts, self.subscriptions, self.payment_methods)
+        return led.latest_charge(self.charge_events, self.subscriptions, self.payment_methods)
 
     @cached_property
     def all_subscriptions(self) -> DataFrame:
-        return led.all_subscriptions(self.subscriptions, self.event_facts)
+        return led.all_subscriptions(self.subscriptions, self.charge_events)
 
     def active_subscriptions(self, channels: Iterable[str] | None = None) -> DataFrame:
         return led.active_subscriptions(self.all_subscriptions, channels)

@@ -133,5 +133,8 @@ def test_models_read_back_from_the_store_after_refresh(spark, data_root):
     stored = BillingModels(spark, folder, store=jobs.model_store(spark))
     fresh = BillingModels(spark, folder)
     assert stored.ledger.count() == fresh.ledger.count()
-    assert stored.active_subscriptions().count() == fresh.active_subscriptions().count()
+    cols = ["subscription_id", "last_charge_date", "last_charge_result", "last_charge_amount", "period_start", "period_end"]
+    a, b = stored.all_subscriptions.select(*cols), fresh.all_subscriptions.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert "payment_transactions" not in stored.all_subscriptions._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in stored.ledger._jdf.queryExecution().executedPlan().toString()
