@@ -194,3 +194,8 @@ def test_models_as_sql_views(spark, data_root):
     assert "t_ledger" in names
     n = spark.sql("SELECT count(*) AS n FROM t_ledger WHERE event_type = 'SUCCESSFUL'").first().n
     assert n == m.ledger.where("event_type = 'SUCCESSFUL'").count()
+
+
+def test_latam_market_list_is_complete_and_unique():
+    assert len(dims.LATAM_MARKETS) == 39 == len(set(dims.LATAM_MARKETS))
+    assert "UNITED_STATES" not in dims.LATAM_MARKETS
