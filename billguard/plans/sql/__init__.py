@@ -5,13 +5,26 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Building blocks a query may embed as ``{{name}}``: each becomes a parenthesized subquery.
+BLOCKS = {
+    "ledger": "build_ledger",
+    "subscriptions": "build_subscriptions",
+    "charge_events": "_charge_events",
+    "all_subscriptions": "all_subscriptions",
+    "active": "active_subscriptions",
+}
+
+
 def load(name: str) -> str:
-    """The SQL text of ``name``; ``{{ledger}}`` stands for the ledger query as a subquery."""
+    """The SQL text of ``name`` with its embedded building blocks expanded."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    if "{{ledger}}" in text:
-        text = text.replace("{{ledger}}", "(\n" + load("build_ledger") + "\n)")
+    for token, block in BLOCKS.items():
+        if "{{" + token + "}}" in text:
+            text = text.replace("{{" + token + "}}", "(\n" + load(block) + "\n)")
     return text
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(
+        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
