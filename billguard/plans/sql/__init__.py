@@ -12,6 +12,9 @@ BLOCKS = {
     "charge_events": "_charge_events",
     "all_subscriptions": "all_subscriptions",
     "active": "active_subscriptions",
+    "plans": "build_plans",
+    "users": "build_users",
+    "methods": "build_payment_methods",
 }
 
 
