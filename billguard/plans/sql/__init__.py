@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -24,7 +25,8 @@ def load(name: str) -> str:
     for token, block in BLOCKS.items():
         if "{{" + token + "}}" in text:
             text = text.replace("{{" + token + "}}", "(\n" + load(block) + "\n)")
-    return text
+    # ``{{q:name}}`` embeds any other query by its name.
+    return re.sub(r"\{\{q:(\w+)\}\}", lambda m: "(\n" + load(m.group(1)) + "\n)", text)
 
 
 def available() -> list[str]:
