@@ -8,13 +8,15 @@ under the work root named by the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billguard.functions import groups
 from billguard.operators.store import ModelStore, ResultTables
-from billguard.plans import analytics, controls, migration, reports
+from billguard.plans import analytics, controls, entities, migration, reconciliation, reports
 from billguard.plans import dimensions as dims
 from billguard.plans import events as ev
 from billguard.plans import ledger as led
@@ -22,6 +24,8 @@ from billguard.plans.models import BillingModels
 from billguard.plans.results import result_schema
 from billguard.session import work_root
 from billguard.sources.feeds import RawTables, combine_regional_sources, live
+from billguard.streaming import events as stream_events
+from billguard.streaming import fx, upserts
 
 
 def _models(spark: SparkSession, data_dir: str) -> BillingModels:
@@ -482,51 +486,39 @@ def unmapped_exports_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """A fresh target and checkpoint folder under the work root for one run of a streaming job."""
-    import uuid
-
     run = f"{work_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
     return f"{run}/table", f"{run}/checkpoint"
 
 
 def stream_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the payment-event table incrementally from the transaction feed read as a stream."""
-    from billguard.streaming.events import stream_payment_events as run
-
     target, checkpoint = _stream_dirs(spark, "payment_events")
-    return run(spark, RawTables(spark, data_dir).path("payment_transactions"), target, checkpoint)
+    return stream_events.stream_payment_events(spark, RawTables(spark, data_dir).path("payment_transactions"), target, checkpoint)
 
 
 def upsert_payment_methods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the regional payment-method streams into the current payment-method table."""
-    from billguard.streaming.upserts import upsert_payment_methods_stream as run
-
     target, checkpoint = _stream_dirs(spark, "payment_methods")
-    return run(spark, RawTables(spark, data_dir).path("payment_method_records"), target, checkpoint)
+    return upserts.upsert_payment_methods_stream(spark, RawTables(spark, data_dir).path("payment_method_records"), target, checkpoint)
 
 
 def upsert_subscriptions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the regional subscription streams into the current subscription table."""
-    from billguard.streaming.upserts import upsert_subscriptions_stream as run
-
     target, checkpoint = _stream_dirs(spark, "subscriptions")
-    return run(spark, RawTables(spark, data_dir).path("subscription_records"), target, checkpoint)
+    return upserts.upsert_subscriptions_stream(spark, RawTables(spark, data_dir).path("subscription_records"), target, checkpoint)
 
 
 def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed exchange-rate documents into the rate table."""
-    from billguard.streaming.fx import load_fx_rates as run
-
     target, checkpoint = _stream_dirs(spark, "fx_rates")
-    return run(spark, RawTables(spark, data_dir).path("landed_files"), target, checkpoint)
+    return fx.load_fx_rates(spark, RawTables(spark, data_dir).path("landed_files"), target, checkpoint)
 
 
 def export_fx_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rates, then publish them as dated CSV extracts and read them back."""
-    from billguard.streaming.fx import export_fx_rates_csv as run
-
     rates = load_fx_rates(spark, data_dir)
     out, _ = _stream_dirs(spark, "fx_export")
-    return run(spark, rates, out)
+    return fx.export_fx_rates_csv(spark, rates, out)
 
 
 # ---------------------------------------------------------------- models and entity builds
@@ -534,6 +526,7 @@ def export_fx_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score failed and retrying charges with their probability of later success."""
+    # MLlib is imported only by the job that trains a model.
     from billguard.plans.recovery import retry_recovery_model as run
 
     work_root(spark)
@@ -543,15 +536,11 @@ def retry_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_entity_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every configured entity table and report rows per entity, region and platform."""
-    from pyspark.sql import functions as F
-
-    from billguard.plans.entities import DEFAULT_ENTITIES, build_entity
-
     raw = RawTables(spark, data_dir)
     store = ModelStore(spark, f"{work_root(spark)}/entities")
     parts = []
-    for name in DEFAULT_ENTITIES:
-        stored = build_entity(raw, store, name)
+    for name in entities.DEFAULT_ENTITIES:
+        stored = entities.build_entity(raw, store, name)
         parts.append(stored.groupBy("region", "platform").agg(F.count(F.lit(1)).alias("row_count"))
                      .withColumn("entity", F.lit(name)))
     out = parts[0]
@@ -562,14 +551,10 @@ def build_entity_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_payment_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional transaction feeds unioned and flattened into path-named columns."""
-    from billguard.plans.entities import DEFAULT_ENTITIES, union_and_flatten
-
-    return union_and_flatten(RawTables(spark, data_dir), DEFAULT_ENTITIES["payment_transactions"])
+    return entities.union_and_flatten(RawTables(spark, data_dir), entities.DEFAULT_ENTITIES["payment_transactions"])
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every landed settlement line to the successful charges with its provider reference."""
-    from billguard.plans.reconciliation import settlement_lines, settlement_reconciliation as run
-
     m = _models(spark, data_dir)
-    return run(settlement_lines(m.raw.read("landed_files")), m.ledger)
+    return reconciliation.settlement_reconciliation(reconciliation.settlement_lines(m.raw.read("landed_files")), m.ledger)

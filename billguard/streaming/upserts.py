@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billguard.functions.columns import PROVIDER_PREFIX, STATUS_PREFIX, strip
 from billguard.plans.dimensions import _method_status, channel_of
@@ -32,15 +33,14 @@ SUBSCRIPTION_STREAM_DDL = (
 
 
 def regional_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Union of the per-region streams of one raw table, each tagged with its region."""
-    parts = []
-    for region in REGIONS:
-        s = read_parquet_stream(spark, table_path, max_files_per_trigger)
-        parts.append(s.where(F.col("sourceRegion") == F.lit(region)).withColumn("region", F.lit(region)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The union of one raw table's regional feeds as a stream, each row tagged with its region.
+
+    The feeds share the table (the feed is the row's ``sourceRegion``), so their
+    union is one stream filtered to the known regions: each new file is read
+    once per micro-batch, not once per region.
+    """
+    s = read_parquet_stream(spark, table_path, max_files_per_trigger)
+    return s.where(F.col("sourceRegion").isin(*REGIONS)).withColumn("region", F.col("sourceRegion"))
 
 
 def project_payment_methods(raw: DataFrame) -> DataFrame:
@@ -97,8 +97,6 @@ def upsert_payment_methods_stream(
     spark: SparkSession, table_path: str, target_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert payment-method change records by id; returns the current table."""
-    from pyspark.sql.types import StructType
-
     target = UpsertTable(
         spark, target_root, ["payment_method_id"], ["record_updated_date"], StructType.fromDDL(PAYMENT_METHOD_STREAM_DDL)
     )
@@ -110,8 +108,6 @@ def upsert_subscriptions_stream(
     spark: SparkSession, table_path: str, target_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert subscription change records by id; returns the current table."""
-    from pyspark.sql.types import StructType
-
     target = UpsertTable(
         spark, target_root, ["subscription_id"], ["record_updated"], StructType.fromDDL(SUBSCRIPTION_STREAM_DDL)
     )
