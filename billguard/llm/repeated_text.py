@@ -33,7 +33,7 @@ from billguard.session import ship_package
 
 GRAM, SYMBOL = 80, 50
 #: Bytes of a text hashed at once, and of segments merged at once.
-_PART, _BATCH, _SHARD = 1 << 19, 1 << 21, 1 << 19
+_PART, _BATCH, _SHARD = 1 << 19, 1 << 20, 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -94,7 +94,7 @@ def _order(values: np.ndarray) -> np.ndarray:
     """Stable order of small non-negative integers."""
     keyed = (values.astype(np.uint64) << np.uint64(32)) | np.arange(len(values), dtype=np.uint64)
     keyed.sort()
-    return (keyed & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return keyed.astype(np.uint32).view(np.int32)
 
 
 def merged_intervals(texts: list[bytes], length: int, shard_bytes: int = _SHARD) -> list[np.ndarray]:
@@ -102,11 +102,11 @@ def merged_intervals(texts: list[bytes], length: int, shard_bytes: int = _SHARD)
     sizes = np.array([len(t) for t in texts])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    n, place = len(data), np.arange(len(data))
-    start_of, end_of = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+    n, place = len(data), np.arange(len(data), dtype=np.int32)
+    start_of, end_of = (np.repeat(x.astype(np.int32), sizes) for x in (starts, starts + sizes))
     # Symbols that reach beyond their text end it: each is unlike all others.
     whole = place + SYMBOL <= end_of
-    symbol = np.empty(n, dtype=np.int64)
+    symbol = np.empty(n, dtype=np.int32)
     named = np.flatnonzero(whole)
     hashes = _Hashes(data)
     symbol[named] = np.unique(hashes.of(named, named + SYMBOL), return_inverse=True)[1]
@@ -122,7 +122,7 @@ def merged_intervals(texts: list[bytes], length: int, shard_bytes: int = _SHARD)
             cuts.append(int(at))
     suffixes, transforms = [], []
     for a, b in zip(cuts, cuts[1:]):
-        order = np.arange(a, b)
+        order = place[a:b]
         for _ in range(-(-int(sizes.max()) // SYMBOL)):
             order = before[order]
             order = order[_order(symbol[order])]
@@ -130,15 +130,15 @@ def merged_intervals(texts: list[bytes], length: int, shard_bytes: int = _SHARD)
         transforms.append(symbol[before[order]])
 
     shard = np.repeat(np.arange(len(suffixes), dtype=np.int32), np.diff(cuts))
-    interval = np.zeros(n, dtype=np.int64)
+    interval = np.zeros(n, dtype=np.int32)
     for _ in range(length // SYMBOL):
-        moved = np.empty(n, dtype=np.int64)
+        moved = np.empty(n, dtype=np.int32)
         for s, transform in enumerate(transforms):
             moved[shard == s] = transform
         order = _order(moved)
         shard, moved, interval = shard[order], moved[order], interval[order]
         parts = (moved[1:] != moved[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.r_[0, np.cumsum(parts)]
+        interval = np.r_[np.int32(0), np.cumsum(parts, dtype=np.int32)]
     again = np.bincount(interval)[interval] > 1
     repeated = np.empty(n, dtype=bool)
     for s, order in enumerate(suffixes):
