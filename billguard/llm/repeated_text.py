@@ -28,12 +28,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billguard.llm.storage import stored, stored_for_broadcast
+from billguard.llm.storage import stored
 from billguard.session import ship_package
 
 GRAM, SYMBOL = 80, 50
 #: Bytes of a text hashed at once, and of segments merged at once.
 _PART, _BATCH, _SHARD = 1 << 19, 1 << 20, 1 << 18
+#: A run of window starts is one integer: the first start, then in these bits how many follow.
+_SPAN_BITS = 10
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -152,15 +154,13 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def removed_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Union of half-open intervals, as maximal runs."""
-    spans: list[tuple[int, int]] = []
-    for a, b in sorted(zip(starts, ends)):
-        if spans and a <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(b, spans[-1][1]))
-        else:
-            spans.append((int(a), int(b)))
-    return spans
+def removed_spans(packed: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Union of the bytes of all windows in the given runs of window starts, as maximal spans."""
+    packed = np.sort(packed)
+    start = packed >> _SPAN_BITS
+    end = np.maximum.accumulate(start + (packed & ((1 << _SPAN_BITS) - 1)) + length)
+    opens = np.r_[True, start[1:] > end[:-1]]
+    return list(zip(start[opens].tolist(), end[np.r_[opens[1:], True]].tolist()))
 
 
 def _utf8(text: str | None) -> bytes:
@@ -192,7 +192,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 yield pd.DataFrame({
                     "name": np.concatenate(names).view(np.int64), "content": np.concatenate(contents).view(np.int64),
                     "row": np.repeat(np.array(rows, dtype=np.int64), [len(x) for x in first]),
-                    "span": (np.concatenate(first) << 10) | (np.concatenate(last) - np.concatenate(first)),
+                    "span": (np.concatenate(first) << _SPAN_BITS) | (np.concatenate(last) - np.concatenate(first)),
                 })
 
     places = bodies.select("_row", "_text").mapInPandas(cut, "name long, content long, row long, span long")
@@ -200,12 +200,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")
     ).where("n > 1")
     met = stored(places.join(meetings.select("name", "differ"), "name"))
-    first, last = F.shiftright("span", 10), F.shiftright("span", 10) + F.col("span").bitwiseAND(1023)
+    first, last = F.shiftright("span", _SPAN_BITS), F.shiftright("span", _SPAN_BITS) + F.col("span").bitwiseAND((1 << _SPAN_BITS) - 1)
 
     unlike = met.where("differ").groupBy("name", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "span")).alias("at")
     )
-    wanted = stored_for_broadcast(
+    wanted = stored(
         unlike.select("name", "content", "n", "at.row", "at.span").groupBy(F.col("row").alias("_wanted")).agg(
             F.collect_list(F.struct("name", "content", "n", first.alias("first"), last.alias("last"))).alias("_parts")
         )
@@ -213,12 +213,11 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = []
             for t, parts in zip(b["_text"], b["_parts"]):
                 data = _utf8(t)
-                yield pd.DataFrame(
-                    [(p["name"], p["content"], p["n"], data[p["first"] : p["last"] + length]) for p in parts],
-                    columns=["name", "content", "n", "data"],
-                )
+                found += [(p["name"], p["content"], p["n"], data[p["first"] : p["last"] + length]) for p in parts]
+            yield pd.DataFrame(found, columns=["name", "content", "n", "data"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -249,29 +248,26 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     settled = fetched.repartition("name").sortWithinPartitions("name").mapInPandas(
         merge, "name long, content long, runs array<struct<first:long,last:long>>"
     )
-    inner = F.transform("runs", lambda r: F.struct((first + r.first).alias("a"), (first + r.last + length).alias("b")))
-    ranges = (
-        met.where("not differ").select("row", F.array(F.struct(first.alias("a"), (last + length).alias("b"))).alias("ranges"))
-        .union(met.where("differ").join(stored(settled), ["name", "content"]).select("row", inner.alias("ranges")))
-    )
-    gone = stored_for_broadcast(
-        ranges.groupBy(F.col("row").alias("_gone")).agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("_ranges"))
+    some = met.where("differ").join(stored(settled), ["name", "content"]).select("row", first.alias("first"), F.explode("runs").alias("r"))
+    spans = met.where("not differ").select("row", "span").union(
+        some.select("row", F.shiftleft(F.col("first") + F.col("r.first"), _SPAN_BITS).bitwiseOR(F.col("r.last") - F.col("r.first")))
     )
+    gone = stored(spans.groupBy(F.col("row").alias("_gone")).agg(F.collect_list("span").alias("_spans")))
     kind = docs.schema[key].dataType.simpleString()
 
     def strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for k, t, ranges in zip(b["_key"], b["_text"], b["_ranges"]):
+            for k, t, packed in zip(b["_key"], b["_text"], b["_spans"]):
                 data = _utf8(t)
-                spans = removed_spans([r["a"] for r in ranges], [r["b"] for r in ranges]) if ranges is not None else []
+                spans = removed_spans(packed, length) if packed is not None else []
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2]))
                 out.append((k, len(data), [{"start": a, "end": z} for a, z in spans], kept))
             yield pd.DataFrame(out, columns=["_key", "n_bytes", "spans", "kept"])
 
     return (
-        bodies.join(gone, F.col("_row") == F.col("_gone"), "left").select("_key", "_text", "_ranges")
+        bodies.join(gone, F.col("_row") == F.col("_gone"), "left").select("_key", "_text", "_spans")
         .mapInPandas(strip, f"_key {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
         .withColumnRenamed("_key", key)
     )

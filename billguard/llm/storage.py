@@ -10,7 +10,7 @@ from billguard.operators.joins import broadcast_within, path_bytes
 from billguard.session import work_root
 
 #: Largest stored size of a table that is sent to every executor.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
