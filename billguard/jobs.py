@@ -179,6 +179,14 @@ def active_subscriptions(spark: SparkSession, data_dir: str, channels=None) -> D
 # ---------------------------------------------------------------- controls
 
 
+def _recorded(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Append a control's rows to its result table under one run timestamp, and return them from there."""
+    tables, schema = ResultTables(spark, f"{work_root(spark)}/control_results"), result_schema(name)
+    run_ts = datetime.now(timezone.utc)
+    tables.append(name, rows, schema, run_ts)
+    return tables.read(name, schema).where(F.col("run_timestamp") == F.lit(run_ts)).select(*rows.columns)
+
+
 def duplicate_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE) -> DataFrame:
     m = _models(spark, data_dir)
     return controls.duplicate_charges(m.ledger, m.refund_totals, since)
@@ -186,11 +194,11 @@ def duplicate_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT
 
 def duplicate_charges_detail(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE) -> DataFrame:
     m = _models(spark, data_dir)
-    return controls.duplicate_charges_detail(m.ledger, m.refund_totals, m.users, since)
+    return _recorded(spark, "duplicate_charges_detail", controls.duplicate_charges_detail(m.ledger, m.refund_totals, m.users, since))
 
 
 def duplicate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return controls.duplicate_subscriptions(_models(spark, data_dir).active_subscriptions())
+    return _recorded(spark, "duplicate_subscriptions", controls.duplicate_subscriptions(_models(spark, data_dir).active_subscriptions()))
 
 
 def duplicate_subscriptions_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,30 +206,30 @@ def duplicate_subscriptions_detail(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def unbilled_subscriptions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, grace_days: int = 18) -> DataFrame:
-    return controls.unbilled_subscriptions(_models(spark, data_dir).active_subscriptions(), as_of, grace_days)
+    return _recorded(spark, "unbilled_subscriptions", controls.unbilled_subscriptions(_models(spark, data_dir).active_subscriptions(), as_of, grace_days))
 
 
 def renewal_date_check(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF) -> DataFrame:
-    return controls.renewal_date_check(_models(spark, data_dir).active_subscriptions(), as_of)
+    return _recorded(spark, "renewal_date_check", controls.renewal_date_check(_models(spark, data_dir).active_subscriptions(), as_of))
 
 
 def overbilled_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, basis: str = "charged") -> DataFrame:
     m = _models(spark, data_dir)
-    return controls.overbilled_charges(m.ledger, m.refund_totals, since, basis)
+    return _recorded(spark, "overbilled_charges", controls.overbilled_charges(m.ledger, m.refund_totals, since, basis))
 
 
 def addons_without_base(spark: SparkSession, data_dir: str, channels=None) -> DataFrame:
-    return controls.addons_without_base(_models(spark, data_dir).active_subscriptions(), channels)
+    return _recorded(spark, "addons_without_base", controls.addons_without_base(_models(spark, data_dir).active_subscriptions(), channels))
 
 
 def addons_on_terminated_base(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return controls.addons_on_terminated_base(m.active_subscriptions(), m.all_subscriptions)
+    return _recorded(spark, "addons_on_terminated_base", controls.addons_on_terminated_base(m.active_subscriptions(), m.all_subscriptions))
 
 
 def partner_addon_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
-    return controls.partner_addon_refunds(m.ledger, m.active_subscriptions(), m.all_subscriptions)
+    return _recorded(spark, "partner_addon_refunds", controls.partner_addon_refunds(m.ledger, m.active_subscriptions(), m.all_subscriptions))
 
 
 def live_addons(spark: SparkSession, data_dir: str) -> DataFrame:

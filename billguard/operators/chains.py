@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame) -> DataFrame:
     """Root, depth and cycle flag of every node.
 
     ``nodes`` has columns ``id`` (unique) and ``parent`` (null, or an id that
@@ -41,7 +41,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("ptr").isNull(), F.lit(0)).alias("depth"),
     ).checkpoint()
     resolved = state.where(F.col("root").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         target = state.select(
             F.col("id").alias("_tid"), F.col("ptr").alias("_tptr"), F.col("dist").alias("_tdist"),
             F.col("root").alias("_troot"), F.col("depth").alias("_tdepth"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,8 +124,9 @@ class ResultTables:
             raise ValueError(f"rows for {name!r} lack columns {missing}")
         stamped = df.withColumn("run_timestamp", F.lit(run_ts))
         typed = stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.write.mode("append").parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)).where(F.col("run_timestamp") == F.lit(run_ts)).count()
+        written = Observation()
+        typed.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path(name))
+        return written.get["n"]
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         _, p, fs = _fs(self.spark, self.path(name))

@@ -42,15 +42,18 @@ DEFAULT_ENTITIES = {
     "user_records": EntityConfig("user_records", "user", "identity"),
 }
 
-# Enum prefixes removed from every string column by the strip_enum_prefixes transform.
+# Enum prefixes, and the fields that hold enum codes; ids, e-mails and free text stay as they are.
 ENUM_PREFIXES = (PROVIDER_PREFIX, TRANSACTION_TYPE_PREFIX, STATUS_PREFIX)
 
+ENUM_FIELDS = ("provider", "paymentProvider", "type", "status")
+
 
 def strip_enum_prefixes(df: DataFrame) -> DataFrame:
+    """Remove enum prefixes from the flattened columns of enum fields."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType):
+        if isinstance(f.dataType, StringType) and f.name.rsplit("_", 1)[-1] in ENUM_FIELDS:
             for prefix in ENUM_PREFIXES:
                 c = F.replace(c, F.lit(prefix), F.lit(""))
         cols.append(c.alias(f.name))

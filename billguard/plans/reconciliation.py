@@ -61,6 +61,7 @@ def settlement_reconciliation(settlements: DataFrame, ledger: DataFrame) -> Data
     status = (
         F.when(F.col("_ref").isNull(), F.lit("unmatched"))
         .when(~F.col("currency").eqNullSafe(F.col("ledger_currency")), F.lit("currency_mismatch"))
+        .when(F.col("gross_amount").isNull(), F.lit("amount_missing"))
         .when(F.abs(diff) >= 0.01, F.lit("amount_mismatch"))
         .otherwise(F.lit("matched"))
     )

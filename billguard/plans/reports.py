@@ -162,8 +162,9 @@ def auth_rate_detail(ledger: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
 
 
 def _rate(part: Column, whole: Column) -> Column:
-    ratio = (part * F.lit(100)).cast("decimal(38,0)") / whole.cast("decimal(38,0)")
-    return F.when(whole > 0, F.round(ratio, 2).cast("double"))
+    # Rounded once, half up, in whole hundredths of a percent.
+    doubled, by = part * 20_000 + whole, whole * 2
+    return F.when(whole > 0, (doubled - doubled % by) / by / 100)
 
 
 def auth_rate(ledger: DataFrame, since=DEFAULT_SINCE, grain: str = "month") -> DataFrame:

@@ -116,14 +116,12 @@ def regional_union(raw: RawTables, table: str, columns: Callable[[DataFrame], Da
 
     The regional feeds of one raw table share storage, with the feed recorded
     in ``sourceRegion``; the union of the per-region feeds is then exactly one
-    scan filtered to the known regions, tagged with the row's own region. One
-    scan instead of one per region reads each file once, and with storage
-    partitioned by region the filter prunes to the regions' partitions.
+    scan tagged with the row's own region, which reads each file once and takes
+    in a new region's feed as soon as it lands.
     ``columns`` projects the feed (tombstones included, so callers decide what
     a tombstone means).
     """
-    feeds = raw.read(table).where(F.col("sourceRegion").isin(*REGIONS))
-    return columns(feeds.withColumn("region", F.col("sourceRegion")))
+    return columns(raw.read(table).withColumn("region", F.col("sourceRegion")))
 
 
 def scan_csv(spark: SparkSession, folder: str, glob: str, infer_types: bool = True) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billguard.session import ship_package
-from billguard.streaming.tables import row_key
+from billguard.streaming.tables import BatchTable, row_key
 
 PARSED_SCHEMA = "path string, row_key string, cells string, rejected string"
 _NOT_NAME = re.compile(r"[^A-Za-z0-9_]")
@@ -57,7 +57,11 @@ def parse_report(path: str, content: str) -> list[tuple[str, str | None, str | N
         return [(path, f"rejected:{path}", None, f"column names collide after cleaning: {', '.join(dupes)}")]
     out = []
     for values in reader:
-        if not values or all(v == "" for v in values):
+        if not values:
+            continue
+        if len(values) > len(names):
+            line = f"line {reader.line_num} has {len(values)} cells under {len(names)} names"
+            out.append((path, f"rejected:{path}:{reader.line_num}", None, line))
             continue
         cells = {n: v for n, v in zip(names, values) if v != ""}
         text = json.dumps(cells, sort_keys=True, ensure_ascii=False)
@@ -90,17 +94,19 @@ def parsed_rows(files: DataFrame) -> DataFrame:
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
-def _write_batch(target: str, rejects: str):
+def _write_batch(target: BatchTable, rejects: BatchTable, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         bad = batch.where(F.col("rejected").isNotNull()).select("path", "rejected", "load_timestamp")
-        bad.write.mode("append").parquet(rejects)
+        rejects.write(bad, checkpoint, batch_id)
         good = batch.where(F.col("rejected").isNull()).withColumn(
             "_cells", F.from_json("cells", "map<string,string>")
         )
         names = sorted(r[0] for r in good.select(F.explode(F.map_keys("_cells"))).distinct().collect())
-        if not names:
-            return
-        good.select(*[F.col("_cells")[n].alias(n) for n in names], "load_timestamp").write.mode("append").parquet(target)
+        if names:
+            rows = good.select(*[F.col("_cells")[n].alias(n) for n in names], "load_timestamp")
+            target.write(rows, checkpoint, batch_id)
+        batch.unpersist()
 
     return write
 
@@ -127,7 +133,7 @@ def ingest_report_files(
     rows = parsed_rows(report_files_stream(spark, folder, glob)).dropDuplicates(["row_key"])
     stamped = rows.withColumn("load_timestamp", F.current_timestamp())
     q = (
-        stamped.writeStream.foreachBatch(_write_batch(target, rejects))
+        stamped.writeStream.foreachBatch(_write_batch(BatchTable(spark, target), BatchTable(spark, rejects), checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -138,7 +144,9 @@ def ingest_report_files(
 
 def read_report_table(spark: SparkSession, target: str, expected_columns: list[str] | None = None) -> DataFrame:
     """The report table with all columns ever loaded; ``load_timestamp`` last."""
-    df = spark.read.option("mergeSchema", "true").parquet(target)
+    df = BatchTable(spark, target).read()
+    if df is None:
+        df = spark.createDataFrame([], "load_timestamp timestamp")
     loaded = [c for c in df.columns if c != "load_timestamp"]
     expected = [c for c in (expected_columns or []) if c != "load_timestamp"]
     cols = [F.col(c) if c in loaded else F.lit(None).cast("string").alias(c) for c in expected]
@@ -166,17 +174,20 @@ def stage_report_csv_as_parquet(
 ) -> DataFrame:
     """Rewrite matching CSV reports as typed Parquet, then stream the staged rows into a table.
 
-    Each run stages into a new version folder under ``staging`` and publishes
-    it last; the stream over ``staging`` picks up only files it has not seen, and
-    its deduplication drops rows already loaded by an earlier version.
+    Each run stages into a new version folder under ``staging`` and streams that
+    version alone, so rows withdrawn since an earlier version do not return; the
+    deduplication state in ``checkpoint`` drops rows loaded by earlier runs. Files
+    and lines that cannot be read are recorded in ``target`` + ``_rejected``.
     """
     types = SETTLEMENT_TYPES if types is None else types
     files = (
         spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", glob).load(folder)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
-    parsed = parsed_rows(files).where(F.col("rejected").isNull())
-    cells = parsed.withColumn("_cells", F.from_json("cells", "map<string,string>"))
+    parsed = parsed_rows(files)
+    bad = parsed.where(F.col("rejected").isNotNull()).select("path", "rejected").withColumn("load_timestamp", F.current_timestamp())
+    bad.write.mode("append").parquet(target.rstrip("/") + "_rejected")
+    cells = parsed.where(F.col("rejected").isNull()).withColumn("_cells", F.from_json("cells", "map<string,string>"))
     names = sorted(r[0] for r in cells.select(F.explode(F.map_keys("_cells"))).distinct().collect())
 
     def typed(n: str):
@@ -190,7 +201,8 @@ def stage_report_csv_as_parquet(
     version = f"{staging.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     cells.select(*[typed(n) for n in names]).write.parquet(version)
     schema = spark.read.parquet(version).schema
-    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(staging)
+    staged = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(staging)
+    stream = staged.where(F.col("_metadata.file_path").contains(version.rsplit("/", 1)[-1]))
     keyed = stream.withColumn("_row_key", row_key(schema.fieldNames())).dropDuplicates(["_row_key"])
     deduped = keyed.drop("_row_key").withColumn("load_timestamp", F.current_timestamp())
     q = (

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from billguard.functions.columns import PROVIDER_PREFIX, STATUS_PREFIX, strip
 from billguard.plans.dimensions import _method_status, channel_of
-from billguard.sources.feeds import REGIONS, live
+from billguard.sources.feeds import live
 from billguard.streaming.tables import UpsertTable, read_parquet_stream
 
 PAYMENT_METHOD_STREAM_DDL = (
@@ -36,11 +36,11 @@ def regional_stream(spark: SparkSession, table_path: str, max_files_per_trigger:
     """The union of one raw table's regional feeds as a stream, each row tagged with its region.
 
     The feeds share the table (the feed is the row's ``sourceRegion``), so their
-    union is one stream filtered to the known regions: each new file is read
-    once per micro-batch, not once per region.
+    union is one stream: each new file is read once per micro-batch, not once
+    per region.
     """
     s = read_parquet_stream(spark, table_path, max_files_per_trigger)
-    return s.where(F.col("sourceRegion").isin(*REGIONS)).withColumn("region", F.col("sourceRegion"))
+    return s.withColumn("region", F.col("sourceRegion"))
 
 
 def project_payment_methods(raw: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_nested_columns_pruned_and_filters_pushed(spark, data_root):
     from billguard.sources.feeds import RawTables
 
     p = plan_of(dims.build_users(RawTables(spark, os.path.join(data_root, "sf0.001"))))
-    assert "PushedFilters: [In(sourceRegion" in p or "PushedFilters: [IsNotNull(sourceRegion), In(sourceRegion" in p
+    assert "PushedFilters: [IsNotNull(record), IsNotNull(record.user.userId)]" in p
 
 
 def test_catalog_is_broadcast_but_users_are_not_forced(spark, data_root):

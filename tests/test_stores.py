@@ -114,7 +114,7 @@ def test_recovery_model_learns_a_planted_signal(spark):
         "payment_provider string, payment_type string, funding_source string, card_provider string, region string, "
         "product_type string, billed_amount double",
     )
-    attempts = spark.createDataFrame([], "eventId string, unpackedValue struct<transaction:struct<id:string>,"
+    attempts = spark.createDataFrame([], "eventId string, updatedAt timestamp, unpackedValue struct<transaction:struct<id:string>,"
                                          "failedRetryably:struct<state:struct<reason:string>>,"
                                          "failedTerminally:struct<state:struct<reason:string>>,"
                                          "exhaustedRetries:struct<state:struct<reason:string>>>")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from datetime import datetime, timezone
 
+from pyspark.sql.types import StructType
+
 from billguard.plans import events as ev
 from billguard.plans.models import BillingModels
 from billguard.streaming.events import stream_payment_events
 from billguard.streaming.fx import export_fx_rates_csv, load_fx_rates
-from billguard.streaming.ingest import ingest_report_files
+from billguard.streaming.ingest import ingest_report_files, parse_report, stage_report_csv_as_parquet
+from billguard.streaming.tables import BatchTable, UpsertTable, row_key
 from billguard.streaming.upserts import upsert_payment_methods_stream
 
 UTC = timezone.utc
@@ -87,7 +91,7 @@ def test_ingest_reports_new_columns_collisions_and_reruns(spark, scratch):
     out = ingest_report_files(spark, folder, "partner_sales_*.csv", target, ckpt)
     rows = sorted((r.Report_Date, r.Units_Sold, r.Promo_Code) for r in out.collect())
     assert rows == [("2024-01-01", "1,5", None), ("2024-01-01", "2", None), ("2024-01-02", "3", "X")]
-    rejected = spark.read.parquet(target + "_rejected").collect()
+    rejected = BatchTable(spark, target + "_rejected").read().collect()
     assert [os.path.basename(r.path) for r in rejected] == ["partner_sales_3.csv"]
     write(os.path.join(folder, "partner_sales_4.csv"), "Report Date,Units Sold\n2024-01-01,2\n2024-01-05,9\n")
     again = ingest_report_files(spark, folder, "partner_sales_*.csv", target, ckpt)
@@ -114,7 +118,7 @@ def test_fx_latest_landing_wins_and_bad_documents_rejected(spark, scratch):
     root = os.path.join(scratch, "fx")
     out = load_fx_rates(spark, src, root, os.path.join(scratch, "ckpt"))
     assert [(r.base, r.target, r.rate) for r in out.collect()] == [("USD", "EUR", 0.91)]
-    assert spark.read.parquet(os.path.join(root, "rejected")).count() == 1
+    assert BatchTable(spark, os.path.join(root, "rejected")).read().count() == 1
     exported = export_fx_rates_csv(spark, out, os.path.join(scratch, "export")).collect()
     assert [(str(r.rate_date), r.base, r.target, r.rate) for r in exported] == [("2024-01-01", "USD", "EUR", 0.91)]
 
@@ -127,3 +131,45 @@ def test_scan_csv_reads_only_matching_files(spark, scratch):
     write(os.path.join(folder, "other.csv"), "a,b\n9,z\n")
     df = scan_csv(spark, folder, "sales_*.csv")
     assert sorted((r.a, r.b) for r in df.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_row_keys_tell_microseconds_and_nulls_apart(spark):
+    rows = [(ts(2024, 1, 1, 0, 0, 0, 1), "x"), (ts(2024, 1, 1, 0, 0, 0, 2), "x"), (None, "x"), (ts(2024, 1, 1, 0, 0, 0, 1), "x")]
+    df = spark.createDataFrame(rows, "at timestamp, name string")
+    assert df.select(row_key(df.columns)).distinct().count() == 3
+
+
+def test_replayed_batch_counts_once_and_queries_do_not_collide(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/table")
+    assert table.read() is None
+    for query in ("one", "two"):
+        os.makedirs(f"{scratch}/{query}")
+        with open(f"{scratch}/{query}/metadata", "w", encoding="utf-8") as fh:
+            fh.write(json.dumps({"id": query}))
+    for query, batch in (("one", 0), ("one", 0), ("one", 1), ("two", 0)):
+        table.write(spark.range(2), f"{scratch}/{query}", batch)
+    assert table.read().count() == 6
+
+
+def test_upserts_survive_a_new_checkpoint(spark, scratch):
+    table = UpsertTable(spark, f"{scratch}/t", ["k"], ["v"], StructType.fromDDL("k string, v int"), buckets=4)
+    table.merge(spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int"), 7)
+    table.merge(spark.createDataFrame([("a", 2), ("b", 4), ("c", 1)], "k string, v int"), 0)  # batches count from 0 again
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_report_lines_are_kept_or_rejected_but_never_cut():
+    rows = parse_report("p.csv", "a,b\n1,2\n,\n\n1,2,3\n")
+    assert [(r[2], r[3] is not None) for r in rows] == [('{"a": "1", "b": "2"}', False), ("{}", False), (None, True)]
+
+
+def test_withdrawn_rows_do_not_return_under_a_new_checkpoint(spark, scratch):
+    folder, staging = f"{scratch}/in", f"{scratch}/staging"
+    write(f"{folder}/r_1.csv", "Settlement_Date,Gross_Amount\n2024-01-01,5\n2024-01-02,x\n")
+    first = stage_report_csv_as_parquet(spark, folder, "r_*.csv", staging, f"{scratch}/t1", f"{scratch}/c1")
+    assert sorted((str(r.Settlement_Date), r.Gross_Amount) for r in first.collect()) == [("2024-01-01", 5.0), ("2024-01-02", None)]
+    write(f"{folder}/r_1.csv", "Settlement_Date,Gross_Amount\n2024-01-01,5\n")
+    again = stage_report_csv_as_parquet(spark, folder, "r_*.csv", staging, f"{scratch}/t2", f"{scratch}/c2")
+    assert [r.Gross_Amount for r in again.collect()] == [5.0]
+    same = stage_report_csv_as_parquet(spark, folder, "r_*.csv", staging, f"{scratch}/t1", f"{scratch}/c1")
+    assert same.count() == 2
