@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from billguard.functions.columns import minor_to_major, ts_lit, utc_date, utc_midnight
 from billguard.operators.joins import spread_null_key
-from billguard.operators.latest import latest_per_key
 from billguard.plans.dimensions import WAVE_2
 
 # Launch instants (UTC) after which a region's events count as post-launch.
@@ -152,8 +151,8 @@ def latest_charge_events(facts: DataFrame) -> DataFrame:
     """Each subscription's most recent non-zero charge attempt, as its raw event row.
 
     Latest by creation, then occurrence (null last), position and event id.
-    The filter runs before the shuffle and the window keeps one row per key
-    on the map side, so this is cheap even when one subscription has many
+    The filter runs before the shuffle and the maximum is taken on the map side
+    first, so this is cheap even when one subscription has many
     events; the subscription and method attributes are joined afterwards, on
     one row per subscription instead of on every event.
     """
@@ -164,7 +163,11 @@ def latest_charge_events(facts: DataFrame) -> DataFrame:
         & (F.col("amount_minor") != 0)
     )
     order = [F.col("created_at"), F.col("occurred_at"), F.col("event_position"), F.col("event_id"), F.col("transaction_id")]
-    return latest_per_key(cands, ["subscription_id"], order)
+    # A grouped maximum tells Spark that there is one row per subscription, so
+    # reports that use no charge column drop the join and read no transactions.
+    latest = F.max(F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], F.struct(*cands.columns).alias("event")))
+    rest = [F.col(f"latest.event.{c}").alias(c) for c in cands.columns if c != "subscription_id"]
+    return cands.groupBy("subscription_id").agg(latest.alias("latest")).select("subscription_id", *rest)
 
 
 def _charge_amount(e: str) -> Column:

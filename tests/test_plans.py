@@ -67,3 +67,8 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_reports_without_charges_read_no_transactions(spark, data_root):
+    for job in (jobs.live_addons, jobs.subscriptions_in_grace):
+        assert not [f for f in job(spark, os.path.join(data_root, "sf0.001")).inputFiles() if "payment_transactions" in f]
