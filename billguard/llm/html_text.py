@@ -47,9 +47,10 @@ _KEEP_NAMED = ("html", "body", "main", "article")
 class _Page(HTMLParser):
     """Collects text blocks with the region they stand in, and hashes closed subtrees."""
 
-    def __init__(self, recurring: frozenset[int] = frozenset()):
+    def __init__(self, recurring: frozenset[int] = frozenset(), hashing: bool = True):
         super().__init__(convert_charrefs=True)
         self.recurring = recurring
+        self.hashing = hashing
         self.blocks: list[tuple[int, str]] = []
         self.line: list[str] = []
         self.open: list[list] = []  # tag, skipped, region, blocks and pieces before, parts of the hash
@@ -100,7 +101,7 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.line.append(data)
-            if self.open and (words := " ".join(data.split())):
+            if self.hashing and self.open and (words := " ".join(data.split())):
                 self.open[-1][5].append(words)
 
     def _end(self, tags, within):
@@ -143,7 +144,7 @@ def page_text(html: str | None, recurring: frozenset[int] = frozenset()) -> str:
     The text is that of the ``article`` elements, else of ``main``, else of the
     whole body, without site furniture and without ``recurring`` subtrees.
     """
-    page = _Page(recurring).read(html)
+    page = _Page(recurring, hashing=bool(recurring)).read(html)
     return "\n".join(t for region, t in page.blocks if region == page.best)
 
 
