@@ -3,7 +3,9 @@
 ``data_dir`` is the landing folder holding one Parquet table per raw feed.
 Keyword parameters default to the standard reporting parameters (cutoff dates,
 grace days, markers); pass others to run a regional variant. Stored jobs write
-under the work root named by the session's ``spark.checkpoint.dir``.
+under the work root named by the session's ``spark.checkpoint.dir``. Reports and
+controls take a ``store`` (see :func:`model_store`): the models stored there are
+read instead of being built from the raw feeds.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from billguard.functions import groups
 from billguard.operators.store import ModelStore, ResultTables
-from billguard.plans import analytics, controls, entities, migration, reconciliation, reports
+from billguard.plans import analytics, controls, entities, finance, migration, reconciliation, reports
 from billguard.plans import dimensions as dims
 from billguard.plans import events as ev
 from billguard.plans import ledger as led
@@ -28,8 +30,8 @@ from billguard.streaming import events as stream_events
 from billguard.streaming import fx, upserts
 
 
-def _models(spark: SparkSession, data_dir: str) -> BillingModels:
-    return BillingModels(spark, data_dir)
+def _models(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> BillingModels:
+    return BillingModels(spark, data_dir, store)
 
 
 def model_store(spark: SparkSession) -> ModelStore:
@@ -51,7 +53,7 @@ def event_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_events_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment events under the archived classification and amount rules."""
-    return ev.payment_events_legacy(_models(spark, data_dir).transactions)
+    return ev.payment_events_legacy(_models(spark, data_dir).repeated_transactions)
 
 
 def payment_events_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +143,9 @@ def combine_user_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_regional_sources("user", raw.feed_names("user_records"), raw.feed_reader("user_records"))
 
 
-def market_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_region(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Commercial region of each plan's market."""
-    return dims.market_region(_models(spark, data_dir).plans)
+    return dims.market_region(_models(spark, data_dir, store).plans)
 
 
 def flat_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,29 +153,29 @@ def flat_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.flat_subscriptions(RawTables(spark, data_dir))
 
 
-def test_users(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER) -> DataFrame:
+def test_users(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER, store: ModelStore | None = None) -> DataFrame:
     """Test accounts by e-mail marker or flag."""
-    return dims.test_users(_models(spark, data_dir).users, marker)
+    return dims.test_users(_models(spark, data_dir, store).users, marker)
 
 
-def refund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_totals(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Refunded and charged-back total per original transaction."""
-    return _models(spark, data_dir).refund_totals
+    return _models(spark, data_dir, store).refund_totals
 
 
-def latest_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_charge(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Each subscription's most recent non-zero charge attempt."""
-    return _models(spark, data_dir).latest_charge
+    return _models(spark, data_dir, store).latest_charge
 
 
-def all_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_subscriptions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Every current subscription with its plan and last charge."""
-    return _models(spark, data_dir).all_subscriptions.select(*led.ALL_SUBSCRIPTION_COLUMNS)
+    return _models(spark, data_dir, store).all_subscriptions.select(*led.ALL_SUBSCRIPTION_COLUMNS)
 
 
-def active_subscriptions(spark: SparkSession, data_dir: str, channels=None) -> DataFrame:
+def active_subscriptions(spark: SparkSession, data_dir: str, channels=None, store: ModelStore | None = None) -> DataFrame:
     """Live subscriptions (ACTIVE or CANCELED), optionally limited to channels."""
-    return _models(spark, data_dir).active_subscriptions(channels).select(*led.ALL_SUBSCRIPTION_COLUMNS)
+    return _models(spark, data_dir, store).active_subscriptions(channels).select(*led.ALL_SUBSCRIPTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- controls
@@ -187,93 +189,93 @@ def _recorded(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return tables.read(name, schema).where(F.col("run_timestamp") == F.lit(run_ts)).select(*rows.columns)
 
 
-def duplicate_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE) -> DataFrame:
-    m = _models(spark, data_dir)
-    return controls.duplicate_charges(m.ledger, m.refund_totals, since)
+def duplicate_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
+    return controls.duplicate_charges(m.ledger, since)
 
 
-def duplicate_charges_detail(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE) -> DataFrame:
-    m = _models(spark, data_dir)
-    return _recorded(spark, "duplicate_charges_detail", controls.duplicate_charges_detail(m.ledger, m.refund_totals, m.users, since))
+def duplicate_charges_detail(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
+    return _recorded(spark, "duplicate_charges_detail", controls.duplicate_charges_detail(m.ledger, m.users, since))
 
 
-def duplicate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _recorded(spark, "duplicate_subscriptions", controls.duplicate_subscriptions(_models(spark, data_dir).active_subscriptions()))
+def duplicate_subscriptions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return _recorded(spark, "duplicate_subscriptions", controls.duplicate_subscriptions(_models(spark, data_dir, store).active_subscriptions()))
 
 
-def duplicate_subscriptions_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return controls.duplicate_subscriptions_detail(_models(spark, data_dir).active_subscriptions())
+def duplicate_subscriptions_detail(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return controls.duplicate_subscriptions_detail(_models(spark, data_dir, store).active_subscriptions())
 
 
-def unbilled_subscriptions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, grace_days: int = 18) -> DataFrame:
-    return _recorded(spark, "unbilled_subscriptions", controls.unbilled_subscriptions(_models(spark, data_dir).active_subscriptions(), as_of, grace_days))
+def unbilled_subscriptions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, grace_days: int = 18, store: ModelStore | None = None) -> DataFrame:
+    return _recorded(spark, "unbilled_subscriptions", controls.unbilled_subscriptions(_models(spark, data_dir, store).active_subscriptions(), as_of, grace_days))
 
 
-def renewal_date_check(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF) -> DataFrame:
-    return _recorded(spark, "renewal_date_check", controls.renewal_date_check(_models(spark, data_dir).active_subscriptions(), as_of))
+def renewal_date_check(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    return _recorded(spark, "renewal_date_check", controls.renewal_date_check(_models(spark, data_dir, store).active_subscriptions(), as_of))
 
 
-def overbilled_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, basis: str = "charged") -> DataFrame:
-    m = _models(spark, data_dir)
-    return _recorded(spark, "overbilled_charges", controls.overbilled_charges(m.ledger, m.refund_totals, since, basis))
+def overbilled_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, basis: str = "charged", store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
+    return _recorded(spark, "overbilled_charges", controls.overbilled_charges(m.ledger, since, basis))
 
 
-def addons_without_base(spark: SparkSession, data_dir: str, channels=None) -> DataFrame:
-    return _recorded(spark, "addons_without_base", controls.addons_without_base(_models(spark, data_dir).active_subscriptions(), channels))
+def addons_without_base(spark: SparkSession, data_dir: str, channels=None, store: ModelStore | None = None) -> DataFrame:
+    return _recorded(spark, "addons_without_base", controls.addons_without_base(_models(spark, data_dir, store).active_subscriptions(), channels))
 
 
-def addons_on_terminated_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+def addons_on_terminated_base(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return _recorded(spark, "addons_on_terminated_base", controls.addons_on_terminated_base(m.active_subscriptions(), m.all_subscriptions))
 
 
-def partner_addon_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
-    return _recorded(spark, "partner_addon_refunds", controls.partner_addon_refunds(m.ledger, m.active_subscriptions(), m.all_subscriptions))
+def partner_addon_refunds(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
+    return _recorded(spark, "partner_addon_refunds", controls.partner_addon_refunds(m.repeated_ledger, m.active_subscriptions(), m.all_subscriptions))
 
 
-def live_addons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return controls.live_addons(_models(spark, data_dir).active_subscriptions())
+def live_addons(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return controls.live_addons(_models(spark, data_dir, store).active_subscriptions())
 
 
-def subscriptions_in_grace(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF) -> DataFrame:
-    return controls.subscriptions_in_grace(_models(spark, data_dir).active_subscriptions(), as_of)
+def subscriptions_in_grace(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    return controls.subscriptions_in_grace(_models(spark, data_dir, store).active_subscriptions(), as_of)
 
 
-def daily_volume(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE) -> DataFrame:
-    return controls.daily_volume(_models(spark, data_dir).ledger, since)
+def daily_volume(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    return controls.daily_volume(_models(spark, data_dir, store).ledger, since)
 
 
-def launch_wave_totals(spark: SparkSession, data_dir: str, wave=dims.WAVE_2, since="2024-06-11T00:00:00") -> DataFrame:
-    return controls.launch_wave_totals(_models(spark, data_dir).ledger, wave, since)
+def launch_wave_totals(spark: SparkSession, data_dir: str, wave=dims.WAVE_2, since="2024-06-11T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return controls.launch_wave_totals(_models(spark, data_dir, store).repeated_ledger, wave, since)
 
 
-def recurring_job_volume(spark: SparkSession, data_dir: str, since="2024-10-01T00:00:00") -> DataFrame:
-    return controls.recurring_job_volume(_models(spark, data_dir).ledger, since)
+def recurring_job_volume(spark: SparkSession, data_dir: str, since="2024-10-01T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return controls.recurring_job_volume(_models(spark, data_dir, store).repeated_ledger, since)
 
 
-def fast_settlements(spark: SparkSession, data_dir: str, funding_source=None) -> DataFrame:
-    return controls.fast_settlements(_models(spark, data_dir).ledger, funding_source)
+def fast_settlements(spark: SparkSession, data_dir: str, funding_source=None, store: ModelStore | None = None) -> DataFrame:
+    return controls.fast_settlements(_models(spark, data_dir, store).ledger, funding_source)
 
 
-def test_subscriptions(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER) -> DataFrame:
-    m = _models(spark, data_dir)
+def test_subscriptions(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return controls.test_subscriptions(m.active_subscriptions(), m.users, marker)
 
 
-def test_refunds_due(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER) -> DataFrame:
-    m = _models(spark, data_dir)
+def test_refunds_due(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return controls.test_refunds_due(m.ledger, m.users, marker)
 
 
-def refund_batch_check(spark: SparkSession, data_dir: str, references: DataFrame) -> DataFrame:
+def refund_batch_check(spark: SparkSession, data_dir: str, references: DataFrame, store: ModelStore | None = None) -> DataFrame:
     """Balance check of the supplied provider references (a one-column DataFrame)."""
-    return controls.refund_batch_check(_models(spark, data_dir).ledger, references)
+    return controls.refund_batch_check(_models(spark, data_dir, store).ledger, references)
 
 
-def unflagged_test_users(spark: SparkSession, data_dir: str, emails: DataFrame) -> DataFrame:
+def unflagged_test_users(spark: SparkSession, data_dir: str, emails: DataFrame, store: ModelStore | None = None) -> DataFrame:
     """Listed test accounts (a one-column DataFrame of e-mails) whose flag is unset."""
-    return controls.unflagged_test_users(_models(spark, data_dir).users, emails)
+    return controls.unflagged_test_users(_models(spark, data_dir, store).users, emails)
 
 
 STORED_CONTROLS = (
@@ -288,23 +290,22 @@ STORED_CONTROLS = (
 )
 
 
-def record_control_results(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
+def record_control_results(spark: SparkSession, data_dir: str, run_ts: datetime | None = None, store: ModelStore | None = None) -> DataFrame:
     """Run the stored controls and append their rows under one run timestamp."""
     run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
     work_root(spark)
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, store)
     # Eight controls read the same three models: build each once and cut its
     # lineage (reliable checkpoints), instead of recomputing them per control.
     ledger = m.ledger.checkpoint()
     users = m.users.checkpoint()
-    all_subs = led.all_subscriptions(m.subscriptions, m.event_facts).checkpoint()
-    refunds = led.refund_totals(ledger)
+    all_subs = m.all_subscriptions.checkpoint()
     active = led.active_subscriptions(all_subs)
     results = {
-        "duplicate_charges_detail": controls.duplicate_charges_detail(ledger, refunds, users),
+        "duplicate_charges_detail": controls.duplicate_charges_detail(ledger, users),
         "duplicate_subscriptions": controls.duplicate_subscriptions(active),
         "unbilled_subscriptions": controls.unbilled_subscriptions(active),
-        "overbilled_charges": controls.overbilled_charges(ledger, refunds),
+        "overbilled_charges": controls.overbilled_charges(ledger),
         "addons_on_terminated_base": controls.addons_on_terminated_base(active, all_subs),
         "addons_without_base": controls.addons_without_base(active),
         "renewal_date_check": controls.renewal_date_check(active),
@@ -318,16 +319,16 @@ def record_control_results(spark: SparkSession, data_dir: str, run_ts: datetime
 # ---------------------------------------------------------------- reports
 
 
-def subscriber_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.subscriber_summary(_models(spark, data_dir).active_subscriptions())
+def subscriber_summary(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return reports.subscriber_summary(_models(spark, data_dir, store).active_subscriptions())
 
 
-def subscriber_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.subscriber_detail(_models(spark, data_dir).active_subscriptions())
+def subscriber_detail(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return reports.subscriber_detail(_models(spark, data_dir, store).active_subscriptions())
 
 
-def transaction_summary(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE, types=reports.AMER_SUMMARY_TYPES) -> DataFrame:
-    return reports.transaction_summary(_models(spark, data_dir).ledger, since, types)
+def transaction_summary(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE, types=reports.AMER_SUMMARY_TYPES, store: ModelStore | None = None) -> DataFrame:
+    return reports.transaction_summary(_models(spark, data_dir, store).ledger, since, types)
 
 
 def transaction_detail(
@@ -336,60 +337,61 @@ def transaction_detail(
     equals=None,
     created_from="2024-06-01T00:00:00",
     created_to="2024-07-01T00:00:00",
+    store: ModelStore | None = None,
 ) -> DataFrame:
     equals = {"region": "EMEA", "event_type": "REFUNDED"} if equals is None else equals
-    return reports.transaction_detail(_models(spark, data_dir).ledger, equals, created_from, created_to)
+    return reports.transaction_detail(_models(spark, data_dir, store).repeated_ledger, equals, created_from, created_to)
 
 
-def royalties(spark: SparkSession, data_dir: str, as_of="2024-07-15T00:00:00") -> DataFrame:
-    return reports.royalties(_models(spark, data_dir).ledger, as_of)
+def royalties(spark: SparkSession, data_dir: str, as_of="2024-07-15T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return reports.royalties(_models(spark, data_dir, store).ledger, as_of)
 
 
-def price_increase_summary(spark: SparkSession, data_dir: str, effective="2024-03-01T00:00:00") -> DataFrame:
-    return reports.price_increase_summary(_models(spark, data_dir).ledger, effective)
+def price_increase_summary(spark: SparkSession, data_dir: str, effective="2024-03-01T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return reports.price_increase_summary(_models(spark, data_dir, store).ledger, effective)
 
 
-def price_increase_detail(spark: SparkSession, data_dir: str, effective="2024-03-01T00:00:00") -> DataFrame:
-    return reports.price_increase_detail(_models(spark, data_dir).ledger, effective)
+def price_increase_detail(spark: SparkSession, data_dir: str, effective="2024-03-01T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return reports.price_increase_detail(_models(spark, data_dir, store).repeated_ledger, effective)
 
 
-def auth_rate(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE, grain: str = "month") -> DataFrame:
-    return reports.auth_rate(_models(spark, data_dir).ledger, since, grain)
+def auth_rate(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE, grain: str = "month", store: ModelStore | None = None) -> DataFrame:
+    return reports.auth_rate(_models(spark, data_dir, store).repeated_ledger, since, grain)
 
 
-def auth_rate_detail(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE) -> DataFrame:
-    return reports.auth_rate_detail(_models(spark, data_dir).ledger, since)
+def auth_rate_detail(spark: SparkSession, data_dir: str, since=reports.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    return reports.auth_rate_detail(_models(spark, data_dir, store).repeated_ledger, since)
 
 
-def funding_source_mix(spark: SparkSession, data_dir: str, lo="2024-01-01T00:00:00", hi="2024-07-01T00:00:00") -> DataFrame:
-    return reports.funding_source_mix(_models(spark, data_dir).ledger, lo, hi)
+def funding_source_mix(spark: SparkSession, data_dir: str, lo="2024-01-01T00:00:00", hi="2024-07-01T00:00:00", store: ModelStore | None = None) -> DataFrame:
+    return reports.funding_source_mix(_models(spark, data_dir, store).repeated_ledger, lo, hi)
 
 
-def payment_method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_method_usage(_models(spark, data_dir).ledger)
+def payment_method_usage(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return reports.payment_method_usage(_models(spark, data_dir, store).ledger)
 
 
-def plan_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.plan_switches(_models(spark, data_dir).subscriptions)
+def plan_switches(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return reports.plan_switches(_models(spark, data_dir, store).subscriptions)
 
 
-def market_cohort(spark: SparkSession, data_dir: str, market: str = "BRAZIL", since=reports.DEFAULT_SINCE) -> DataFrame:
-    m = _models(spark, data_dir)
+def market_cohort(spark: SparkSession, data_dir: str, market: str = "BRAZIL", since=reports.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return reports.market_cohort(m.all_subscriptions, market, since)
 
 
-def product_cohort(spark: SparkSession, data_dir: str, pattern: str = "sports", since=reports.DEFAULT_SINCE) -> DataFrame:
-    return reports.product_cohort(_models(spark, data_dir).subscriptions, pattern, since)
+def product_cohort(spark: SparkSession, data_dir: str, pattern: str = "sports", since=reports.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:
+    return reports.product_cohort(_models(spark, data_dir, store).subscriptions, pattern, since)
 
 
-def test_user_activity(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER) -> DataFrame:
-    m = _models(spark, data_dir)
+def test_user_activity(spark: SparkSession, data_dir: str, marker: str = controls.DEFAULT_MARKER, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return reports.test_user_activity(m.ledger, m.users, marker)
 
 
-def lookup_by_ids(spark: SparkSession, data_dir: str, user_ids: DataFrame) -> DataFrame:
+def lookup_by_ids(spark: SparkSession, data_dir: str, user_ids: DataFrame, store: ModelStore | None = None) -> DataFrame:
     """Ledger rows of the supplied user ids (a one-column DataFrame)."""
-    return reports.lookup_by_ids(_models(spark, data_dir).ledger, user_ids)
+    return reports.lookup_by_ids(_models(spark, data_dir, store).ledger, user_ids)
 
 
 def distinct_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,15 +408,48 @@ def failure_sequence(spark: SparkSession, data_dir: str, since="2024-04-01T00:00
     return reports.failure_sequence(RawTables(spark, data_dir).read("payment_attempts"), since)
 
 
+# ---------------------------------------------------------------- finance
+
+
+def deferred_revenue(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Billed, recognized and deferred revenue per month, market, product and currency."""
+    return finance.deferred_revenue(_models(spark, data_dir, store).ledger)
+
+
+def over_refunded_charges(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Payments on which more was given back than charged."""
+    return finance.over_refunded_charges(_models(spark, data_dir, store).ledger)
+
+
+def provider_reference_trace(spark: SparkSession, data_dir: str, references: DataFrame, store: ModelStore | None = None) -> DataFrame:
+    """History of the payments behind the supplied provider references (a one-column DataFrame)."""
+    return finance.provider_reference_trace(_models(spark, data_dir, store).ledger, references)
+
+
+def tax_return(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    """Taxable revenue, tax and expected tax per month, country and rate."""
+    return finance.tax_return(_models(spark, data_dir, store).ledger)
+
+
+def consolidated_revenue(spark: SparkSession, data_dir: str, reporting: str = "USD", store: ModelStore | None = None) -> DataFrame:
+    """Revenue of all currencies in one, at the landed exchange rates."""
+    return finance.consolidated_revenue(_models(spark, data_dir, store).ledger, load_fx_rates(spark, data_dir), reporting)
+
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, channel, plan and renewal date of every subscription over time."""
+    return finance.subscription_history(RawTables(spark, data_dir))
+
+
 # ---------------------------------------------------------------- scalar function groups
 
 
-def string_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return groups.string_functions(_models(spark, data_dir).subscriptions)
+def string_functions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return groups.string_functions(_models(spark, data_dir, store).subscriptions)
 
 
-def date_functions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF) -> DataFrame:
-    return groups.date_functions(_models(spark, data_dir).subscriptions, as_of)
+def date_functions(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    return groups.date_functions(_models(spark, data_dir, store).subscriptions, as_of)
 
 
 def math_functions(spark: SparkSession, data_dir: str, tax_rate: float = 0.21) -> DataFrame:
@@ -439,17 +474,17 @@ def null_cast_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
-def subscription_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_chains(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     work_root(spark)
-    return analytics.subscription_chains(_models(spark, data_dir).subscriptions)
+    return analytics.subscription_chains(_models(spark, data_dir, store).subscriptions)
 
 
-def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_distinct_payers(_models(spark, data_dir).ledger)
+def approx_distinct_payers(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return analytics.approx_distinct_payers(_models(spark, data_dir, store).ledger)
 
 
-def charge_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.charge_amount_quantiles(_models(spark, data_dir).ledger)
+def charge_amount_quantiles(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    return analytics.charge_amount_quantiles(_models(spark, data_dir, store).ledger)
 
 
 # ---------------------------------------------------------------- migration
@@ -467,20 +502,20 @@ def migration_plans(spark: SparkSession, data_dir: str, realm: str = "realm_lega
     return migration.migration_plans(RawTables(spark, data_dir), realm=realm, provider=provider)
 
 
-def migrated_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+def migrated_users_by_day(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return migration.migrated_users_by_day(migration.user_mappings(m.raw), m.users)
 
 
-def migrated_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+def migrated_subscriptions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return migration.migrated_subscriptions(
         m.subscriptions, migration.replacement_plans(m.raw), m.raw.stored_bytes("price_plans")
     )
 
 
-def migrated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+def migrated_transactions(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
+    m = _models(spark, data_dir, store)
     return migration.migrated_transactions(m.ledger, migration.replacement_plans(m.raw), m.raw.stored_bytes("price_plans"))
 
 
@@ -532,13 +567,13 @@ def export_fx_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models and entity builds
 
 
-def retry_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_recovery_model(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Score failed and retrying charges with their probability of later success."""
     # MLlib is imported only by the job that trains a model.
     from billguard.plans.recovery import retry_recovery_model as run
 
     work_root(spark)
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, store)
     return run(m.ledger, m.raw.read("payment_attempts"))
 
 
@@ -562,7 +597,7 @@ def flat_payment_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.union_and_flatten(RawTables(spark, data_dir), entities.DEFAULT_ENTITIES["payment_transactions"])
 
 
-def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_reconciliation(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Match every landed settlement line to the successful charges with its provider reference."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, store)
     return reconciliation.settlement_reconciliation(reconciliation.settlement_lines(m.raw.read("landed_files")), m.ledger)

@@ -26,6 +26,7 @@ from billguard.functions.columns import (
     utc_ts,
     whole_units_between,
 )
+from billguard.operators.joins import spread_null_key
 from billguard.plans.dimensions import WAVE_2, marker_users, test_users
 
 DEFAULT_SINCE = "2024-01-01T00:00:00"
@@ -40,24 +41,34 @@ def _money_sum(c: str) -> Column:
     return F.sum(F.col(c).cast("decimal(38,2)")).cast("double")
 
 
-def _refunded_transactions(refunds: DataFrame) -> DataFrame:
-    return refunds.select(F.col("original_transaction_id").alias("_refunded_id"), F.lit(True).alias("_refunded"))
+def _with_reversals(ledger: DataFrame, charges: Column) -> DataFrame:
+    """The rows that meet ``charges``, with number and total of their transaction's refunds and chargebacks.
+
+    A reversal carries the id of the transaction it reverses, so both are found in
+    one pass by transaction. Rows without an id have no reversals and spread out.
+    """
+    reversal = F.col("event_type").isin("REFUNDED", "CHARGEBACK") & F.col("original_transaction_id").isNotNull()
+    key = spread_null_key(F.col("transaction_id"), F.col("event_id"), F.col("occurred_at"), F.col("subscription_id"))
+    of_transaction = Window.partitionBy(key)
+    return ledger.where(charges | reversal).withColumns({
+        "_reversals": F.count_if(reversal).over(of_transaction),
+        "_reversed": F.sum(F.when(reversal, F.coalesce(F.col("billed_amount"), F.lit(0.0)))).over(of_transaction),
+    }).where(charges)
 
 
 def _duplicate_candidates(ledger: DataFrame, since) -> DataFrame:
-    return ledger.where((F.col("event_type") == "SUCCESSFUL") & (F.col("created_at") >= ts_lit(since))).withColumns(
+    charges = (F.col("event_type") == "SUCCESSFUL") & (F.col("created_at") >= ts_lit(since))
+    return _with_reversals(ledger, charges).withColumns(
         {"created_day": utc_date("created_at"), "invoice_day": utc_date("invoice_start")}
     )
 
 
-def duplicate_charges(ledger: DataFrame, refunds: DataFrame, since=DEFAULT_SINCE, keys=DUPLICATE_CHARGE_KEYS) -> DataFrame:
+def duplicate_charges(ledger: DataFrame, since=DEFAULT_SINCE, keys=DUPLICATE_CHARGE_KEYS) -> DataFrame:
     """Groups of successful charges that look like one purchase billed twice, never refunded."""
-    cands = _duplicate_candidates(ledger, since)
-    flagged = cands.join(_refunded_transactions(refunds), F.col("transaction_id") == F.col("_refunded_id"), "left")
-    groups = flagged.groupBy(*keys).agg(
+    groups = _duplicate_candidates(ledger, since).groupBy(*keys).agg(
         F.count_distinct("event_id").alias("charge_count"),
         _money_sum("billed_amount").alias("charged_amount"),
-        F.max(F.coalesce(F.col("_refunded"), F.lit(False))).alias("_any_refunded"),
+        F.max(F.col("_reversals") > 0).alias("_any_refunded"),
     )
     return groups.where((F.col("charge_count") > 1) & ~F.col("_any_refunded")).select(
         *keys,
@@ -70,7 +81,6 @@ def duplicate_charges(ledger: DataFrame, refunds: DataFrame, since=DEFAULT_SINCE
 
 def duplicate_charges_detail(
     ledger: DataFrame,
-    refunds: DataFrame,
     users: DataFrame,
     since=DEFAULT_SINCE,
     marker: str = DEFAULT_MARKER,
@@ -79,17 +89,16 @@ def duplicate_charges_detail(
     keys = ("region", *DUPLICATE_CHARGE_KEYS, "billed_amount")
     testers = test_users(users, marker).select(F.col("user_id").alias("_tester")).distinct()
     cands = _duplicate_candidates(ledger, since).join(testers, F.col("user_id") == F.col("_tester"), "left_anti")
-    flagged = cands.join(_refunded_transactions(refunds), F.col("transaction_id") == F.col("_refunded_id"), "left")
     detail = F.struct(
         F.col("event_id").alias("event_id"),
         F.col("provider_reference").alias("provider_reference"),
         F.col("plan_market").alias("market"),
         F.col("billed_amount").alias("amount"),
     )
-    groups = flagged.groupBy(*keys).agg(
+    groups = cands.groupBy(*keys).agg(
         F.count_distinct("event_id").alias("charge_count"),
         _money_sum("billed_amount").alias("charged_amount"),
-        F.max(F.coalesce(F.col("_refunded"), F.lit(False))).alias("_any_refunded"),
+        F.max(F.col("_reversals") > 0).alias("_any_refunded"),
         F.sort_array(F.collect_set("event_id")).alias("event_ids"),
         F.sort_array(F.collect_set("provider_reference")).alias("provider_references"),
         F.sort_array(F.collect_set(detail)).alias("details"),
@@ -196,23 +205,20 @@ def renewal_date_check(active: DataFrame, as_of=DEFAULT_AS_OF, unwaved_only: boo
     )
 
 
-def overbilled_charges(ledger: DataFrame, refunds: DataFrame, since=DEFAULT_SINCE, basis: str = "charged") -> DataFrame:
+def overbilled_charges(ledger: DataFrame, since=DEFAULT_SINCE, basis: str = "charged") -> DataFrame:
     """Charge attempts above the plan price on transactions without a refund.
 
     ``basis='charged'`` compares the amount with tax; ``'revenue'`` the amount before tax.
     """
     amount = {"charged": "billed_amount", "revenue": "revenue_amount"}[basis]
-    rows = ledger.where(
+    charges = (
         F.col("event_type").isin("SUCCESSFUL", "FAILED", "RETRYING")
         & (F.col("created_at") >= ts_lit(since))
         & F.col("plan_matched")
         & (F.col(amount) > F.col("plan_price"))
     )
-    r = refunds.select(F.col("original_transaction_id").alias("_rid"), F.col("total_refunded").alias("_total"))
-    joined = rows.join(r, F.col("transaction_id") == F.col("_rid"), "left").where(
-        F.col("_rid").isNull() | (F.col("_total") == 0)
-    )
-    return joined.select(
+    unrefunded = _with_reversals(ledger, charges).where((F.col("_reversals") == 0) | (F.col("_reversed") == 0))
+    return unrefunded.select(
         "transaction_id", "event_position", "event_type", "event_id", "user_id", "subscription_id", "region",
         "plan_price", "billed_amount", "revenue_amount", "currency", "created_at",
         F.lit(None).cast("string").alias("refunded_transaction_id"),
@@ -378,21 +384,20 @@ def test_subscriptions(active: DataFrame, users: DataFrame, marker: str = DEFAUL
 
 def _balances(rows: DataFrame) -> DataFrame:
     """Per transaction: charged (successful rows) and refunded (reversals pointing at it)."""
-    charged = rows.where(F.col("event_type") == "SUCCESSFUL").groupBy("transaction_id").agg(
-        F.first("user_id", ignorenulls=True).alias("user_id"),
-        _money_sum("billed_amount").alias("charged_amount"),
-        F.min("provider_reference").alias("provider_reference"),
-    )
-    refunded = rows.where(
-        F.col("event_type").isin("REFUNDED", "CHARGEBACK") & F.col("original_transaction_id").isNotNull()
-    ).groupBy(F.col("original_transaction_id").alias("_oid")).agg(_money_sum("billed_amount").alias("_refunded"))
-    return charged.join(refunded, F.col("transaction_id") == F.col("_oid"), "left").select(
-        "transaction_id",
-        "user_id",
-        "provider_reference",
-        F.coalesce(F.col("charged_amount"), F.lit(0.0)).alias("charged_amount"),
-        F.coalesce(F.col("_refunded"), F.lit(0.0)).alias("refunded_amount"),
-    )
+    charge = F.col("event_type") == "SUCCESSFUL"
+    reversal = F.col("event_type").isin("REFUNDED", "CHARGEBACK") & F.col("original_transaction_id").isNotNull()
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("billed_amount")).cast("decimal(38,2)")).cast("double"), F.lit(0.0))
+
+    # A reversal carries the id of the transaction it reverses: one aggregation sees both sides.
+    return rows.where(charge | reversal).groupBy("transaction_id").agg(
+        F.first(F.when(charge, F.col("user_id")), ignorenulls=True).alias("user_id"),
+        F.min(F.when(charge, F.col("provider_reference"))).alias("provider_reference"),
+        total(charge).alias("charged_amount"),
+        total(reversal).alias("refunded_amount"),
+        F.count_if(charge).alias("_charges"),
+    ).where("_charges > 0").drop("_charges")
 
 
 def _refund_amount() -> Column:

@@ -88,15 +88,16 @@ def classify(default: str = "CREATED", rules=EVENT_TYPE_RULES) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def transactions(raw: RawTables) -> DataFrame:
-    """Distinct live transaction rows of all regions, as ``t`` (the entity) and ``region``.
+def transactions(raw: RawTables, distinct: bool = True) -> DataFrame:
+    """Live transaction rows of all regions, as ``t`` (the entity) and ``region``.
 
     Identical raw rows count once: the distinct is taken over the full raw row,
-    so partial aggregation removes copies before the shuffle.
+    so partial aggregation removes copies before the shuffle. Callers whose
+    result copies cannot change leave it out with ``distinct=False``.
     """
-    feeds = regional_union(raw, "payment_transactions", lambda df: live(df))
-    distinct = feeds.dropDuplicates()
-    return distinct.select(F.col("record.transaction").alias(TXN), "region")
+    feeds = regional_union(raw, "payment_transactions", live)
+    rows = feeds.dropDuplicates() if distinct else feeds
+    return rows.select(F.col("record.transaction").alias(TXN), "region")
 
 
 def exploded(txns: DataFrame) -> DataFrame:
@@ -180,6 +181,8 @@ def event_facts(txns: DataFrame) -> DataFrame:
         first_item["subscriptionDetails"]["servicePeriod"]["startDate"].alias("item_start"),
         first_item["subscriptionDetails"]["servicePeriod"]["endDate"].alias("item_end"),
         _t("legacyExportingSource").alias("legacy_exporting_source"),
+        F.upper(_t("amountDetails.amountWithTax.taxationCountryCode")).alias("tax_country"),
+        _t("amountDetails.amountWithTax.taxRateMinorUnits").alias("tax_rate_minor"),
     )
 
 

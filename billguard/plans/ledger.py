@@ -63,7 +63,7 @@ def build_ledger(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame)
     """Each event with invoice period, launch flag, plan and method attributes and major-unit money.
 
     Returns the wide internal frame (it also carries ``amount_minor``,
-    ``card_provider`` and ``legacy_exporting_source`` for downstream views);
+    ``card_provider``, the tax country and rate and more for downstream views);
     :data:`LEDGER_COLUMNS` is the stored projection.
     """
     e = facts.withColumn(
@@ -123,6 +123,8 @@ def build_ledger(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame)
         F.col("m.card_provider").alias("card_provider"),
         F.col("e.legacy_exporting_source").alias("legacy_exporting_source"),
         F.col("e.payment_method_id").alias("payment_method_id"),
+        F.col("e.tax_country").alias("tax_country"),
+        F.col("e.tax_rate_minor").alias("tax_rate_minor"),
     )
 
 
@@ -144,6 +146,12 @@ def refund_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+#: What the subscription views read of a charge event.
+CHARGE_COLUMNS = (
+    "transaction_id", "event_position", "event_type", "event_id", "created_at", "occurred_at", "subscription_id",
+    "payment_method_id", "amount_minor", "currency", "reason", "item_start", "item_end",
+)
+
 CHARGE_CANDIDATE_TYPES = ("SUCCESSFUL", "PENDING", "FAILED", "RETRYING", "CREATED")
 
 
@@ -156,7 +164,7 @@ def latest_charge_events(facts: DataFrame) -> DataFrame:
     events; the subscription and method attributes are joined afterwards, on
     one row per subscription instead of on every event.
     """
-    cands = facts.where(
+    cands = facts.select(*CHARGE_COLUMNS).where(
         F.col("subscription_id").isNotNull()
         & F.col("event_type").isin(*CHARGE_CANDIDATE_TYPES)
         & F.col("amount_minor").isNotNull()

@@ -58,6 +58,11 @@ class BillingModels:
     def transactions(self) -> DataFrame:
         return ev.transactions(self.raw)
 
+    @cached_property
+    def repeated_transactions(self) -> DataFrame:
+        """Live transaction rows with their copies still in."""
+        return ev.transactions(self.raw, distinct=False)
+
     @cached_property
     def event_facts(self) -> DataFrame:
         return ev.event_facts(self.transactions)
@@ -68,9 +73,21 @@ class BillingModels:
         stored = self._stored("ledger")
         return stored if stored is not None else led.build_ledger(self.event_facts, self.subscriptions, self.payment_methods)
 
+    @cached_property
+    def repeated_ledger(self) -> DataFrame:
+        """The ledger with copies of raw rows still in, for reports on distinct events or maxima.
+
+        Such reports ignore copies anyway, and without the distinct over whole raw
+        rows they read and shuffle only the columns they use.
+        """
+        stored = self._stored("ledger")
+        if stored is not None:
+            return stored
+        return led.build_ledger(ev.event_facts(self.repeated_transactions), self.subscriptions, self.payment_methods)
+
     @cached_property
     def charge_events(self) -> DataFrame:
-        """Event rows the subscription views pick last charges from.
+        """Event rows the subscription views pick last charges from; copies of a row may repeat.
 
         With a stored ledger these come from it (its invoice period stands in
         for the service period, which yields the same charge period), so the
@@ -78,12 +95,8 @@ class BillingModels:
         """
         stored = self._stored("ledger")
         if stored is None:
-            return self.event_facts
-        return stored.select(
-            "transaction_id", "event_position", "event_type", "event_id", "created_at", "occurred_at",
-            "subscription_id", "payment_method_id", "amount_minor", "currency", "reason",
-            F.col("invoice_start").alias("item_start"), F.col("invoice_end").alias("item_end"),
-        )
+            return ev.event_facts(self.repeated_transactions)
+        return stored.withColumns({"item_start": F.col("invoice_start"), "item_end": F.col("invoice_end")}).select(*led.CHARGE_COLUMNS)
 
     @cached_property
     def refund_totals(self) -> DataFrame:

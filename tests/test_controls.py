@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billguard.functions.columns import months_between_utc, ts_lit
-from billguard.plans import controls, reports
+from billguard.plans import controls, finance, reports
 
 UTC = timezone.utc
 
@@ -25,7 +25,7 @@ LEDGER_DDL = (
     "billed_amount double, tax_amount double, revenue_amount double, plan_matched boolean, "
     "is_post_launch boolean, payment_provider string, payment_type string, funding_source string, "
     "payment_method_type string, provider_reference string, reason string, amount_minor bigint, "
-    "card_provider string, legacy_exporting_source string, payment_method_id string"
+    "card_provider string, legacy_exporting_source string, payment_method_id string, tax_country string, tax_rate_minor bigint"
 )
 
 
@@ -55,9 +55,7 @@ def test_duplicate_charges_flags_twins_and_spares_refunded(spark):
         charge("d1", "u4", ts(2023, 12, 31), 9.99), charge("d2", "u4", ts(2023, 12, 31), 9.99),
     ]
     led = ledger(spark, rows)
-    from billguard.plans.ledger import refund_totals
-
-    out = controls.duplicate_charges(led, refund_totals(led)).collect()
+    out = controls.duplicate_charges(led).collect()
     assert [(r.user_id, r.charge_count, r.charged_amount) for r in out] == [("u1", 2, 19.98)]
 
 
@@ -203,3 +201,29 @@ def test_unbilled_emea_variant_limits_waves_and_email(spark):
     active = active.withColumn("plan_id", F.lit(None).cast("bigint"))
     out = controls.unbilled_subscriptions(active, "2025-01-01", 16, inclusive=True, waves=["WAVE 2"], require_email=True)
     assert [r.subscription_id for r in out.collect()] == ["s1"]
+
+
+def test_overbilled_spares_refunded_charges_and_rows_without_id(spark):
+    day = ts(2024, 3, 1)
+    refund = dict(event_position=2, event_type="REFUNDED")
+    rows = [
+        charge("a", "u1", day, 12.0), charge("b", "u2", day, 9.99), charge("c", "u3", day, 12.0),
+        charge("c", "u3", day, -5.0, original_transaction_id="c", **refund), charge(None, "u4", day, 12.0),
+        charge("d", "u5", day, 12.0), charge("d", "u5", day, 0.0, original_transaction_id="d", **refund),
+    ]
+    out = controls.overbilled_charges(ledger(spark, rows)).collect()
+    assert sorted(r.user_id for r in out) == ["u1", "u4", "u5"]
+
+
+def test_tax_return_groups_by_month_of_the_event_and_rounds_each_row(spark):
+    rows = [
+        charge("a", "u1", ts(2024, 3, 31, 23), 1.21, revenue_amount=1.0, tax_amount=0.21, tax_country="ES", tax_rate_minor=2150),
+        charge("b", "u1", ts(2024, 3, 1), 1.21, revenue_amount=1.0, tax_amount=0.21, tax_country="ES", tax_rate_minor=2150),
+        charge("a", "u1", ts(2024, 4, 1), -1.21, event_type="REFUNDED", revenue_amount=-1.0, tax_amount=-0.21, tax_country="ES", tax_rate_minor=2150),
+        charge("c", "u1", ts(2024, 4, 1), 5.0), charge("d", "u1", ts(2024, 4, 1), 5.0, event_type="FAILED"),
+    ]
+    out = {tuple(r) for r in finance.tax_return(ledger(spark, rows)).collect()}
+    assert out == {
+        ("2024-03", "ES", 0.215, "USD", 2, 2.0, 0.42, 0.44), ("2024-04", "ES", 0.215, "USD", 1, -1.0, -0.21, -0.22),
+        ("2024-04", None, None, "USD", 1, 5.0, 0.0, None),
+    }

@@ -72,3 +72,14 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
 def test_reports_without_charges_read_no_transactions(spark, data_root):
     for job in (jobs.live_addons, jobs.subscriptions_in_grace):
         assert not [f for f in job(spark, os.path.join(data_root, "sf0.001")).inputFiles() if "payment_transactions" in f]
+
+
+def test_distinct_event_reports_group_no_raw_records(spark, data_root):
+    for job in (jobs.auth_rate, jobs.all_subscriptions):
+        plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [messageBrokerKey" not in plan
+
+
+def test_refund_checks_scan_transactions_once(spark, data_root):
+    plan = plan_of(jobs.duplicate_charges(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("payment_transactions.parquet") == 1

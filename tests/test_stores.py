@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from billguard import jobs
@@ -99,6 +100,8 @@ def test_entity_build_is_partitioned_by_region_and_platform(spark, data_root, sc
 
 def test_recovery_model_learns_a_planted_signal(spark):
     # Made-up ledger rows: "timeout" failures are retried into success, "stolen card" ones never are.
+    # Control runs count rows with an observation, after which the session can't be sent to executors.
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).count()
     rng = random.Random(3)
     rows, t0 = [], datetime(2024, 1, 1, tzinfo=UTC)
     for i in range(800):
@@ -138,3 +141,6 @@ def test_models_read_back_from_the_store_after_refresh(spark, data_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert "payment_transactions" not in stored.all_subscriptions._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in stored.ledger._jdf.queryExecution().executedPlan().toString()
+    for job in (jobs.duplicate_charges, jobs.auth_rate, jobs.subscriber_summary, jobs.deferred_revenue):
+        raw, served = job(spark, folder), job(spark, folder, store=jobs.model_store(spark))
+        assert raw.exceptAll(served).isEmpty() and served.exceptAll(raw).isEmpty()
