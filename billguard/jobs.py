@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from billguard.functions import groups
 from billguard.operators.store import ModelStore, ResultTables
-from billguard.plans import analytics, controls, entities, finance, migration, reconciliation, reports
+from billguard.plans import analytics, audit, controls, entities, finance, migration, reconciliation, reports, worklist
 from billguard.plans import dimensions as dims
 from billguard.plans import events as ev
 from billguard.plans import ledger as led
@@ -61,9 +61,20 @@ def payment_events_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.payment_events_wide(_models(spark, data_dir).transactions)
 
 
+def ledger_hot_group_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's payment events numbered in time order."""
+    work_root(spark)
+    return ev.numbered_events(_models(spark, data_dir).event_facts)
+
+
 # ---------------------------------------------------------------- stored models
 
 
+def feed_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletions, repeats, missing ids and broken references per feed; faulty rows go to the table ``quarantine``."""
+    return audit.feed_quality_audit(RawTables(spark, data_dir), ModelStore(spark, f"{work_root(spark)}/audit"))
+
+
 def _store_and_project(spark: SparkSession, name: str, df: DataFrame, columns) -> DataFrame:
     stored = model_store(spark).replace(name, df)
     return stored.select(*columns)
@@ -278,6 +289,12 @@ def unflagged_test_users(spark: SparkSession, data_dir: str, emails: DataFrame,
     return controls.unflagged_test_users(_models(spark, data_dir, store).users, emails)
 
 
+def regional_control_worklist(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    """Findings of the billing controls under each region's own rules."""
+    m = _models(spark, data_dir, store)
+    return worklist.regional_control_worklist(m.active_subscriptions(), m.ledger, as_of)
+
+
 STORED_CONTROLS = (
     "duplicate_charges_detail",
     "duplicate_subscriptions",
@@ -408,9 +425,52 @@ def failure_sequence(spark: SparkSession, data_dir: str, since="2024-04-01T00:00
     return reports.failure_sequence(RawTables(spark, data_dir).read("payment_attempts"), since)
 
 
+FINANCE_REPORTS = {
+    "subscriber_summary": subscriber_summary,
+    "subscriber_detail": subscriber_detail,
+    "transaction_summary": transaction_summary,
+    "transaction_detail": transaction_detail,
+    "royalties": royalties,
+    "price_increase_summary": price_increase_summary,
+    "price_increase_detail": price_increase_detail,
+    "auth_rate": auth_rate,
+    "funding_source_mix": funding_source_mix,
+}
+
+
+def publish_finance_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the models once, store every finance report made from them, and return the row counts.
+
+    The reports read one snapshot of the stored models, so rows that arrive and
+    models that are rebuilt meanwhile show in none of them.
+    """
+    refresh_models(spark, data_dir)
+    models = model_store(spark).snapshot(*[table for _, table in MODEL_ORDER])
+    published = ModelStore(spark, f"{work_root(spark)}/finance_reports")
+    counts = [
+        (name, published.replace(name, report(spark, data_dir, store=models)).count()) for name, report in FINANCE_REPORTS.items()
+    ]
+    return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
 # ---------------------------------------------------------------- finance
 
 
+def recurring_revenue_bridge(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    """Monthly change in recurring revenue by new, returning, growing, shrinking and lost customers."""
+    return finance.recurring_revenue_bridge(_models(spark, data_dir, store).subscriptions, as_of)
+
+
+def renewal_forecast(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, store: ModelStore | None = None) -> DataFrame:
+    """Scheduled and expected renewals per day and currency."""
+    # MLlib is imported only by the jobs that train a model.
+    from billguard.plans.forecast import renewal_forecast as run
+
+    quality = ModelStore(spark, f"{work_root(spark)}/model_quality")
+    m = _models(spark, data_dir, store)
+    return run(m.active_subscriptions(), m.ledger, quality, as_of)
+
+
 def deferred_revenue(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Billed, recognized and deferred revenue per month, market, product and currency."""
     return finance.deferred_revenue(_models(spark, data_dir, store).ledger)
@@ -527,33 +587,43 @@ def unmapped_exports_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh target and checkpoint folder under the work root for one run of a streaming job."""
+# Pass ``target`` and ``checkpoint`` to keep a table: the next call with the same
+# folders goes on where the last one stopped. Without them a call starts a new table.
+
+
+def _stream_dirs(spark: SparkSession, name: str, target: str | None = None, checkpoint: str | None = None) -> tuple[str, str]:
+    """The given folders of a streaming job, or new ones under the work root."""
     run = f"{work_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
-    return f"{run}/table", f"{run}/checkpoint"
+    return target or f"{run}/table", checkpoint or f"{run}/checkpoint"
 
 
-def stream_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_events(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Build the payment-event table incrementally from the transaction feed read as a stream."""
-    target, checkpoint = _stream_dirs(spark, "payment_events")
+    target, checkpoint = _stream_dirs(spark, "payment_events", target, checkpoint)
     return stream_events.stream_payment_events(spark, RawTables(spark, data_dir).path("payment_transactions"), target, checkpoint)
 
 
-def upsert_payment_methods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep daily revenue per region and currency current from the transaction feed."""
+    target, checkpoint = _stream_dirs(spark, "daily_revenue", target, checkpoint)
+    return stream_events.stream_daily_revenue(spark, RawTables(spark, data_dir).path("payment_transactions"), target, checkpoint)
+
+
+def upsert_payment_methods_stream(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Upsert the regional payment-method streams into the current payment-method table."""
-    target, checkpoint = _stream_dirs(spark, "payment_methods")
+    target, checkpoint = _stream_dirs(spark, "payment_methods", target, checkpoint)
     return upserts.upsert_payment_methods_stream(spark, RawTables(spark, data_dir).path("payment_method_records"), target, checkpoint)
 
 
-def upsert_subscriptions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_subscriptions_stream(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Upsert the regional subscription streams into the current subscription table."""
-    target, checkpoint = _stream_dirs(spark, "subscriptions")
+    target, checkpoint = _stream_dirs(spark, "subscriptions", target, checkpoint)
     return upserts.upsert_subscriptions_stream(spark, RawTables(spark, data_dir).path("subscription_records"), target, checkpoint)
 
 
-def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fx_rates(spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Load landed exchange-rate documents into the rate table."""
-    target, checkpoint = _stream_dirs(spark, "fx_rates")
+    target, checkpoint = _stream_dirs(spark, "fx_rates", target, checkpoint)
     return fx.load_fx_rates(spark, RawTables(spark, data_dir).path("landed_files"), target, checkpoint)
 
 
@@ -569,7 +639,7 @@ def export_fx_rates_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_recovery_model(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Score failed and retrying charges with their probability of later success."""
-    # MLlib is imported only by the job that trains a model.
+    # MLlib is imported only by the jobs that train a model.
     from billguard.plans.recovery import retry_recovery_model as run
 
     work_root(spark)

@@ -52,5 +52,5 @@ def number_rows_balanced(
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
     joined = positioned.join(o, cond, "inner")
-    numbered = joined.withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int"))
+    numbered = joined.withColumn(name, (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("long"))
     return numbered.drop(*order_names, "_pid", "_pos", "_first", "_offset", "_k_pid", *[f"_k_{k}" for k in keys])

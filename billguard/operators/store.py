@@ -67,15 +67,23 @@ def latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
 class ModelStore:
     """Whole-table replacement of stored models under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, versions: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions = versions
+
+    def snapshot(self, *names: str) -> ModelStore:
+        """The named tables as they are now, whatever replaces them later."""
+        return ModelStore(self.spark, self.root, {name: latest_text(self.spark, self.table_dir(name), POINTER) for name in names})
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def current_path(self, name: str) -> str | None:
-        version = latest_text(self.spark, self.table_dir(name), POINTER)
+        if self._versions is None:
+            version = latest_text(self.spark, self.table_dir(name), POINTER)
+        else:
+            version = self._versions.get(name)
         return f"{self.table_dir(name)}/{version}" if version else None
 
     def exists(self, name: str) -> bool:

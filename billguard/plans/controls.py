@@ -153,6 +153,13 @@ def _midnight_before(as_of, days: int) -> datetime:
     return datetime(d.year, d.month, d.day, tzinfo=d.tzinfo) - timedelta(days=days)
 
 
+def renewal_overdue(as_of=DEFAULT_AS_OF, grace_days: int = 18, inclusive: bool = False) -> Column:
+    """Paid direct subscriptions whose renewal lies more than ``grace_days`` back (``inclusive``: or just as many)."""
+    cutoff = ts_lit(_midnight_before(as_of, grace_days))
+    renew = F.col("next_renewal_date")
+    return (F.col("channel") == "Direct") & (F.col("plan_price") > 0) & ((renew <= cutoff) if inclusive else (renew < cutoff))
+
+
 def unbilled_subscriptions(
     active: DataFrame,
     as_of=DEFAULT_AS_OF,
@@ -169,10 +176,7 @@ def unbilled_subscriptions(
     retry (LATAM); ``waves`` and ``require_email`` limit to launch waves and to
     holders with an e-mail (EMEA).
     """
-    cutoff = ts_lit(_midnight_before(as_of, grace_days))
-    renew = F.col("next_renewal_date")
-    overdue = (renew <= cutoff) if inclusive else (renew < cutoff)
-    cond = (F.col("channel") == "Direct") & (F.col("plan_price") > 0) & overdue
+    cond = renewal_overdue(as_of, grace_days, inclusive)
     if require_no_retry:
         cond = cond & F.col("next_retry_date").isNull()
     if waves is not None:
@@ -185,40 +189,52 @@ def unbilled_subscriptions(
     )
 
 
+def _renewal_check(as_of) -> Column:
+    return months_between_utc(F.col("next_renewal_date"), ts_lit(as_of))
+
+
+def renewal_misdated(as_of=DEFAULT_AS_OF) -> Column:
+    """Direct monthly or yearly subscriptions whose renewal is missing or further out than one billing frequency."""
+    n = F.col("number_of_periods_between_payments")
+    limit = F.when(F.col("payment_period") == "YEAR", n * 12).otherwise(n)
+    return (
+        (F.col("channel") == "Direct")
+        & F.col("payment_period").isin("MONTH", "YEAR")
+        & ((_renewal_check(as_of) > limit) | F.col("next_renewal_date").isNull() | n.isNull())
+    )
+
+
 def renewal_date_check(active: DataFrame, as_of=DEFAULT_AS_OF, unwaved_only: bool = False) -> DataFrame:
     """Live direct monthly or yearly subscriptions renewing further out than one billing frequency.
 
     ``unwaved_only`` keeps markets outside any launch wave (EMEA rule).
     """
-    rows = active.where((F.col("channel") == "Direct") & F.col("payment_period").isin("MONTH", "YEAR"))
+    rows = active.where(renewal_misdated(as_of))
     if unwaved_only:
         rows = rows.where(F.col("launch_wave").isNull())
-    check = months_between_utc(F.col("next_renewal_date"), ts_lit(as_of))
-    n = F.col("number_of_periods_between_payments")
-    limit = F.when(F.col("payment_period") == "YEAR", n * 12).otherwise(n)
-    flagged = rows.withColumn("next_renewal_check", check).where(
-        (F.col("next_renewal_check") > limit) | F.col("next_renewal_date").isNull() | n.isNull()
-    )
-    return flagged.select(
+    return rows.withColumn("next_renewal_check", _renewal_check(as_of)).select(
         "subscription_id", "user_id", "region", "payment_period", "number_of_periods_between_payments", "start_date",
         "next_renewal_date", "next_renewal_check",
     )
 
 
+def unrefunded_charges(ledger: DataFrame, rule: Column) -> DataFrame:
+    """Ledger rows of charge attempts that meet ``rule``, have a plan and belong to a transaction without a refund."""
+    charges = F.col("event_type").isin("SUCCESSFUL", "FAILED", "RETRYING") & F.col("plan_matched") & rule
+    return _with_reversals(ledger, charges).where((F.col("_reversals") == 0) | (F.col("_reversed") == 0))
+
+
+def above_plan(basis: str) -> Column:
+    """The amount charged with tax (``charged``) or before tax (``revenue``) exceeds the plan price."""
+    return F.col({"charged": "billed_amount", "revenue": "revenue_amount"}[basis]) > F.col("plan_price")
+
+
 def overbilled_charges(ledger: DataFrame, since=DEFAULT_SINCE, basis: str = "charged") -> DataFrame:
     """Charge attempts above the plan price on transactions without a refund.
 
     ``basis='charged'`` compares the amount with tax; ``'revenue'`` the amount before tax.
     """
-    amount = {"charged": "billed_amount", "revenue": "revenue_amount"}[basis]
-    charges = (
-        F.col("event_type").isin("SUCCESSFUL", "FAILED", "RETRYING")
-        & (F.col("created_at") >= ts_lit(since))
-        & F.col("plan_matched")
-        & (F.col(amount) > F.col("plan_price"))
-    )
-    unrefunded = _with_reversals(ledger, charges).where((F.col("_reversals") == 0) | (F.col("_reversed") == 0))
-    return unrefunded.select(
+    return unrefunded_charges(ledger, (F.col("created_at") >= ts_lit(since)) & above_plan(basis)).select(
         "transaction_id", "event_position", "event_type", "event_id", "user_id", "subscription_id", "region",
         "plan_price", "billed_amount", "revenue_amount", "currency", "created_at",
         F.lit(None).cast("string").alias("refunded_transaction_id"),

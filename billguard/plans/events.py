@@ -19,6 +19,7 @@ from billguard.functions.columns import (
     strip,
     utc_date,
 )
+from billguard.operators.numbering import number_rows_balanced
 from billguard.sources.feeds import RawTables, live, regional_union
 
 REVERSAL_TYPES = ("REFUNDING", "REFUNDED", "CHARGEBACK")
@@ -200,6 +201,18 @@ def payment_events(facts: DataFrame) -> DataFrame:
     return facts.select(*EVENT_COLUMNS)
 
 
+def numbered_events(facts: DataFrame) -> DataFrame:
+    """Each user's payment events numbered from 1 in time order; events without a user form one group.
+
+    Ties go by creation, transaction, position and type. An account with a large
+    share of all events is numbered by many tasks.
+    """
+    columns = ("transaction_id", "event_position", "event_type", "occurred_at", "created_at")
+    order = [F.col(c) for c in ("occurred_at", "created_at", "transaction_id", "event_position", "event_type")]
+    numbered = number_rows_balanced(facts.select("user_id", *columns), ["user_id"], order, "event_number")
+    return numbered.select("user_id", "event_number", *columns)
+
+
 def event_references(facts: DataFrame) -> DataFrame:
     """Provider reference, state reason and refund source of each event."""
     return facts.select(*REFERENCE_COLUMNS)

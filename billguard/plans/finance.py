@@ -1,11 +1,12 @@
-"""Finance reports on the ledger: deferral, tax, consolidation, over-refunds, disputes and history."""
+"""Finance reports on the ledger: deferral, tax, consolidation, over-refunds, disputes, history and recurring revenue."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billguard.functions.columns import STATUS_PREFIX, strip, utc_date, utc_month
+from billguard.functions.columns import STATUS_PREFIX, strip, utc_date, utc_month, utc_ts
+from billguard.plans.controls import DEFAULT_AS_OF
 from billguard.plans.dimensions import channel_of
 from billguard.sources.feeds import RawTables, live
 
@@ -142,3 +143,45 @@ def subscription_history(raw: RawTables) -> DataFrame:
         "subscription_id", F.row_number().over(in_time).alias("version_number"), *tracked, "valid_from",
         F.lead("valid_from").over(in_time).alias("valid_to"), F.lead(F.lit(True)).over(in_time).isNull().alias("is_current"),
     )
+
+
+def recurring_revenue_bridge(subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What new, returning, growing, shrinking and lost customers changed in monthly recurring revenue.
+
+    A subscription adds its monthly value in the month it starts and takes it
+    away in the month it ends. Only these two changes are added up and ordered per
+    customer, so a subscription costs two rows however many months it runs.
+    Subscriptions without a user are customers of their own.
+    """
+    n = F.coalesce(F.nullif("number_of_periods_between_payments", F.lit(0)), F.lit(1))
+    period = F.col("payment_period")
+    months = F.when(period == "MONTH", n).when(period == "YEAR", 12.0).when(period == "WEEK", 12 / 52).when(period == "DAY", 12 / 365)
+    # Decimals, so that what a subscription added and took away cancel exactly.
+    value = (F.col("plan_price") / months).cast("decimal(30,12)")
+    start, end = F.trunc(utc_date("start_date"), "MM"), F.trunc(utc_date("termination_date"), "MM")
+    paid = subscriptions.where(
+        F.col("start_date").isNotNull() & (F.col("plan_price") > 0) & months.isNotNull()
+        & ~F.col("plan_type").eqNullSafe("ONE_OFF") & (end.isNull() | (end > start))
+    )
+    own = F.when(F.col("user_id").isNull(), F.col("subscription_id"))
+    customer = ("user_id", "_own", "plan_currency")
+    steps = F.array(F.struct(start.alias("month"), value.alias("change")), F.struct(end.alias("month"), (-value).alias("change")))
+    changes = (
+        paid.select("user_id", own.alias("_own"), "plan_currency", F.inline(steps))
+        .where(F.add_months("month", 1) <= F.lit(utc_ts(as_of).date()))
+        .groupBy(*customer, "month").agg(F.sum("change").alias("_change"))
+    )
+    so_far = Window.partitionBy(*customer).orderBy("month")
+    totals = changes.withColumn("_total", F.sum("_change").over(so_far))
+    totals = totals.withColumn("_peak_before", F.max("_total").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    before, total = F.col("_total") - F.col("_change"), F.col("_total")
+    movement = (
+        F.when(total == 0, "CHURN")
+        .when((before == 0) & (F.coalesce("_peak_before", F.lit(0)) > 0), "RETURNING")
+        .when(before == 0, "NEW")
+        .when(F.col("_change") > 0, "EXPANSION")
+        .otherwise("CONTRACTION")
+    )
+    return totals.where(F.abs("_change") >= 0.005).groupBy(
+        F.date_format("month", "yyyy-MM").alias("month"), "plan_currency", movement.alias("movement")
+    ).agg(F.count(F.lit(1)).alias("customer_count"), F.round(F.sum("_change"), 6).cast("double").alias("mrr_change"))

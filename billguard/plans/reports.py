@@ -325,7 +325,7 @@ def retry_attempts(attempts: DataFrame) -> DataFrame:
     numbered = number_rows_balanced(typed, ["user_id", "invoice_id"], order, "attempt_number")
     return numbered.where(F.col("event_type").isin("RETRYING", "FAILED")).select(
         "event_id", "user_id", "invoice_id", "transaction_id", "service_period_start", "service_period_end",
-        F.col("updated_at").alias("attempt_timestamp"), "attempt_number", "event_type",
+        F.col("updated_at").alias("attempt_timestamp"), F.col("attempt_number").cast("int").alias("attempt_number"), "event_type",
         _failure_reason().alias("failure_reason"),
     )
 
@@ -344,6 +344,6 @@ def failure_sequence(attempts: DataFrame, since="2024-04-01T00:00:00") -> DataFr
     numbered = number_rows_balanced(typed, ["user_id", "_service_day"], order, "attempt_number")
     return numbered.where(F.col("service_period_start") >= ts_lit(since)).select(
         "event_id", "user_id", "invoice_id", "service_period_start", "service_period_end",
-        F.col("created_at").alias("attempt_timestamp"), "attempt_number", "event_type",
+        F.col("created_at").alias("attempt_timestamp"), F.col("attempt_number").cast("int").alias("attempt_number"), "event_type",
         _failure_reason().alias("failure_reason"),
     )

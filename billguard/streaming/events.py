@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billguard.functions.columns import utc_date
 from billguard.plans.events import TXN, event_facts
 from billguard.sources.feeds import live
-from billguard.streaming.tables import read_parquet_stream, row_key
+from billguard.streaming.tables import BatchTable, read_parquet_stream, row_key
 
 STREAM_EVENT_COLUMNS = (
     "transaction_id", "event_position", "event_type", "event_id", "original_transaction_id", "occurred_at",
@@ -22,12 +23,18 @@ STREAM_EVENT_COLUMNS = (
 )
 
 
+def _distinct_rows(raw_stream: DataFrame) -> DataFrame:
+    rows = live(raw_stream)
+    return rows.withColumn("_row_key", row_key(rows.columns)).dropDuplicates(["_row_key"])
+
+
+def _events(rows: DataFrame) -> DataFrame:
+    return event_facts(rows.select(F.col("record.transaction").alias(TXN), F.col("sourceRegion").alias("region")))
+
+
 def payment_event_stream(raw_stream: DataFrame) -> DataFrame:
     """Streaming payment events from a stream of raw transaction rows."""
-    rows = live(raw_stream)
-    keyed = rows.withColumn("_row_key", row_key(rows.columns)).dropDuplicates(["_row_key"])
-    txns = keyed.select(F.col("record.transaction").alias(TXN), F.col("sourceRegion").alias("region"))
-    return event_facts(txns).select(*STREAM_EVENT_COLUMNS)
+    return _events(_distinct_rows(raw_stream)).select(*STREAM_EVENT_COLUMNS)
 
 
 def stream_payment_events(
@@ -45,3 +52,46 @@ def stream_payment_events(
     )
     q.awaitTermination()
     return spark.read.parquet(target)
+
+
+def _daily_totals(rows: DataFrame, *sums) -> DataFrame:
+    return rows.groupBy("day", "region", "currency").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums])
+
+
+def stream_daily_revenue(
+    spark: SparkSession, table_path: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Add new transactions to the daily revenue kept in ``target``; returns all days.
+
+    Every micro-batch stores its own daily totals, which reading adds up, so a late
+    event costs no rewrite of its day. Copies of a raw row are dropped by the keys in
+    the checkpoint. The keys are stored beside the totals as well, and a query that
+    starts on this target with a new checkpoint skips the rows counted before it.
+    """
+    table = BatchTable(spark, target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counted = table.read(not_from=checkpoint)
+        if counted is not None:
+            batch = batch.join(counted.where("_row_key is not null").select("_row_key"), "_row_key", "left_anti")
+        batch = batch.persist()
+        money = _events(batch).where(F.col("event_type").isin("SUCCESSFUL", "REFUNDED", "CHARGEBACK"))
+        totals = _daily_totals(
+            money.withColumn("day", utc_date("occurred_at")),
+            ("event_count", F.lit(1)), ("billed_minor", F.col("amount_minor")), ("tax_minor", F.col("tax_minor")),
+        )
+        table.write(totals.unionByName(batch.select("_row_key"), allowMissingColumns=True), checkpoint, batch_id)
+        batch.unpersist()
+
+    q = (
+        _distinct_rows(read_parquet_stream(spark, table_path, max_files_per_trigger))
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    stored = table.read()
+    if stored is None:
+        return spark.createDataFrame([], "day date, region string, currency string, event_count long, billed_minor long, tax_minor long")
+    return _daily_totals(stored.where("_row_key is null"), *[(c, F.col(c)) for c in ("event_count", "billed_minor", "tax_minor")])
