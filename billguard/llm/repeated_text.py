@@ -10,7 +10,14 @@ repeat nowhere; if all segments of a name are equal, all of their windows repeat
 Only names with differing segments, which stand at the edges of repeats, need
 the text.
 
-*Merging suffix orders.* Segments that meet are indexed in shards of bounded size,
+*Splitting crowded names.* A common passage gives one name to differing segments of
+very many texts. Their windows are divided by how far they start before the string
+that names them: equal windows agree in that distance, and so in the bytes that all
+windows of a block of distances share. Blocks whose shared bytes stand once repeat
+nowhere; what is left is compared window by window. Hashes are only counted, so no
+task gathers a name.
+
+*Merging suffix orders.* All other segments that meet are indexed in shards of bounded size,
 each with its own Burrows-Wheeler transform over symbols of 50 bytes. The shards'
 transforms are merged by refining their interleave: one pass moves every entry
 to the bucket of its preceding symbol, after which suffixes are in order of one
@@ -22,6 +29,7 @@ form the repeated intervals.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -34,6 +42,8 @@ from billguard.session import ship_package
 GRAM, SYMBOL = 80, 50
 #: Bytes of a text hashed at once, and of segments merged at once.
 _PART, _BATCH, _SHARD = 1 << 19, 1 << 20, 1 << 18
+#: A name with differing segments is split, not merged, if it has more segments than this.
+_CROWD = 4096
 #: A run of window starts is one integer: the first start, then in these bits how many follow.
 _SPAN_BITS = 10
 _BASE = 0x9E3779B97F4A7C15
@@ -154,6 +164,89 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def shared_blocks(
+    texts: list[bytes], names: np.ndarray, lone: list[np.ndarray], length: int, step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of ``step`` distances to the naming string: segment, packed run of windows, hash of the bytes they share.
+
+    Equal windows lie in blocks of equal hash. Windows in the runs ``lone`` are left out.
+    """
+    sizes = np.array([len(t) for t in texts])
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    hashes = _Hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
+    grams = hashes.all(GRAM)
+    owner = np.repeat(np.arange(len(texts)), sizes)[: len(grams)]
+    place = np.arange(len(grams)) - starts[owner]
+    # The naming string is the leftmost of its kind that lies in all windows of the segment.
+    named = np.flatnonzero((grams == names[owner]) & (place >= (sizes - length)[owner]) & (place <= length - GRAM))
+    anchor = place[named[np.unique(owner[named], return_index=True)[1]]]
+
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    opens = np.r_[0, np.cumsum(counts)]
+    window = np.arange(opens[-1]) - opens[owner]
+    spans = np.concatenate(lone).astype(np.int64)
+    first = opens[np.repeat(np.arange(len(texts)), [len(x) for x in lone])] + (spans >> _SPAN_BITS)
+    edges = np.zeros(len(window) + 1, dtype=np.int64)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, first + (spans & ((1 << _SPAN_BITS) - 1)) + 1, -1)
+    open_ = np.cumsum(edges[:-1]) == 0
+    owner, window = owner[open_], window[open_]
+
+    block = (anchor[owner] - window) // step
+    new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (block[1:] != block[:-1])][: len(owner)])
+    owner, block, runs = owner[new], block[new], np.diff(np.r_[new, len(window)])
+    begin = starts[owner] + anchor[owner] - block * step
+    return owner, (window[new] << _SPAN_BITS) | (runs - 1), hashes.of(begin, begin - step + 1 + length)
+
+
+def _split(crowded: DataFrame, length: int) -> DataFrame:
+    """Name, content and runs of repeated windows of the segments of crowded names."""
+
+    def blocks(step: int):
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                for at in range(0, len(b), _CROWD):
+                    rows = b.iloc[at : at + _CROWD]
+                    names = rows["name"].to_numpy(dtype=np.int64).view(np.uint64)
+                    owner, spans, shared = shared_blocks(rows["data"].tolist(), names, rows["lone"].tolist(), length, step)
+                    yield pd.DataFrame({
+                        "shared": shared.view(np.int64), "n": rows["n"].to_numpy()[owner],
+                        "segment": rows["segment"].to_numpy()[owner], "span": spans,
+                    })
+
+        return cut
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = []
+            for size, lone in zip(b["size"], b["lone"]):
+                again = np.ones(size - length + 1, dtype=bool)
+                for span in lone:
+                    first = span >> _SPAN_BITS
+                    again[first : first + (span & ((1 << _SPAN_BITS) - 1)) + 1] = False
+                found.append(_runs(again))
+            yield pd.DataFrame({"name": b["name"], "content": b["content"], "runs": found})[[bool(r) for r in found]]
+
+    none = F.array().cast("array<long>")
+    segments_ = crowded.withColumn("lone", none)
+    for step in (isqrt(length - GRAM) + 1, 1):
+        # A block that is counted once is the only row of its group, so the minima are its own values.
+        once = (
+            segments_.select("segment", "name", "n", "data", "lone")
+            .mapInPandas(blocks(step), "shared long, n long, segment long, span long")
+            .groupBy("shared").agg(F.sum("n").alias("n"), F.min("segment").alias("_segment"), F.min("span").alias("span"))
+            .where("n = 1").groupBy("_segment").agg(F.collect_list("span").alias("_more"))
+        )
+        segments_ = stored(
+            segments_.join(once, F.col("segment") == F.col("_segment"), "left")
+            .withColumn("lone", F.concat("lone", F.coalesce("_more", none))).drop("_segment", "_more")
+        )
+    return segments_.select("name", "content", F.octet_length("data").alias("size"), "lone").mapInPandas(
+        runs, "name long, content long, runs array<struct<first:long,last:long>>"
+    )
+
+
 def removed_spans(packed: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Union of the bytes of all windows in the given runs of window starts, as maximal spans."""
     packed = np.sort(packed)
@@ -167,14 +260,17 @@ def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int = _CROWD
+) -> DataFrame:
     """What is left of every text once all repeated strings of ``length`` bytes are gone.
 
     Returns one row per input row: ``key``, ``n_bytes``, ``spans`` (removed byte
     ranges, end exclusive), ``kept`` (the remaining bytes, which may split a
     character). Repeats are judged on the input, all copies of a string go, and
     repeated rows are copies of each other. Null texts are empty. ``length`` must
-    be a multiple of 50 and at least 100.
+    be a multiple of 50 and at least 100. Names of more than ``crowd`` segments are
+    split instead of merged, with the same result.
     """
     if length % SYMBOL or length < GRAM:
         raise ValueError(f"length must be a multiple of {SYMBOL} above {GRAM}")
@@ -199,15 +295,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     meetings = places.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")
     ).where("n > 1")
-    met = stored(places.join(meetings.select("name", "differ"), "name"))
+    met = stored(places.join(meetings.select("name", "differ", (F.col("n") > crowd).alias("crowded")), "name"))
     first, last = F.shiftright("span", _SPAN_BITS), F.shiftright("span", _SPAN_BITS) + F.col("span").bitwiseAND((1 << _SPAN_BITS) - 1)
 
-    unlike = met.where("differ").groupBy("name", "content").agg(
+    unlike = met.where("differ").groupBy("name", "content", "crowded").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "span")).alias("at")
     )
     wanted = stored(
-        unlike.select("name", "content", "n", "at.row", "at.span").groupBy(F.col("row").alias("_wanted")).agg(
-            F.collect_list(F.struct("name", "content", "n", first.alias("first"), last.alias("last"))).alias("_parts")
+        unlike.select("name", "content", "crowded", "n", "at.row", "at.span").groupBy(F.col("row").alias("_wanted")).agg(
+            F.collect_list(F.struct("name", "content", "crowded", "n", first.alias("first"), last.alias("last"))).alias("_parts")
         )
     )
 
@@ -216,8 +312,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             found = []
             for t, parts in zip(b["_text"], b["_parts"]):
                 data = _utf8(t)
-                found += [(p["name"], p["content"], p["n"], data[p["first"] : p["last"] + length]) for p in parts]
-            yield pd.DataFrame(found, columns=["name", "content", "n", "data"])
+                found += [(p["name"], p["content"], p["crowded"], p["n"], data[p["first"] : p["last"] + length]) for p in parts]
+            yield pd.DataFrame(found, columns=["name", "content", "crowded", "n", "data"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -242,12 +338,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         if held and len(rows := pd.concat(held)):
             yield settle(rows)
 
-    fetched = bodies.join(wanted, F.col("_row") == F.col("_wanted")).select("_text", "_parts").mapInPandas(
-        fetch, "name long, content long, n long, data binary"
+    fetched = stored(
+        bodies.join(wanted, F.col("_row") == F.col("_wanted")).select("_text", "_parts")
+        .mapInPandas(fetch, "name long, content long, crowded boolean, n long, data binary")
+        .withColumn("segment", F.monotonically_increasing_id())
     )
-    settled = fetched.repartition("name").sortWithinPartitions("name").mapInPandas(
+    merged = fetched.where("not crowded").select("name", "content", "n", "data").repartition("name").sortWithinPartitions("name").mapInPandas(
         merge, "name long, content long, runs array<struct<first:long,last:long>>"
     )
+    settled = merged.union(_split(fetched.where("crowded").drop("crowded"), length))
     some = met.where("differ").join(stored(settled), ["name", "content"]).select("row", first.alias("first"), F.explode("runs").alias("r"))
     spans = met.where("not differ").select("row", "span").union(
         some.select("row", F.shiftleft(F.col("first") + F.col("r.first"), _SPAN_BITS).bitwiseOR(F.col("r.last") - F.col("r.first")))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from billguard.llm.repeated_text import merged_intervals, repeat_digest, without_repeats
+from billguard.llm.repeated_text import GRAM, _Hashes, merged_intervals, repeat_digest, shared_blocks, without_repeats
 
 LENGTH = 100
 
@@ -43,10 +43,11 @@ def texts():
     return out
 
 
-def test_spans_match_brute_force(spark, texts):
+@pytest.mark.parametrize("how", [{}, {"crowd": 5}, {"crowd": 1}])  # names of more segments are split, not merged
+def test_spans_match_brute_force(spark, texts, how):
     rows = [(i, t, "extra", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, name string, row int")
-    found = {r["doc_id"]: r for r in without_repeats(docs.repartition(5), length=LENGTH).collect()}
+    found = {r["doc_id"]: r for r in without_repeats(docs.repartition(5), length=LENGTH, **how).collect()}
     assert len(found) == len(texts)
     for i, (data, gone) in enumerate(zip(*brute_force(texts))):
         assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(data, gone) if not g), i
@@ -67,6 +68,16 @@ def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_blocks_part_the_surroundings_of_a_common_string():
+    rng = random.Random(4)
+    common = bytes(rng.choices(range(97, 123), k=GRAM))
+    texts = [bytes(rng.choices(b"abc", k=120)) + common + bytes(rng.choices(b"abc", k=120)) for _ in range(50)]
+    name = _Hashes(np.frombuffer(common, dtype=np.uint8)).all(GRAM)
+    owner, spans, shared = shared_blocks(texts, np.repeat(name, 50), [np.empty(0, dtype=np.int64)] * 50, 200, 11)
+    assert len(set(shared.tolist())) == len(shared) == 50 * 11
+    assert ((spans & 1023) + 1).sum() == 50 * 121
+
+
 def test_merging_shards_equals_one_order():
     rng = random.Random(2)
     shared = bytes(rng.choices(b"abc", k=400))
