@@ -103,7 +103,7 @@ def _fly(rows: pd.DataFrame) -> pd.DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: Iterable[float], source: str = "source", text: str = "text", most: float = 3.0,
-    block: int = 4096, keep: Sequence[str] = ("doc_id",),
+    block: int = 4096, keep: Sequence[str] = ("doc_id",), number: str | None = None,
 ) -> DataFrame:
     """How often to take each document so that sources come near their target sizes.
 
@@ -111,7 +111,8 @@ def mix_sources(
     is as large as the corpus in words. Returns the columns ``keep`` and
     ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words).
     One row per input row, repeated rows included; reruns over the same input
-    agree. Null texts have no words. The driver handles one row per source, like
+    agree. ``number`` names the column of ``keep`` that numbers the rows, if there is one;
+    draws depend on these numbers. Null texts have no words. The driver handles one row per source, like
     the weights that configure them.
     """
     spark = docs.sparkSession
@@ -119,7 +120,7 @@ def mix_sources(
     kept = [F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)]
     sized = stored(
         docs.select(*kept, F.col(source).alias("_source"), F.size(words(F.col(text))).cast("long").alias("_size"))
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.col(f"_keep{[*keep].index(number)}") if number else F.monotonically_increasing_id())
     )
     totals = sized.groupBy("_source").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     totals.sort(key=lambda r: (r["_source"] is None, r["_source"] or ""))
@@ -158,15 +159,14 @@ def mix_sources(
     )
 
 
-def mixed_rows(docs: DataFrame, weights: Iterable[float], key: str = "doc_id", **how) -> DataFrame:
+def mixed_rows(docs: DataFrame, weights: Iterable[float], **how) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged.
 
-    Rows that share a key are each taken the rounded mean number of their times.
+    Rows are stored with a number of their own first, so no key is needed to tell them apart.
     """
-    times = mix_sources(docs, weights, keep=(key,), **how).groupBy(F.col(key).alias("_mix_key")).agg(
-        F.round(F.avg("copies")).cast("int").alias("_mix_times")
-    )
-    taken = stored_for_broadcast(times.where("_mix_times > 0"))
-    return docs.join(taken, docs[key].eqNullSafe(taken["_mix_key"])).withColumn(
+    rows = stored(docs.withColumn("_mix_row", F.monotonically_increasing_id()))
+    times = mix_sources(rows, weights, keep=("_mix_row",), number="_mix_row", **how).where("copies > 0")
+    taken = stored_for_broadcast(times.select(F.col("_mix_row").alias("_mix_taken"), F.col("copies").alias("_mix_times")))
+    return rows.join(taken, rows["_mix_row"] == taken["_mix_taken"]).withColumn(
         "_mix_times", F.explode(F.sequence(F.lit(1), F.col("_mix_times")))
-    ).select(*[docs[c] for c in docs.columns])
+    ).select(*[rows[c] for c in docs.columns])

@@ -83,8 +83,9 @@ def near_duplicates(
     """Fingerprint and group of every row; groups are connected by links of at most ``radius`` bits.
 
     Returns ``key``, ``fingerprint`` (long holding the 64 bits), ``component_id``,
-    the smallest key reachable, and ``row_hash``, a hash of key and text. Equal texts share a fingerprint
-    and are one node of the graph. Buckets of more than ``block`` fingerprints are
+    the smallest key reachable, ``group``, the smallest fingerprint reachable, and
+    ``row_hash``, a hash of key and text. Fingerprints are the nodes of the graph, so
+    null and repeated keys connect nothing. Buckets of more than ``block`` fingerprints are
     cut into blocks, and every pair of blocks is searched by a task of its own.
     Null texts have no words. A null key is never a group's name: a group of
     nothing else has a null component.
@@ -116,33 +117,30 @@ def near_duplicates(
         F.collect_list("print").alias("members")
     )
     links = groups.select("members").mapInPandas(_linked(radius), "x long, y long").distinct()
-    name = nodes.where("node is not null")
-    edges = (
-        links.join(name.select(F.col("print").alias("x"), F.col("node").alias("a")), "x")
-        .join(name.select(F.col("print").alias("y"), F.col("node").alias("b")), "y")
-        .select("a", "b")
+    labels = component_labels(links.select(F.col("x").alias("a"), F.col("y").alias("b"))).withColumnRenamed("node", "_n")
+    linked = stored(nodes.join(labels, F.col("print") == F.col("_n"), "left").select("print", "node", "component"))
+    least = stored_for_broadcast(
+        linked.where("component is not null").groupBy(F.col("component").alias("_c")).agg(F.min("node").alias("least"))
     )
-    labels = component_labels(edges).withColumnRenamed("node", "_n")
-    named = nodes.join(labels, F.col("node") == F.col("_n"), "left").select(
-        F.col("print").alias("_p"), F.coalesce("component", "node").alias("component_id")
+    named = linked.join(least, F.col("component") == F.col("_c"), "left").select(
+        F.col("print").alias("_p"), F.coalesce("component", "print").alias("group"),
+        F.when(F.col("component").isNull(), F.col("node")).otherwise(F.col("least")).alias("component_id"),
     )
     return signed.join(named, F.col("print") == F.col("_p")).select(
-        F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id", F.col("twin").alias("row_hash")
+        F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id", "group", F.col("twin").alias("row_hash")
     )
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **how) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest key; columns unchanged.
 
-    Of repeated rows one stays. If nothing in a group has a key, one of its
-    fingerprints' rows stays for each fingerprint.
+    Of repeated rows one stays. If nothing in a group has a key, any one of its rows stays.
     """
     groups = near_duplicates(docs, key, text, **how)
-    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     stay = stored_for_broadcast(
         groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-        .groupBy("component_id", nameless.alias("nameless"), "row_hash").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("component_id", "nameless").agg(F.min(F.struct("row_hash", "n")).alias("first"))
+        .groupBy("group", "row_hash").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("group").agg(F.min(F.struct("row_hash", "n")).alias("first"))
         .select(F.col("first.row_hash").alias("_stay_row"), F.col("first.n").alias("_stay_times"))
     )
 

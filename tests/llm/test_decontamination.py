@@ -43,6 +43,14 @@ def test_empty_tables(spark, odd_docs, no_docs):
     assert without_items(odd_docs, items).columns == odd_docs.columns
 
 
+def test_clean_rows_stay_beside_leaking_rows_of_their_key(spark):
+    text = "a passage of nine words that is a test"
+    rows = [(None, text), (None, "clean"), (None, None), (1, text), (1, "clean too"), (1, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_items(docs, spark.createDataFrame([(5, text)], "item_id long, text string")).collect()
+    assert sorted(map(str, left)) == sorted(map(str, docs.where("text is null or text like 'clean%'").collect()))
+
+
 def test_repeated_and_null_keys(spark):
     text = "a passage of nine words that is a test"
     docs = spark.createDataFrame([(1, text), (1, text), (1, "clean"), (None, text)], "doc_id long, text string")

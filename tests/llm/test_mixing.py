@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from billguard.llm.mixing import balanced_flight, mix_sources, share_targets
+from billguard.llm.mixing import balanced_flight, mix_sources, mixed_rows, share_targets
 
 
 def test_targets_reshare_the_excess():
@@ -42,6 +42,19 @@ def test_sources_meet_their_targets(spark, block, off):
     assert sum({source[k]: r.target for k, r in first.items()}.values()) == pytest.approx(sum(r.size for r in first.values()))
 
 
+@pytest.mark.parametrize("key", [None, 7])
+def test_rows_of_one_key_are_taken_one_by_one(spark, key):
+    rows = [(key, f"{s}{i} " + "w " * (i % 50), s) for s, n in (("a", 50), ("b", 400)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = {r.source: r.target for r in mix_sources(docs, (1, 1), keep=("source",)).collect()}
+    mix = mixed_rows(docs, (1, 1))
+    assert mix.columns == docs.columns
+    taken = dict.fromkeys(wanted, 0)
+    for r in mix.collect():
+        taken[r.source] += len(r.text.split())
+    assert taken == pytest.approx(wanted, abs=2)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mix_sources(odd_docs, (5, 2, 1)).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.taken <= 3 * r.size for r in rows)

@@ -84,6 +84,13 @@ def test_one_of_each_group(spark, odd_docs, no_docs):
     assert one_of_each(no_docs).count() == 0
 
 
+def test_different_texts_of_one_key_all_stay(spark):
+    texts = ["the first of three texts", "something else entirely here", "and nothing like the others"]
+    rows = [(k, f"{t} {k}") for k in (None, 1) for t in texts] + [(None, "words OF a copy"), (2, "words of a copy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, one_of_each(docs).collect())) == sorted(str(r) for r in docs.collect() if r.text != "words OF a copy")
+
+
 def test_long_chain_is_one_component(spark):
     ids = list(range(200))
     random.Random(2).shuffle(ids)
