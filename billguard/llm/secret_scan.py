@@ -1,8 +1,8 @@
 """Credentials in texts, told apart by who else holds them.
 
 Candidate values are hashed and counted over the whole corpus by distinct
-repository and owner. A value that several owners hold is a copied example; one
-that stays with its owner looks like a live credential. Well-known forms
+repository and owner. A value that several owners or many repositories hold is a
+copied example; one that stays in a few places of its owner looks like a live credential. Well-known forms
 (assignments, access keys, long hexadecimal strings) are always reported; bare
 mixed tokens, which are too common to report on sight, only when they are
 specific to an owner. DataFrame functions only.
@@ -77,14 +77,15 @@ def _listed(spans: Column) -> Column:
 
 def find_secrets(
     docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", repository: str = "doc_id",
-    example_owners: int = 3,
+    example_owners: int = 3, example_repositories: int = 10,
 ) -> DataFrame:
     """One row per input row: its secrets, and how many look live or copied.
 
     Columns: ``key``, ``base`` (spans of the well-known forms), ``spans`` (these
     and the owner-specific bare tokens), both arrays of structs ordered by start;
-    ``n_live`` and ``n_copied`` count the spans whose value is held by fewer than
-    ``example_owners`` owners, or by as many or more. A null text is empty; a
+    ``spans`` also tell how many ``owners`` and ``repositories`` hold the value.
+    ``n_copied`` counts the spans whose value is held by at least ``example_owners``
+    owners or ``example_repositories`` repositories, ``n_live`` the others. A null text is empty; a
     null owner or repository counts as one value of its own. Repeated rows each
     get a row of their own but add nothing to the ownership counts.
     """
@@ -110,26 +111,36 @@ def find_secrets(
         .groupBy("_hash", "_owner").agg(F.count(F.lit(1)).alias("_repos"))
         .groupBy("_hash").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repos").alias("_repos"))
     )
-    judged = each.join(owners, F.col("s.hash") == F.col("_hash")).withColumn("_live", F.col("_owners") < example_owners)
+    judged = each.join(owners, F.col("s.hash") == F.col("_hash")).withColumn(
+        "_live", (F.col("_owners") < example_owners) & (F.col("_repos") < example_repositories)
+    )
+    held = F.struct("s.*", F.col("_owners").alias("owners"), F.col("_repos").alias("repositories"))
+    empty = F.array().cast(
+        "array<struct<start:long,ord:int,end:long,kind:string,hash:string,owners:long,repositories:long>>"
+    )
     known = F.col("s.kind") != BARE[0]
     by_row = judged.groupBy(F.col("_row").alias("_r")).agg(
-        F.array_sort(F.collect_list(F.when(known | F.col("_live"), F.col("s")))).alias("spans"),
+        F.array_sort(F.collect_list(F.when(known | F.col("_live"), held))).alias("spans"),
         F.count(F.when(F.col("_live"), 1)).alias("n_live"),
         F.count(F.when(~F.col("_live"), 1)).alias("n_copied"),
     )
     none = F.lit(0).cast("long")
     return scan.join(by_row, F.col("_row") == F.col("_r"), "left").select(
-        F.col("_key").alias(key), F.col("_found.base").alias("base"), F.coalesce("spans", "_found.base").alias("spans"),
+        F.col("_key").alias(key), F.col("_found.base").alias("base"), F.coalesce("spans", empty).alias("spans"),
         F.coalesce("n_live", none).alias("n_live"), F.coalesce("n_copied", none).alias("n_copied"),
     )
 
 
 def secret_digest(secrets: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Counts per known form, a fingerprint of their spans, and all spans as text."""
+    """Counts per known form, a fingerprint of their spans, and all spans as text.
+
+    ``held_by`` lists the number of owners and repositories of each span's value.
+    """
     def count(kind):
         return F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     return secrets.select(
         key, *[count(k[0]) for k in KINDS], F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"), "n_live", "n_copied",
+        F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.owners, s.repositories)), ",").alias("held_by"),
     )
