@@ -30,7 +30,7 @@ KINDS = (
 #: Bare tokens of 20 or more characters with a digit, a capital and a small letter.
 BARE = (
     "bare",
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,99}[0-9])(?=[a-z0-9+/_=-]{0,99}[A-Z])(?=[A-Z0-9+/_=-]{0,99}[a-z])[A-Za-z0-9+/_=-]{20,}",
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{20,}",
     0,
     20,
 )
