@@ -7,10 +7,14 @@ parameters and return one row per document or page with checkable columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billguard.llm import (
+    byte_pairs,
+    centroids,
     decontamination,
     html_text,
     kd_sharding,
@@ -18,6 +22,7 @@ from billguard.llm import (
     mixing,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_text,
     secret_scan,
     simhash,
@@ -26,6 +31,8 @@ from billguard.llm import (
 #: Relative weights of the sources, repeating over their sorted names.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARDS = 8
+#: Rank file of the tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +100,24 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of its shingles they hold."""
     return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token ids of every document as a checksum, with that of the text decoded from them."""
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokens = byte_pairs.encode(_table(spark, data_dir, "documents"), ranks_path)
+    return byte_pairs.token_digest(byte_pairs.decode(tokens, ranks_path))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 finite components, with distances and centroid checksum."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", centroids.fixed_point(F.col("embedding"), width=64, scale=1024).alias("vector")
+    ).where("vector is not null")
+    start = centroids.first_by_hash(vectors, "vec_id", "vector", count=8, seed=3)
+    return centroids.cluster_digest(*centroids.cluster(vectors, start, rounds=10))
