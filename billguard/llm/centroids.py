@@ -8,20 +8,20 @@ every block moves its own slice of the centroids to the mean of their vectors.
 
 All arithmetic is on integers, so results depend neither on how rows are split nor
 on the order of additions. The driver sees the centroids alone, whose number and
-width the caller sets.
+width the caller sets. Assignments, a small part of the vectors' size, are broadcast
+to the blocks while they are within a bound, and joined by shuffle beyond it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billguard.llm.storage import stored
+from billguard.llm.storage import stored, stored_for_broadcast
 from billguard.session import ship_package
 
 BLOCK = 32
@@ -48,12 +48,6 @@ def _distances(block: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.stack([np.square(block - c).sum(axis=1) for c in centroids], axis=1)
 
 
-def _cluster_sums(block: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = np.zeros((count, block.shape[1]), dtype=np.int64)
-    np.add.at(sums, labels, block)
-    return sums, np.bincount(labels, minlength=count)
-
-
 def cluster(
     vectors: DataFrame, start: np.ndarray, rounds: int, key: str = "vec_id", column: str = "vector", block: int = BLOCK
 ) -> tuple[DataFrame, np.ndarray]:
@@ -68,7 +62,9 @@ def cluster(
     spark = vectors.sparkSession
     ship_package(spark)
     kind = vectors.schema[key].dataType.simpleString()
-    count, width = start.shape if start.size else (0, 0)
+    if not start.size:
+        return spark.createDataFrame([], f"`{key}` {kind}, cluster int, distance long"), start
+    count, width = start.shape
     cuts = [slice(a, min(a + block, width)) for a in range(0, width, block)]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,44 +81,56 @@ def cluster(
         .mapInPandas(pack, f"keys array<{kind}>, blocks array<binary>")
         .withColumn("batch", F.monotonically_increasing_id())
     )
-    if not count:
-        return spark.createDataFrame([], f"`{key}` {kind}, cluster int, distance long"), start
-
-    def unpack(row) -> tuple[tuple[int, int], np.ndarray]:
-        cut = cuts[row.number]
-        return (row.batch, row.number), np.frombuffer(row.data, dtype=np.int32).reshape(-1, cut.stop - cut.start)
+    blocks = stored(packed.select("batch", F.posexplode("blocks").alias("number", "data")).repartition("number", "batch"))
 
-    rows = packed.select("batch", F.posexplode("blocks").alias("number", "data")).rdd
-    tasks = rows.getNumPartitions() * len(cuts)
-    blocks = rows.map(unpack).partitionBy(tasks)
+    def opened(b: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        for number, data in zip(b["number"], b["data"]):
+            cut = cuts[number]
+            yield number, np.frombuffer(data, dtype=np.int32).reshape(-1, cut.stop - cut.start).astype(np.int64)
 
-    def nearest(centroids: np.ndarray):
+    def nearest(centroids: np.ndarray) -> DataFrame:
         """Per batch the number of the nearest centroid and the distance to it."""
-        def partial(item):
-            (batch, number), data = item
-            return batch, _distances(data.astype(np.int64), centroids[:, cuts[number]])
-
-        return blocks.map(partial).reduceByKey(add, tasks).mapValues(lambda d: (d.argmin(axis=1), d.min(axis=1)))
-
-    def moved(item):
-        """A column block's cluster sums, under the number of the block."""
-        (_, number), (data, labels) = item
-        return number, _cluster_sums(data.astype(np.int64), labels, count)
+        def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                yield pd.DataFrame({
+                    "batch": b["batch"], "part": [_distances(x, centroids[:, cuts[n]]).tobytes() for n, x in opened(b)]
+                })
+
+        def total(parts: pd.DataFrame) -> pd.DataFrame:
+            distance = sum(np.frombuffer(x, dtype=np.int64) for x in parts["part"]).reshape(-1, count)
+            return pd.DataFrame({"batch": parts["batch"][:1], "cluster": [distance.argmin(axis=1)], "distance": [distance.min(axis=1)]})
+
+        return blocks.mapInPandas(partial, "batch long, part binary").groupBy("batch").applyInPandas(
+            total, "batch long, cluster array<int>, distance array<long>"
+        )
+
+    def slice_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums of a task's components by cluster and dimension, with how many there are."""
+        sums, members = np.zeros((count, width), dtype=np.int64), np.zeros((count, width), dtype=np.int64)
+        for b in batches:
+            for (number, data), labels in zip(opened(b), b["cluster"]):
+                part = np.zeros((count, data.shape[1]), dtype=np.int64)
+                np.add.at(part, labels, data)
+                sums[:, cuts[number]] += part
+                members[:, cuts[number]] += np.bincount(labels, minlength=count)[:, None]
+        cluster_, dimension = np.nonzero(members)
+        yield pd.DataFrame({
+            "cluster": cluster_, "dimension": dimension, "total": sums[cluster_, dimension], "members": members[cluster_, dimension]
+        })
 
     centroids = start
     for _ in range(rounds):
-        labels = nearest(centroids).flatMap(lambda x: [((x[0], number), x[1][0]) for number in range(len(cuts))])
-        sums = blocks.join(labels, tasks).map(moved).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), len(cuts))
+        labels = stored_for_broadcast(nearest(centroids).select("batch", "cluster"))
+        means = (
+            blocks.join(labels, "batch").select("number", "data", "cluster")
+            .mapInPandas(slice_sums, "cluster int, dimension int, total long, members long")
+            .groupBy("cluster", "dimension").agg(F.sum("total").alias("total"), F.sum("members").alias("members"))
+        )
         centroids = centroids.copy()
-        for number, (total, members) in sums.collect():
-            filled = members > 0
-            centroids[filled, cuts[number]] = total[filled] // members[filled, None]
+        for r in means.collect():  # as many rows as the centroids have components
+            centroids[r.cluster, r.dimension] = r.total // r.members
 
-    found = spark.createDataFrame(
-        nearest(centroids).map(lambda x: (x[0], x[1][0].tolist(), x[1][1].tolist())),
-        "_batch long, cluster array<int>, distance array<long>",
-    )
-    placed = packed.select("batch", "keys").join(found, F.col("batch") == F.col("_batch"))
+    placed = packed.select("batch", "keys").join(nearest(centroids), "batch")
     return placed.select(F.inline(F.arrays_zip("keys", "cluster", "distance"))).withColumnRenamed("keys", key), centroids
 
 
