@@ -84,6 +84,17 @@ def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: A milder choice of rules, to be weighed against the standard one.
+LENIENT = quality_rules.Policy("2025-1-lenient", ("too_short", "repeated_words", "symbols"))
+
+
+def compare_quality_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every rule of the standard and the lenient policy costs in documents."""
+    docs = _table(spark, data_dir, "documents")
+    ledger = docs.select(quality_rules.rule_ledger(docs["text"]).failed_rules.alias("failed_rules"))
+    return quality_rules.ablation(ledger, (quality_rules.STANDARD, LENIENT))
+
+
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return license_scan.license_digest(license_scan.find_licenses(_table(spark, data_dir, "documents")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from billguard.llm.storage import stored, stored_for_broadcast
 from billguard.llm.words import words
+from billguard.operators.numbering import number_rows_balanced
 from billguard.session import ship_package
 
 
@@ -103,25 +104,30 @@ def _fly(rows: pd.DataFrame) -> pd.DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: Iterable[float], source: str = "source", text: str = "text", most: float = 3.0,
-    block: int = 4096, keep: Sequence[str] = ("doc_id",), number: str | None = None,
+    block: int = 4096, keep: Sequence[str] = ("doc_id",), identity: Sequence[str] | None = None,
 ) -> DataFrame:
     """How often to take each document so that sources come near their target sizes.
 
     ``weights`` repeat over the sources in code-point order, null last; the mix
     is as large as the corpus in words. Returns the columns ``keep`` and
     ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words).
-    One row per input row, repeated rows included; reruns over the same input
-    agree. ``number`` names the column of ``keep`` that numbers the rows, if there is one;
-    draws depend on these numbers. Null texts have no words. The driver handles one row per source, like
+    One row per input row, repeated rows included. Draws depend on the values of the
+    columns ``identity`` (by default ``keep`` and the text) and on nothing else, so reruns
+    agree however the input is split; equal rows may change places. Null texts have no words. The driver handles one row per source, like
     the weights that configure them.
     """
     spark = docs.sparkSession
     ship_package(spark)
     kept = [F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)]
     sized = stored(
-        docs.select(*kept, F.col(source).alias("_source"), F.size(words(F.col(text))).cast("long").alias("_size"))
-        .withColumn("_row", F.col(f"_keep{[*keep].index(number)}") if number else F.monotonically_increasing_id())
+        docs.select(
+            *kept, F.col(source).alias("_source"), F.size(words(F.col(text))).cast("long").alias("_size"),
+            F.xxhash64(*(identity or [*keep, text])).alias("_same"),
+        )
     )
+    # Equal rows are told apart by a running number, so that no block gets all of them.
+    numbered = number_rows_balanced(sized, ["_same"], [F.monotonically_increasing_id()], "_copy")
+    sized = stored(numbered.withColumn("_row", F.xxhash64("_same", "_copy")).drop("_same", "_copy"))
     totals = sized.groupBy("_source").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     totals.sort(key=lambda r: (r["_source"] is None, r["_source"] or ""))
     given = list(weights)
@@ -141,7 +147,7 @@ def mix_sources(
     while True:
         last = most_left <= block
         blocks = F.greatest(F.ceil(F.col("_n") / F.lit(block)), F.lit(1)).cast("int")
-        split = open_.withColumn("_last", F.lit(last)).withColumn("_block", F.pmod(F.xxhash64("_row"), blocks).cast("int"))
+        split = open_.withColumn("_last", F.col("_n") <= block).withColumn("_block", F.pmod(F.xxhash64("_row"), blocks).cast("int"))
         schema = schema or split.schema
         flown = stored(split.select(*schema.names).groupBy("_source", "_block").applyInPandas(_fly, schema))
         undecided = (F.col("_chance") > 0) & (F.col("_chance") < 1)
@@ -165,7 +171,7 @@ def mixed_rows(docs: DataFrame, weights: Iterable[float], **how) -> DataFrame:
     Rows are stored with a number of their own first, so no key is needed to tell them apart.
     """
     rows = stored(docs.withColumn("_mix_row", F.monotonically_increasing_id()))
-    times = mix_sources(rows, weights, keep=("_mix_row",), number="_mix_row", **how).where("copies > 0")
+    times = mix_sources(rows, weights, keep=("_mix_row",), identity=docs.columns, **how).where("copies > 0")
     taken = stored_for_broadcast(times.select(F.col("_mix_row").alias("_mix_taken"), F.col("copies").alias("_mix_times")))
     return rows.join(taken, rows["_mix_row"] == taken["_mix_taken"]).withColumn(
         "_mix_times", F.explode(F.sequence(F.lit(1), F.col("_mix_times")))

@@ -43,37 +43,26 @@ class Policy:
 
 STANDARD = Policy("2025-1", tuple(RULES))
 
-_POSITION_BITS = 24
-
 
 def _repeated_words(word_array: Column) -> Column:
     """Number of words inside three-word windows that occur at least twice in the text.
 
-    Window hashes are sorted with their positions in the low bits, so equal
-    windows become neighbours; the full hashes of neighbours are then compared.
+    Window hashes are sorted together with their positions, so equal windows become
+    neighbours.
     """
-    low = (1 << _POSITION_BITS) - 1
-
-    def same(h, a, b):
-        return (F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)) & (
-            h[a.bitwiseAND(low).cast("int")] == h[b.bitwiseAND(low).cast("int")]
-        )
+    def repeated(k):
+        def same(x, y):
+            return F.coalesce(x.hash == y.hash, F.lit(False))
 
-    def repeated(h):
-        keyed = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(~low).bitwiseOR(i.cast("long"))))
-        return let(
-            keyed,
-            lambda k: F.filter(
-                k, lambda x, i: ((i > 0) & same(h, x, F.get(k, i - 1))) | ((i + 1 < F.size(k)) & same(h, x, F.get(k, i + 1)))
-            ),
-        )
+        found = F.filter(k, lambda x, i: ((i > 0) & same(x, F.get(k, i - 1))) | same(x, F.get(k, i + 1)))
+        return F.transform(found, lambda x: x.at)
 
     def covered(p):
-        steps = F.transform(p, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(3).cast("long"))))
+        steps = F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    starts = let(shingle_hashes(word_array, 3), repeated)
-    return let(F.sort_array(F.transform(starts, lambda x: x.bitwiseAND(low))), covered)
+    windows = F.transform(shingle_hashes(word_array, 3), lambda x, i: F.struct(x.alias("hash"), i.alias("at")))
+    return let(F.sort_array(let(F.sort_array(windows), repeated)), covered)
 
 
 def _measurements(text: Column) -> Column:
@@ -111,7 +100,7 @@ def rule_ledger(text: Column, policy: Policy = STANDARD) -> Column:
 
     Fields: the measurements (long), ``failed_rules`` (bit mask over
     :data:`BITS`), ``base_failed`` and ``kept``. A null text counts as empty and
-    fails ``too_short``.
+    fails ``too_short``; the length of a text has no bound.
     """
     base = sum(BITS[r] for r in BASE)
 

@@ -28,7 +28,8 @@ form the repeated intervals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import isqrt
 
 import numpy as np
@@ -42,8 +43,8 @@ from billguard.session import ship_package
 GRAM, SYMBOL = 80, 50
 #: Bytes of a text hashed at once, and of segments merged at once.
 _PART, _BATCH, _SHARD = 1 << 19, 1 << 20, 1 << 18
-#: A name with differing segments is split, not merged, if it has more segments than this.
-_CROWD = 4096
+#: Segments of crowded names cut at once.
+_ROWS = 2048
 #: A run of window starts is one integer: the first start, then in these bits how many follow.
 _SPAN_BITS = 10
 _BASE = 0x9E3779B97F4A7C15
@@ -206,8 +207,8 @@ def _split(crowded: DataFrame, length: int) -> DataFrame:
     def blocks(step: int):
         def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
-                for at in range(0, len(b), _CROWD):
-                    rows = b.iloc[at : at + _CROWD]
+                for at in range(0, len(b), _ROWS):
+                    rows = b.iloc[at : at + _ROWS]
                     names = rows["name"].to_numpy(dtype=np.int64).view(np.uint64)
                     owner, spans, shared = shared_blocks(rows["data"].tolist(), names, rows["lone"].tolist(), length, step)
                     yield pd.DataFrame({
@@ -256,12 +257,37 @@ def removed_spans(packed: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(start[opens].tolist(), end[np.r_[opens[1:], True]].tolist()))
 
 
+def whole_names(batches: Iterable[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
+    """Rows sorted by name, regrouped in frames of whole names.
+
+    A frame has at most ``limit`` bytes of data, or the rows of one name.
+    """
+    held = None
+    for b in chain(batches, [None]):
+        rows = held if b is None else b if held is None else pd.concat([held, b], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        ends = np.r_[0, np.cumsum([len(x) for x in rows["data"]])]
+        borders = np.flatnonzero(np.diff(rows["name"])) + 1
+        if b is None:
+            borders = np.r_[borders, len(rows)]
+        at = 0
+        while len(borders):
+            fit = int(np.searchsorted(ends[borders], ends[at] + limit, side="right"))
+            if fit == len(borders) and b is not None:
+                break  # what follows may still fit in
+            cut = borders[max(fit, 1) - 1]
+            yield rows.iloc[at:cut]
+            at, borders = cut, borders[max(fit, 1) :]
+        held = rows.iloc[at:]
+
+
 def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
 def without_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int = _CROWD
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int | None = None
 ) -> DataFrame:
     """What is left of every text once all repeated strings of ``length`` bytes are gone.
 
@@ -269,11 +295,13 @@ def without_repeats(
     ranges, end exclusive), ``kept`` (the remaining bytes, which may split a
     character). Repeats are judged on the input, all copies of a string go, and
     repeated rows are copies of each other. Null texts are empty. ``length`` must
-    be a multiple of 50 and at least 100. Names of more than ``crowd`` segments are
-    split instead of merged, with the same result.
+    be a multiple of 50 from 100 to 1,000. Names of more than ``crowd`` segments (by
+    default, as many as one merge holds) are split instead of merged, with the same
+    result. Long texts are hashed in parts, so they take a few times their own size.
     """
-    if length % SYMBOL or length < GRAM:
-        raise ValueError(f"length must be a multiple of {SYMBOL} above {GRAM}")
+    if length % SYMBOL or not GRAM < length < 1 << _SPAN_BITS:
+        raise ValueError(f"length must be a multiple of {SYMBOL} above {GRAM} and below {1 << _SPAN_BITS}")
+    crowd = crowd or _BATCH // (2 * length)
     spark = docs.sparkSession
     ship_package(spark)
     bodies = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn(
@@ -316,27 +344,11 @@ def without_repeats(
             yield pd.DataFrame(found, columns=["name", "content", "crowded", "n", "data"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        size = 0
-
-        def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        for rows in whole_names(batches, _BATCH):
             rows = rows.drop_duplicates(["name", "content"])
             flags = merged_intervals(rows["data"].tolist(), length)
             runs = [_runs(f | (n > 1)) for f, n in zip(flags, rows["n"])]
-            return pd.DataFrame({"name": rows["name"], "content": rows["content"], "runs": runs})[[bool(r) for r in runs]]
-
-        for b in batches:
-            held.append(b)
-            size += int(b["data"].str.len().sum())
-            if size >= _BATCH:  # the last name may go on in the next batch
-                rows = pd.concat(held)
-                open_ = rows["name"] == rows["name"].iloc[-1]
-                if not open_.all():
-                    yield settle(rows[~open_])
-                    rows = rows[open_]
-                held, size = [rows], int(rows["data"].str.len().sum())
-        if held and len(rows := pd.concat(held)):
-            yield settle(rows)
+            yield pd.DataFrame({"name": rows["name"], "content": rows["content"], "runs": runs})[[bool(r) for r in runs]]
 
     fetched = stored(
         bodies.join(wanted, F.col("_row") == F.col("_wanted")).select("_text", "_parts")

@@ -10,7 +10,7 @@ specific to an owner. DataFrame functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billguard.llm.storage import stored
@@ -36,24 +36,31 @@ BARE = (
 )
 
 
+#: Matches added up at a time, so that the time grows with their number and not its square.
+_BLOCK = 256
+
+
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Matches as structs (start, order, end, kind, value hash); positions in code points.
 
     The pieces between matches and the matches themselves add up to the text,
-    so a running sum of their lengths gives each match's start.
+    so a running sum of their lengths gives each match's start: first within blocks
+    of matches, then over the blocks.
     """
-    empty = F.array().cast("array<struct<start:long,ord:int,end:long,kind:string,hash:string>>")
+    kinds = "array<struct<start:long,ord:int,end:long,kind:string,hash:string>>"
+    empty = F.array().cast(kinds)
+
+    def span(start, end, value):
+        return F.struct(
+            start.alias("start"), F.lit(order).alias("ord"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("hash")
+        )
 
     def add(found, piece):
         start = found.at + F.length(piece.before)
         end = start + F.length(piece.match)
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("ord"), end.alias("end"), F.lit(kind).alias("kind"),
-            F.sha2(piece.value, 256).alias("hash"),
-        )
+        one = F.array(span(start, end, F.sha2(piece.value, 256)))
         return F.struct(
-            end.alias("at"),
-            F.when(F.length(piece.value) >= least, F.concat(found.spans, F.array(span))).otherwise(found.spans).alias("spans"),
+            end.alias("at"), F.when(F.length(piece.value) >= least, F.concat(found.spans, one)).otherwise(found.spans).alias("spans")
         )
 
     found = F.struct(
@@ -67,8 +74,19 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
             f.match, lambda m, i: F.struct(f.before[i].alias("before"), m.alias("match"), f.value[i].alias("value"))
         ),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add).spans).otherwise(empty)
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("at"), empty.alias("spans"))
+    blocks = let(pieces, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(_BLOCK)), lambda first: F.aggregate(F.slice(p, first, _BLOCK), start, add)
+    ))
+
+    def placed(b):
+        offsets = F.aggregate(b, F.array(zero), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x.at)))
+        return let(offsets, lambda o: F.flatten(F.transform(
+            b, lambda x, i: F.transform(x.spans, lambda s: span(s.start + o[i], s.end + o[i], s.hash))
+        )))
+
+    return F.when(text.rlike(pattern), let(blocks, placed)).otherwise(empty)
 
 
 def _listed(spans: Column) -> Column:
@@ -87,7 +105,8 @@ def find_secrets(
     ``n_copied`` counts the spans whose value is held by at least ``example_owners``
     owners or ``example_repositories`` repositories, ``n_live`` the others. A null text is empty; a
     null owner or repository counts as one value of its own. Repeated rows each
-    get a row of their own but add nothing to the ownership counts.
+    get a row of their own but add nothing to the ownership counts. Texts may hold any
+    number of secrets; the time grows with their number.
     """
     found = let(
         F.coalesce(F.col(text), F.lit("")),
@@ -102,10 +121,15 @@ def find_secrets(
             F.col(repository).alias("_repo"), found.alias("_found"),
         )
     )
-    bare = F.filter(
-        "_found.bare", lambda b: ~F.exists("_found.base", lambda s: (s.start < b.end) & (b.start < s.end))
+    known = F.col("s.kind") != BARE[0]
+    each = scan.select("_row", "_owner", "_repo", F.explode(F.concat("_found.base", "_found.bare")).alias("s"))
+    # A bare token that overlaps a known form is part of it. Sorted by start, a row's known
+    # forms before the token must end before it, and the next one must start after it.
+    before, after = (Window.partitionBy("_row").orderBy(way("s.start")) for way in (F.asc, F.desc))
+    overlaps = (F.max(F.when(known, F.col("s.end"))).over(before) > F.col("s.start")) | (
+        F.min(F.when(known, F.col("s.start"))).over(after) < F.col("s.end")
     )
-    each = scan.select("_row", "_owner", "_repo", F.explode(F.concat("_found.base", bare)).alias("s"))
+    each = each.withColumn("_inside", ~known & F.coalesce(overlaps, F.lit(False))).where("not _inside").drop("_inside")
     owners = (
         each.select(F.col("s.hash").alias("_hash"), "_owner", "_repo").distinct()
         .groupBy("_hash", "_owner").agg(F.count(F.lit(1)).alias("_repos"))
@@ -118,7 +142,6 @@ def find_secrets(
     empty = F.array().cast(
         "array<struct<start:long,ord:int,end:long,kind:string,hash:string,owners:long,repositories:long>>"
     )
-    known = F.col("s.kind") != BARE[0]
     by_row = judged.groupBy(F.col("_row").alias("_r")).agg(
         F.array_sort(F.collect_list(F.when(known | F.col("_live"), held))).alias("spans"),
         F.count(F.when(F.col("_live"), 1)).alias("n_live"),

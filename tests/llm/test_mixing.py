@@ -42,6 +42,20 @@ def test_sources_meet_their_targets(spark, block, off):
     assert sum({source[k]: r.target for k, r in first.items()}.values()) == pytest.approx(sum(r.size for r in first.values()))
 
 
+@pytest.mark.parametrize("block", [64, 4096])  # sources above and below a block
+def test_mix_does_not_depend_on_how_files_are_split(spark, block):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(0, 90), rng.choice("aaab")) for i in range(600)] + [(7, "same row", "b")] * 40
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    def taken(parts):
+        split = docs.repartition(parts)
+        mix = mix_sources(split, (5, 2, 1), block=block).collect()
+        return sorted((r.doc_id, r.taken) for r in mix), sorted(mixed_rows(split, (5, 2, 1), block=block).collect())
+
+    assert taken(4) == taken(20)
+
+
 @pytest.mark.parametrize("key", [None, 7])
 def test_rows_of_one_key_are_taken_one_by_one(spark, key):
     rows = [(key, f"{s}{i} " + "w " * (i % 50), s) for s, n in (("a", 50), ("b", 400)) for i in range(n)]

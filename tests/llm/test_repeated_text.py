@@ -6,9 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from billguard.llm.repeated_text import GRAM, _Hashes, merged_intervals, repeat_digest, shared_blocks, without_repeats
+from billguard.llm.repeated_text import (
+    GRAM, _Hashes, merged_intervals, repeat_digest, shared_blocks, whole_names, without_repeats,
+)
 
 LENGTH = 100
 
@@ -87,3 +90,16 @@ def test_merging_shards_equals_one_order():
     for shard in (1, 700, 1 << 20):
         for t, flags in zip(texts, merged_intervals(texts, LENGTH, shard)):
             assert np.array_equal(flags, [seen[t[i : i + LENGTH]] > 1 for i in range(len(t) - LENGTH + 1)])
+
+
+def test_no_merge_gets_more_than_its_limit():
+    rng = np.random.default_rng(2)
+    names = np.sort(np.r_[rng.integers(0, 300, 3000), np.full(400, 150)])
+    rows = pd.DataFrame({"name": names, "data": [b"x" * int(k) for k in rng.integers(1, 50, len(names))], "at": range(len(names))})
+    for size in (7, 1000, 5000):
+        frames = list(whole_names((rows.iloc[i : i + size] for i in range(0, len(rows), size)), 2000))
+        assert pd.concat(frames)["at"].tolist() == rows["at"].tolist()
+        assert sum(f["name"].nunique() for f in frames) == rows["name"].nunique()
+        assert all(f["data"].str.len().sum() <= 2000 or f["name"].nunique() == 1 for f in frames)
+        assert len(frames) < 80
+    assert list(whole_names([], 10)) == []
