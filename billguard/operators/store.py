@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
     """Publish a small metadata file ``folder/prefix.<sequence>`` atomically.
 

@@ -9,6 +9,8 @@ the same stage as the explode.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,27 +108,42 @@ def exploded(txns: DataFrame) -> DataFrame:
     return txns.select("*", F.posexplode_outer(_t("stateTransitions")).alias("pos", ST))
 
 
-def event_amounts(event_type: Column) -> tuple[Column, Column]:
-    """Signed amount and tax in minor units for the current transition."""
-    header_incl = _t("amountDetails.amountWithTax.minorAmountInclTax")
-    header_simple = _t("amountDetails.simpleAmount.minorAmount")
-    header_tax = _t("amountDetails.amountWithTax.taxMinorAmount")
+def holds(branch: str) -> Column:
+    """Whether the current transition carries ``branch``, whatever its event type."""
+    tested = next(fields for name, fields, _ in EVENT_TYPE_RULES if name == branch)
+    return reduce(Column.__or__, [_st(f"{branch}.{f}").isNotNull() for f in tested])
 
-    def ev(branch: str, field: str) -> Column:
-        return _st(f"{branch}.amountDetails.amountWithTax.{field}")
 
-    amount = (
-        F.when(event_type == "REFUNDING", -F.coalesce(ev("refunding", "minorAmountInclTax"), header_incl, header_simple))
-        .when(event_type == "REFUNDED", -F.coalesce(ev("refunded", "minorAmountInclTax"), header_incl, header_simple))
-        .when(event_type == "CHARGEBACK", -F.coalesce(ev("chargeback", "minorAmountInclTax"), header_incl, header_simple))
-        .otherwise(F.coalesce(header_incl, header_simple))
-    )
-    tax = (
-        F.when(event_type == "REFUNDING", -F.coalesce(ev("refunding", "taxMinorAmount"), header_tax))
-        .when(event_type == "REFUNDED", -F.coalesce(ev("refunded", "taxMinorAmount"), header_tax))
-        .when(event_type == "CHARGEBACK", -F.coalesce(ev("chargeback", "taxMinorAmount"), header_tax))
-        .otherwise(F.coalesce(header_tax, F.lit(0).cast("long")))
+def event_id() -> Column:
+    """The refund's or chargeback's own reference where the transition holds one, else the transaction id."""
+    return (
+        F.when(holds("refunded"), _st("refunded.refundReference"))
+        .when(holds("chargeback"), _st("chargeback.providerChargebackReference"))
+        .otherwise(_t("id"))
     )
+
+
+def event_amounts() -> tuple[Column, Column]:
+    """Signed amount and tax in minor units for the current transition.
+
+    A transition that carries a reversal is negative, even if another branch names its type.
+    """
+    header_tax = _t("amountDetails.amountWithTax.taxMinorAmount")
+    charged = F.coalesce(_t("amountDetails.amountWithTax.minorAmountInclTax"), _t("amountDetails.simpleAmount.minorAmount"))
+
+    def first_reversal(field: str, header: Column, otherwise: Column) -> Column:
+        def given_back(branch: str) -> Column:
+            return -F.coalesce(_st(f"{branch}.amountDetails.amountWithTax.{field}"), header)
+
+        return (
+            F.when(holds("refunding"), given_back("refunding"))
+            .when(holds("refunded"), given_back("refunded"))
+            .when(holds("chargeback"), given_back("chargeback"))
+            .otherwise(otherwise)
+        )
+
+    amount = first_reversal("minorAmountInclTax", charged, charged)
+    tax = first_reversal("taxMinorAmount", header_tax, F.coalesce(header_tax, F.lit(0).cast("long")))
     return amount.cast("long"), tax.cast("long")
 
 
@@ -148,7 +165,7 @@ def event_facts(txns: DataFrame) -> DataFrame:
     """The wide event frame every event-based model projects from."""
     x = exploded(txns).withColumn("event_type", classify())
     et = F.col("event_type")
-    amount, tax = event_amounts(et)
+    amount, tax = event_amounts()
     original = F.when(
         _st("refunding.providerRefundReference").isNotNull()
         | _st("refunded.providerRefundReference").isNotNull()
@@ -160,10 +177,7 @@ def event_facts(txns: DataFrame) -> DataFrame:
         _t("id").alias("transaction_id"),
         F.col("pos").alias("event_position"),
         et,
-        F.when(et == "REFUNDED", _st("refunded.refundReference"))
-        .when(et == "CHARGEBACK", _st("chargeback.providerChargebackReference"))
-        .otherwise(_t("id"))
-        .alias("event_id"),
+        event_id().alias("event_id"),
         original.alias("original_transaction_id"),
         _st("occurred").alias("occurred_at"),
         _t("created").alias("created_at"),
@@ -226,10 +240,7 @@ def payment_events_wide(txns: DataFrame) -> DataFrame:
         _t("id").alias("transaction_id"),
         F.col("pos").alias("event_position"),
         et,
-        F.when(et == "REFUNDED", _st("refunded.refundReference"))
-        .when(et == "CHARGEBACK", _st("chargeback.providerChargebackReference"))
-        .otherwise(_t("id"))
-        .alias("event_id"),
+        event_id().alias("event_id"),
         F.coalesce(_t("amountDetails.amountWithTax.minorAmountInclTax"), _t("amountDetails.simpleAmount.minorAmount")).alias(
             "header_amount_minor"
         ),
@@ -288,10 +299,7 @@ def payment_events_legacy(txns: DataFrame) -> DataFrame:
     out = x.select(
         _t("id").alias("transaction_id"),
         et,
-        F.when(et == "REFUNDED", _st("refunded.refundReference"))
-        .when(et == "CHARGEBACK", _st("chargeback.providerChargebackReference"))
-        .otherwise(_t("id"))
-        .alias("event_id"),
+        event_id().alias("event_id"),
         _t("userId").alias("user_id"),
         utc_date(_st("occurred")).alias("occurred_date"),
         utc_date(_t("created")).alias("created_date"),

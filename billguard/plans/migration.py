@@ -236,13 +236,12 @@ def migrated_transactions(ledger: DataFrame, replacements: DataFrame, catalog_by
 def unmapped_exports_not_in(raw: RawTables) -> DataFrame:
     """Exported accounts ``NOT IN`` the mapped legacy ids, with SQL's null-aware semantics.
 
-    Every legacy-mapping row contributes its ``userLegacyMapping.legacyUserId``,
-    tombstones and subscription-mapping rows included (as nulls). One null makes
-    the predicate unknown for every account, so the result is empty, exactly as
-    the ``NOT IN`` control behaves. The null test is a scalar subquery; the
-    membership test is an anti join.
+    Every user mapping contributes its ``legacyUserId``; subscription mappings and
+    tombstones are none and have no effect. One null id makes the predicate unknown
+    for every account, so the result is empty, exactly as the ``NOT IN`` control
+    behaves. The null test is a scalar subquery; the membership test is an anti join.
     """
-    values = raw.read("legacy_mappings").select(F.col("record.userLegacyMapping.legacyUserId").alias("v"))
+    values = raw.read("legacy_mappings").where("record.userLegacyMapping is not null").select(F.col("record.userLegacyMapping.legacyUserId").alias("v"))
     any_null = values.select(F.coalesce(F.max(F.col("v").isNull()), F.lit(False))).scalar()
     exports = raw.read("legacy_exports").select(
         F.col("record.exportObservation.legacyUserAccountId").alias("legacy_user_account_id")

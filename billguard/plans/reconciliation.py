@@ -5,6 +5,7 @@ with its provider reference, gross, fee and net amounts. Every distinct
 settlement line is matched to the successful ledger charges carrying the same
 provider reference and classified:
 
+* ``unreadable`` - the line or its whole file could not be read; ``problem`` says why;
 * ``unmatched`` - no successful charge has the reference (money received for
   nothing billed, or a reference the ledger lost);
 * ``currency_mismatch`` - the charge was billed in another currency;
@@ -28,10 +29,15 @@ SETTLEMENT_PATTERN = r"^landing/reports/finance_settlement/finance_settlement_[^
 
 
 def settlement_lines(landed_files: DataFrame, pattern: str = SETTLEMENT_PATTERN) -> DataFrame:
-    """Distinct typed settlement lines of the landed settlement reports."""
+    """Distinct typed settlement lines of the landed settlement reports.
+
+    Files and lines that cannot be read are lines without values, with their ``problem``.
+    """
     files = landed_files.where(F.col("path").rlike(pattern)).select("path", F.col("content").alias("value"))
-    parsed = parsed_rows(files).where(F.col("rejected").isNull())
-    cells = parsed.select(F.from_json("cells", "map<string,string>").alias("c"))
+    problem = F.concat_ws(": ", "path", "rejected")
+    cells = parsed_rows(files).select(
+        F.from_json("cells", "map<string,string>").alias("c"), F.when(F.col("rejected").isNotNull(), problem).alias("problem")
+    )
 
     def amount(name: str):
         return F.col("c")[name].try_cast("double")
@@ -44,6 +50,7 @@ def settlement_lines(landed_files: DataFrame, pattern: str = SETTLEMENT_PATTERN)
         amount("Net_Amount").alias("net_amount"),
         F.col("c")["Currency"].alias("currency"),
         F.col("c")["Payout_Id"].alias("payout_id"),
+        "problem",
     ).distinct()
 
 
@@ -59,7 +66,8 @@ def settlement_reconciliation(settlements: DataFrame, ledger: DataFrame) -> Data
     j = settlements.join(by_ref, F.col("provider_reference") == F.col("_ref"), "left")
     diff = (F.col("gross_amount").cast("decimal(38,2)") - F.col("ledger_amount").cast("decimal(38,2)")).cast("double")
     status = (
-        F.when(F.col("_ref").isNull(), F.lit("unmatched"))
+        F.when(F.col("problem").isNotNull(), F.lit("unreadable"))
+        .when(F.col("_ref").isNull(), F.lit("unmatched"))
         .when(~F.col("currency").eqNullSafe(F.col("ledger_currency")), F.lit("currency_mismatch"))
         .when(F.col("gross_amount").isNull(), F.lit("amount_missing"))
         .when(F.abs(diff) >= 0.01, F.lit("amount_mismatch"))
@@ -68,5 +76,5 @@ def settlement_reconciliation(settlements: DataFrame, ledger: DataFrame) -> Data
     return j.select(
         "settlement_date", "provider_reference", "payout_id", "currency", "gross_amount", "fee_amount", "net_amount",
         "transaction_id", F.coalesce(F.col("ledger_transactions"), F.lit(0)).alias("ledger_transactions"),
-        "ledger_currency", "ledger_amount", diff.alias("amount_difference"), status.alias("status"),
+        "ledger_currency", "ledger_amount", diff.alias("amount_difference"), status.alias("status"), "problem",
     )

@@ -31,8 +31,8 @@ SELECT
     t.id AS transaction_id,
     pos AS event_position,
     event_type,
-    CASE event_type WHEN 'REFUNDED' THEN st.refunded.refundReference
-                    WHEN 'CHARGEBACK' THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
+    CASE WHEN st.refunded.providerRefundReference IS NOT NULL THEN st.refunded.refundReference
+                    WHEN st.chargeback.providerChargebackReference IS NOT NULL THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
     st.occurred AS occurred_at,
     t.created AS created_at,
     t.source.reference AS subscription_id,

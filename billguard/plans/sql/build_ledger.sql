@@ -31,8 +31,8 @@ WITH txn AS (
         t.id AS transaction_id,
         CAST(pos AS INTEGER) AS event_position,
         event_type,
-        CASE event_type WHEN 'REFUNDED' THEN st.refunded.refundReference
-                        WHEN 'CHARGEBACK' THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
+        CASE WHEN st.refunded.providerRefundReference IS NOT NULL THEN st.refunded.refundReference
+                        WHEN st.chargeback.providerChargebackReference IS NOT NULL THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
         CASE WHEN st.refunding.providerRefundReference IS NOT NULL
                OR st.refunded.providerRefundReference IS NOT NULL
                OR st.chargeback.providerChargebackReference IS NOT NULL THEN t.id END AS original_transaction_id,
@@ -42,19 +42,19 @@ WITH txn AS (
         t.source.reference AS subscription_id,
         t.paymentMethodId AS payment_method_id,
         region,
-        CASE event_type
-            WHEN 'REFUNDING' THEN -coalesce(st.refunding.amountDetails.amountWithTax.minorAmountInclTax,
+        CASE
+            WHEN st.refunding.source IS NOT NULL THEN -coalesce(st.refunding.amountDetails.amountWithTax.minorAmountInclTax,
                                             t.amountDetails.amountWithTax.minorAmountInclTax, t.amountDetails.simpleAmount.minorAmount)
-            WHEN 'REFUNDED' THEN -coalesce(st.refunded.amountDetails.amountWithTax.minorAmountInclTax,
+            WHEN st.refunded.providerRefundReference IS NOT NULL THEN -coalesce(st.refunded.amountDetails.amountWithTax.minorAmountInclTax,
                                            t.amountDetails.amountWithTax.minorAmountInclTax, t.amountDetails.simpleAmount.minorAmount)
-            WHEN 'CHARGEBACK' THEN -coalesce(st.chargeback.amountDetails.amountWithTax.minorAmountInclTax,
+            WHEN st.chargeback.providerChargebackReference IS NOT NULL THEN -coalesce(st.chargeback.amountDetails.amountWithTax.minorAmountInclTax,
                                              t.amountDetails.amountWithTax.minorAmountInclTax, t.amountDetails.simpleAmount.minorAmount)
             ELSE coalesce(t.amountDetails.amountWithTax.minorAmountInclTax, t.amountDetails.simpleAmount.minorAmount)
         END AS amount_minor,
-        CASE event_type
-            WHEN 'REFUNDING' THEN -coalesce(st.refunding.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
-            WHEN 'REFUNDED' THEN -coalesce(st.refunded.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
-            WHEN 'CHARGEBACK' THEN -coalesce(st.chargeback.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
+        CASE
+            WHEN st.refunding.source IS NOT NULL THEN -coalesce(st.refunding.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
+            WHEN st.refunded.providerRefundReference IS NOT NULL THEN -coalesce(st.refunded.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
+            WHEN st.chargeback.providerChargebackReference IS NOT NULL THEN -coalesce(st.chargeback.amountDetails.amountWithTax.taxMinorAmount, t.amountDetails.amountWithTax.taxMinorAmount)
             ELSE coalesce(t.amountDetails.amountWithTax.taxMinorAmount, 0)
         END AS tax_minor,
         t.amountDetails.currencyCode AS currency,

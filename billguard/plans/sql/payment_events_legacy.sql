@@ -30,8 +30,8 @@ WITH txn AS (
 SELECT DISTINCT
     t.id AS transaction_id,
     event_type,
-    CASE event_type WHEN 'REFUNDED' THEN st.refunded.refundReference
-                    WHEN 'CHARGEBACK' THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
+    CASE WHEN st.refunded.providerRefundReference IS NOT NULL THEN st.refunded.refundReference
+                    WHEN st.chargeback.providerChargebackReference IS NOT NULL THEN st.chargeback.providerChargebackReference ELSE t.id END AS event_id,
     t.userId AS user_id,
     CAST(timezone('UTC', st.occurred) AS DATE) AS occurred_date,
     CAST(timezone('UTC', t.created) AS DATE) AS created_date,

@@ -4,4 +4,5 @@ FROM legacy_exports
 WHERE record.exportObservation.legacyUserAccountId IS NOT NULL
   AND record.exportObservation.legacyUserAccountId NOT IN (
       SELECT record.userLegacyMapping.legacyUserId FROM legacy_mappings
+      WHERE record.userLegacyMapping IS NOT NULL
   )

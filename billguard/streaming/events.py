@@ -1,10 +1,10 @@
 """The payment-event table maintained incrementally from the transaction feed.
 
-Raw rows are deduplicated by a SHA-256 key of the whole row; the streaming
-deduplication keeps only these keys in its state store, which lives in the
-checkpoint, so a copy arriving in a later micro-batch or after a restart is
-still dropped. The surviving rows are exploded and classified with the same
-expressions as the batch model and appended to a Parquet table.
+Raw rows are told apart by a SHA-256 key of the whole row. The keys of all rows
+loaded so far lie beside the target table, so a copy arriving in a later
+micro-batch, after a restart or under a new checkpoint is dropped, and the stream
+itself needs no state. New rows are exploded and classified with the same
+expressions as the batch model.
 """
 
 from __future__ import annotations
@@ -23,35 +23,35 @@ STREAM_EVENT_COLUMNS = (
 )
 
 
-def _distinct_rows(raw_stream: DataFrame) -> DataFrame:
-    rows = live(raw_stream)
-    return rows.withColumn("_row_key", row_key(rows.columns)).dropDuplicates(["_row_key"])
+def _keyed_rows(spark: SparkSession, table_path: str, max_files_per_trigger: int | None) -> DataFrame:
+    rows = live(read_parquet_stream(spark, table_path, max_files_per_trigger))
+    return rows.withColumn("_row_key", row_key(rows.columns))
 
 
 def _events(rows: DataFrame) -> DataFrame:
     return event_facts(rows.select(F.col("record.transaction").alias(TXN), F.col("sourceRegion").alias("region")))
 
 
-def payment_event_stream(raw_stream: DataFrame) -> DataFrame:
-    """Streaming payment events from a stream of raw transaction rows."""
-    return _events(_distinct_rows(raw_stream)).select(*STREAM_EVENT_COLUMNS)
-
-
-def stream_payment_events(
-    spark: SparkSession, table_path: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Append new payment events to ``target``; returns the event table."""
-    events = payment_event_stream(read_parquet_stream(spark, table_path, max_files_per_trigger))
+def _append(rows: DataFrame, table: BatchTable, checkpoint: str, result) -> None:
+    """Drain the stream ``rows`` into ``table``, each new row once."""
     q = (
-        events.writeStream.format("parquet")
-        .option("path", target)
+        rows.writeStream.foreachBatch(lambda batch, batch_id: table.write_new(batch, checkpoint, batch_id, result))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(target)
+
+
+def stream_payment_events(
+    spark: SparkSession, table_path: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Append new payment events to ``target``; returns the event table."""
+    table = BatchTable(spark, target)
+    rows = _keyed_rows(spark, table_path, max_files_per_trigger)
+    _append(rows, table, checkpoint, lambda new: _events(new).select(*STREAM_EVENT_COLUMNS))
+    stored = table.read()
+    return _events(spark.createDataFrame([], spark.read.parquet(table_path).schema)).select(*STREAM_EVENT_COLUMNS) if stored is None else stored
 
 
 def _daily_totals(rows: DataFrame, *sums) -> DataFrame:
@@ -64,34 +64,19 @@ def stream_daily_revenue(
     """Add new transactions to the daily revenue kept in ``target``; returns all days.
 
     Every micro-batch stores its own daily totals, which reading adds up, so a late
-    event costs no rewrite of its day. Copies of a raw row are dropped by the keys in
-    the checkpoint. The keys are stored beside the totals as well, and a query that
-    starts on this target with a new checkpoint skips the rows counted before it.
+    event costs no rewrite of its day. Copies of a raw row count once, also under a
+    new checkpoint.
     """
-    table = BatchTable(spark, target)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counted = table.read(not_from=checkpoint)
-        if counted is not None:
-            batch = batch.join(counted.where("_row_key is not null").select("_row_key"), "_row_key", "left_anti")
-        batch = batch.persist()
-        money = _events(batch).where(F.col("event_type").isin("SUCCESSFUL", "REFUNDED", "CHARGEBACK"))
-        totals = _daily_totals(
+    def totals(new: DataFrame) -> DataFrame:
+        money = _events(new).where(F.col("event_type").isin("SUCCESSFUL", "REFUNDED", "CHARGEBACK"))
+        return _daily_totals(
             money.withColumn("day", utc_date("occurred_at")),
             ("event_count", F.lit(1)), ("billed_minor", F.col("amount_minor")), ("tax_minor", F.col("tax_minor")),
         )
-        table.write(totals.unionByName(batch.select("_row_key"), allowMissingColumns=True), checkpoint, batch_id)
-        batch.unpersist()
 
-    q = (
-        _distinct_rows(read_parquet_stream(spark, table_path, max_files_per_trigger))
-        .writeStream.foreachBatch(add)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    table = BatchTable(spark, target)
+    _append(_keyed_rows(spark, table_path, max_files_per_trigger), table, checkpoint, totals)
     stored = table.read()
     if stored is None:
         return spark.createDataFrame([], "day date, region string, currency string, event_count long, billed_minor long, tax_minor long")
-    return _daily_totals(stored.where("_row_key is null"), *[(c, F.col(c)) for c in ("event_count", "billed_minor", "tax_minor")])
+    return _daily_totals(stored, *[(c, F.col(c)) for c in ("event_count", "billed_minor", "tax_minor")])

@@ -95,17 +95,17 @@ def parsed_rows(files: DataFrame) -> DataFrame:
 
 
 def _write_batch(target: BatchTable, rejects: BatchTable, checkpoint: str):
+    def columns(new: DataFrame) -> DataFrame:
+        cells = new.withColumn("_cells", F.from_json("cells", "map<string,string>"))
+        names = sorted(r[0] for r in cells.select(F.explode(F.map_keys("_cells"))).distinct().collect())
+        return cells.select(*[F.col("_cells")[n].alias(n) for n in names], F.current_timestamp().alias("load_timestamp"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        bad = batch.where(F.col("rejected").isNotNull()).select("path", "rejected", "load_timestamp")
+        bad = batch.where("rejected is not null").select("path", "rejected", F.current_timestamp().alias("load_timestamp"))
         rejects.write(bad, checkpoint, batch_id)
-        good = batch.where(F.col("rejected").isNull()).withColumn(
-            "_cells", F.from_json("cells", "map<string,string>")
-        )
-        names = sorted(r[0] for r in good.select(F.explode(F.map_keys("_cells"))).distinct().collect())
-        if names:
-            rows = good.select(*[F.col("_cells")[n].alias(n) for n in names], "load_timestamp")
-            target.write(rows, checkpoint, batch_id)
+        good = batch.where("rejected is null").select(F.sha2("row_key", 256).alias("_row_key"), "cells")
+        target.write_new(good, checkpoint, batch_id, columns)
         batch.unpersist()
 
     return write
@@ -122,18 +122,17 @@ def ingest_report_files(
 ) -> DataFrame:
     """Load new report files into an append-only table and return the table.
 
-    Rows equal on all data columns are kept once across files and runs (the
-    deduplication state lives in the checkpoint); ``load_timestamp`` is stamped
-    after deduplication. Files whose cleaned header names collide are not
+    Rows equal on all data columns are kept once across files, runs and checkpoints
+    (their keys are stored beside the table); ``load_timestamp`` is stamped after
+    deduplication. Files whose cleaned header names collide are not
     loaded and are recorded in ``rejects`` (default: ``target`` + ``_rejected``).
     ``expected_columns`` fixes the returned layout: listed columns no loaded
     file has yet read as null, and columns outside the list are kept after them.
     """
     rejects = rejects or target.rstrip("/") + "_rejected"
-    rows = parsed_rows(report_files_stream(spark, folder, glob)).dropDuplicates(["row_key"])
-    stamped = rows.withColumn("load_timestamp", F.current_timestamp())
+    rows = parsed_rows(report_files_stream(spark, folder, glob))
     q = (
-        stamped.writeStream.foreachBatch(_write_batch(BatchTable(spark, target), BatchTable(spark, rejects), checkpoint))
+        rows.writeStream.foreachBatch(_write_batch(BatchTable(spark, target), BatchTable(spark, rejects), checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -175,8 +174,8 @@ def stage_report_csv_as_parquet(
     """Rewrite matching CSV reports as typed Parquet, then stream the staged rows into a table.
 
     Each run stages into a new version folder under ``staging`` and streams that
-    version alone, so rows withdrawn since an earlier version do not return; the
-    deduplication state in ``checkpoint`` drops rows loaded by earlier runs. Files
+    version alone, so rows withdrawn since an earlier version do not return; rows that
+    earlier runs loaded are dropped, whatever checkpoint they used. Files
     and lines that cannot be read are recorded in ``target`` + ``_rejected``.
     """
     types = SETTLEMENT_TYPES if types is None else types
@@ -203,14 +202,18 @@ def stage_report_csv_as_parquet(
     schema = spark.read.parquet(version).schema
     staged = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(staging)
     stream = staged.where(F.col("_metadata.file_path").contains(version.rsplit("/", 1)[-1]))
-    keyed = stream.withColumn("_row_key", row_key(schema.fieldNames())).dropDuplicates(["_row_key"])
-    deduped = keyed.drop("_row_key").withColumn("load_timestamp", F.current_timestamp())
+    keyed = stream.withColumn("_row_key", row_key(schema.fieldNames()))
+    table = BatchTable(spark, target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write_new(batch, checkpoint, batch_id, lambda new: new.drop("_row_key").withColumn("load_timestamp", F.current_timestamp()))
+
     q = (
-        deduped.writeStream.format("parquet")
-        .option("path", target)
+        keyed.writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(target)
+    loaded = table.read()
+    return spark.createDataFrame([], schema).withColumn("load_timestamp", F.current_timestamp()) if loaded is None else loaded

@@ -106,13 +106,26 @@ def test_not_in_keeps_sql_null_semantics(spark, tables):
     assert [r.legacy_user_account_id for r in migration.unmapped_exports_not_in(raw).collect()] == ["B"]
 
 
+def test_not_in_ignores_rows_that_map_no_user(spark, tables):
+    tables.write("legacy_exports", [
+        {"messageBrokerKey": f"e{a}", "record": {"exportObservation": {"legacyUserAccountId": a}}} for a in "AB"
+    ])
+    tables.write("legacy_mappings", [
+        {"messageBrokerKey": "m1", "record": {"userLegacyMapping": {"legacyUserId": "A", "userId": "x"}}},
+        {"messageBrokerKey": "m2", "record": None},
+        {"messageBrokerKey": "m3", "record": {"subscriptionLegacyMapping": {"legacyUserId": "B"}}},
+    ])
+    found = migration.unmapped_exports_not_in(RawTables(spark, tables.root))
+    assert [r.legacy_user_account_id for r in found.collect()] == ["B"]
+
+
 def test_not_in_is_empty_when_a_mapping_is_null(spark, tables):
     tables.write("legacy_exports", [
         {"messageBrokerKey": "e1", "record": {"exportObservation": {"legacyUserAccountId": "B"}}},
     ])
     tables.write("legacy_mappings", [
         {"messageBrokerKey": "m1", "record": {"userLegacyMapping": {"legacyUserId": "A", "userId": "x"}}},
-        {"messageBrokerKey": "m2", "record": None},
+        {"messageBrokerKey": "m2", "record": {"userLegacyMapping": {"legacyUserId": None, "userId": "y"}}},
     ])
     assert migration.unmapped_exports_not_in(RawTables(spark, tables.root)).count() == 0
 

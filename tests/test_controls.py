@@ -172,6 +172,7 @@ def test_settlement_reconciliation_statuses(spark):
              "2024-02-02,p3,7.00,0.2,6.8,EUR,po1\n2024-02-02,p4,1.00,0,1,USD,po1\n"),
             # The same line landed twice counts once; files outside the pattern are ignored.
             ("landing/reports/finance_settlement/finance_settlement_2.csv", header + "2024-02-02,p1,10.00,0.30,9.70,USD,po1\n"),
+            ("landing/reports/finance_settlement/finance_settlement_3.csv", header + "2024-02-02,p5,1,0,1,USD,po1,one too many\n"),
             ("landing/reports/finance_settlement/notes.txt", header + "2024-02-02,p9,1,0,1,USD,x\n"),
         ],
         "path string, content string",
@@ -183,8 +184,13 @@ def test_settlement_reconciliation_statuses(spark):
         charge("t3", "u", d, 7.0, provider_reference="p3"),
         charge("t4", "u", d, 1.0, provider_reference="p4", event_type="PENDING"),
     ])
-    out = {r.provider_reference: r.status for r in settlement_reconciliation(settlement_lines(files), led).collect()}
-    assert out == {"p1": "matched", "p2": "amount_mismatch", "p3": "currency_mismatch", "p4": "unmatched"}
+    rows = settlement_reconciliation(settlement_lines(files), led).collect()
+    assert {r.provider_reference: r.status for r in rows} == {
+        "p1": "matched", "p2": "amount_mismatch", "p3": "currency_mismatch", "p4": "unmatched", None: "unreadable"
+    }
+    assert [r.problem for r in rows if r.problem] == [
+        "landing/reports/finance_settlement/finance_settlement_3.csv: line 2 has 8 cells under 7 names"
+    ]
 
 
 def test_unbilled_emea_variant_limits_waves_and_email(spark):

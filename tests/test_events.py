@@ -76,7 +76,8 @@ def test_first_branch_wins_and_null_tested_field_does_not_match(spark, tables):
     assert rows[0].event_type == "PENDING"
     # Original id follows the refunded branch's reference, whatever the type.
     assert rows[0].original_transaction_id == "t1"
-    assert rows[0].amount_minor == 1000
+    # So does the amount: money given back is negative.
+    assert rows[0].amount_minor == -1000
     assert rows[1].event_type == "FAILED" and rows[1].reason == "declined"
 
 
@@ -130,3 +131,20 @@ def test_legacy_rules(spark, tables, default):
     assert by["REFUNDING"].tax_rate == pytest.approx(21.0)
     assert by["CHARGEBACK"].charged_minor == -1000 and by["CHARGEBACK"].tax_rate == pytest.approx(0.2)
     assert by[default].tax_rate == pytest.approx(19.0)
+
+
+def test_a_refund_beside_another_branch_is_still_a_refund(spark, tables):
+    pending = {"providerPaymentReference": "p"}
+    tables.entities("payment_transactions", [txn("t1", [
+        {"occurred": T0, "pending": pending, "refunded": {"providerRefundReference": "r", "refundReference": "rr", "amountDetails": amount(300, 60)}},
+        {"occurred": T0, "pending": pending, "chargeback": {"providerChargebackReference": "cb"}},
+        {"occurred": T0, "pending": pending, "refunding": {"source": "agent"}},
+        {"occurred": T0, "pending": pending, "refunded": {"refundReference": "no provider reference"}},
+    ])])
+    txns = BillingModels(spark, tables.root).transactions
+    rows = ev.event_facts(txns).orderBy("event_position").collect()
+    assert {r.event_type for r in rows} == {"PENDING"}
+    assert [(r.event_id, r.amount_minor, r.tax_minor) for r in rows] == [("rr", -300, -60), ("cb", -1000, -200), ("t1", -1000, -200), ("t1", 1000, 200)]
+    ids = ["rr", "cb", "t1", "t1"]
+    assert [r.event_id for r in ev.payment_events_wide(txns).orderBy("event_position").collect()] == ids
+    assert sorted(r.event_id for r in ev.payment_events_legacy(txns).collect()) == ["cb", "rr", "t1"]

@@ -29,7 +29,7 @@ def test_rates_are_rounded_once(spark):
 def test_settlement_without_an_amount_is_not_matched(spark):
     lines = spark.createDataFrame(
         [("r1", None), ("r1", 5.0), ("r1", 6.0), ("r2", 5.0)], "provider_reference string, gross_amount double"
-    ).selectExpr("date'2024-01-01' settlement_date", "*", "0D fee_amount", "0D net_amount", "'USD' currency", "'p' payout_id")
+    ).selectExpr("date'2024-01-01' settlement_date", "*", "0D fee_amount", "0D net_amount", "'USD' currency", "'p' payout_id", "cast(null as string) problem")
     ledger = spark.createDataFrame(
         [("SUCCESSFUL", "r1", 5.0, "USD", "t1")],
         "event_type string, provider_reference string, billed_amount double, currency string, transaction_id string",

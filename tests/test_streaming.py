@@ -71,6 +71,9 @@ def test_stream_events_equal_batch_events(spark, raw_schemas, scratch):
     batch = ev.payment_events(BillingModels(spark, scratch).event_facts).drop("payment_method_id", "region")
     assert sorted(got.collect()) == sorted(batch.select(*got.columns).collect())
     assert got.count() == 8
+    # A new checkpoint reads the whole feed again and adds only what is new.
+    append_rows(spark, schema, src, [txn("e"), txn("a")])
+    assert stream_payment_events(spark, src, target, os.path.join(scratch, "other"), max_files_per_trigger=1).count() == 10
 
 
 def write(path, text):
@@ -98,6 +101,9 @@ def test_ingest_reports_new_columns_collisions_and_reruns(spark, scratch):
     assert again.count() == 4
     stamps = {r.Report_Date: r.load_timestamp for r in again.collect()}
     assert stamps["2024-01-05"] > stamps["2024-01-01"]
+    write(os.path.join(folder, "partner_sales_5.csv"), "Report Date,Units Sold\n2024-01-06,7\n")
+    anew = ingest_report_files(spark, folder, "partner_sales_*.csv", target, os.path.join(scratch, "other"))
+    assert sorted(r.Report_Date for r in anew.collect()) == sorted([r.Report_Date for r in again.collect()] + ["2024-01-06"])
 
 
 def test_fx_latest_landing_wins_and_bad_documents_rejected(spark, scratch):
@@ -173,3 +179,20 @@ def test_withdrawn_rows_do_not_return_under_a_new_checkpoint(spark, scratch):
     assert [r.Gross_Amount for r in again.collect()] == [5.0]
     same = stage_report_csv_as_parquet(spark, folder, "r_*.csv", staging, f"{scratch}/t1", f"{scratch}/c1")
     assert same.count() == 2
+    write(f"{folder}/r_2.csv", "Settlement_Date,Gross_Amount\n2024-01-01,5\n2024-01-03,6\n")
+    more = stage_report_csv_as_parquet(spark, folder, "r_*.csv", staging, f"{scratch}/t1", f"{scratch}/c3")
+    assert sorted(r.Gross_Amount or 0 for r in more.collect()) == [0, 5.0, 6.0]
+
+
+def test_replays_find_the_same_rows_new(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/table")
+    os.makedirs(f"{scratch}/one")
+    with open(f"{scratch}/one/metadata", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"id": "one"}))
+
+    def rows(*values):
+        return spark.createDataFrame([(v,) for v in values], "v int").withColumn("_row_key", row_key(["v"]))
+
+    for batch, values in ((0, (1, 2, 2)), (0, (1, 2, 2)), (1, (2, 3)), (1, (2, 3)), (2, ())):
+        table.write_new(rows(*values), f"{scratch}/one", batch)
+    assert sorted(r.v for r in table.read().collect()) == [1, 2, 3]
