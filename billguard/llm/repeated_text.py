@@ -43,6 +43,8 @@ from billguard.session import ship_package
 GRAM, SYMBOL = 80, 50
 #: Bytes of a text hashed at once, and of segments merged at once.
 _PART, _BATCH, _SHARD = 1 << 19, 1 << 20, 1 << 18
+#: A name with differing segments is split, not merged, if it has more segments than this.
+_CROWD = 4096
 #: Segments of crowded names cut at once.
 _ROWS = 2048
 #: A run of window starts is one integer: the first start, then in these bits how many follow.
@@ -287,7 +289,7 @@ def _utf8(text: str | None) -> bytes:
 
 
 def without_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, crowd: int = _CROWD
 ) -> DataFrame:
     """What is left of every text once all repeated strings of ``length`` bytes are gone.
 
@@ -295,13 +297,11 @@ def without_repeats(
     ranges, end exclusive), ``kept`` (the remaining bytes, which may split a
     character). Repeats are judged on the input, all copies of a string go, and
     repeated rows are copies of each other. Null texts are empty. ``length`` must
-    be a multiple of 50 from 100 to 1,000. Names of more than ``crowd`` segments (by
-    default, as many as one merge holds) are split instead of merged, with the same
-    result. Long texts are hashed in parts, so they take a few times their own size.
+    be a multiple of 50 from 100 to 1,000. Names of more than ``crowd`` segments are
+    split instead of merged, with the same result. Long texts are hashed in parts, so they take a few times their own size.
     """
     if length % SYMBOL or not GRAM < length < 1 << _SPAN_BITS:
         raise ValueError(f"length must be a multiple of {SYMBOL} above {GRAM} and below {1 << _SPAN_BITS}")
-    crowd = crowd or _BATCH // (2 * length)
     spark = docs.sparkSession
     ship_package(spark)
     bodies = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn(
