@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -48,6 +49,7 @@ _KEEP_NAMED = ("html", "body", "main", "article")
 _ARTICLE_SHARE = 1 / 3
 
 
+@lru_cache(maxsize=4096)
 def is_furniture(names: str) -> bool:
     """Whether one of the class names or ids marks site furniture as a whole, not just in a part."""
     for name in names.lower().split():
@@ -141,7 +143,8 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.line.append(data)
-            if self.hashing and self.open and (words := " ".join(data.split())):
+            # Furniture needs no hashes, unless it turned out to hold the main part.
+            if self.hashing and self.open and (self.open[-1][2] or not self.open[-1][3]) and (words := " ".join(data.split())):
                 self.open[-1][6].append(words)
 
     def _end(self, tags, within):
