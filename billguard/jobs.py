@@ -194,10 +194,8 @@ def active_subscriptions(spark: SparkSession, data_dir: str, channels=None, stor
 
 def _recorded(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Append a control's rows to its result table under one run timestamp, and return them from there."""
-    tables, schema = ResultTables(spark, f"{work_root(spark)}/control_results"), result_schema(name)
-    run_ts = datetime.now(timezone.utc)
-    tables.append(name, rows, schema, run_ts)
-    return tables.read(name, schema).where(F.col("run_timestamp") == F.lit(run_ts)).select(*rows.columns)
+    tables = ResultTables(spark, f"{work_root(spark)}/control_results")
+    return tables.record(name, rows, result_schema(name), datetime.now(timezone.utc)).select(*rows.columns)
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str, since=controls.DEFAULT_SINCE, store: ModelStore | None = None) -> DataFrame:

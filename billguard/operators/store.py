@@ -113,7 +113,7 @@ class ModelStore:
 
 
 class ResultTables:
-    """Append-only result tables with a fixed schema per table."""
+    """Append-only result tables with a fixed schema per table; every run has a folder of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -123,7 +123,15 @@ class ResultTables:
         return f"{self.root}/{name}"
 
     def append(self, name: str, df: DataFrame, schema: StructType, run_ts) -> int:
-        """Cast ``df`` to the table schema, stamp ``run_timestamp`` and append.
+        """Append the rows of one run, as :meth:`record` does, and return how many there are."""
+        return self._write(name, df, schema, run_ts)[1]
+
+    def record(self, name: str, df: DataFrame, schema: StructType, run_ts) -> DataFrame:
+        """Append the rows of one run and return them as stored, without reading earlier runs."""
+        return self.spark.read.schema(schema).parquet(self._write(name, df, schema, run_ts)[0])
+
+    def _write(self, name: str, df: DataFrame, schema: StructType, run_ts) -> tuple[str, int]:
+        """Cast ``df`` to the table schema, stamp ``run_timestamp`` and store it; returns the folder and row count.
 
         Columns that the schema does not know are rejected; columns the frame
         lacks are an error too, so a control cannot silently drift.
@@ -138,11 +146,12 @@ class ResultTables:
         stamped = df.withColumn("run_timestamp", F.lit(run_ts))
         typed = stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         written = Observation()
-        typed.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path(name))
-        return written.get["n"]
+        folder = f"{self.path(name)}/run-{uuid.uuid4().hex}"
+        typed.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(folder)
+        return folder, written.get["n"]
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         _, p, fs = _fs(self.spark, self.path(name))
         if not fs.exists(p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))

@@ -59,6 +59,85 @@ def test_duplicate_charges_flags_twins_and_spares_refunded(spark):
     assert [(r.user_id, r.charge_count, r.charged_amount) for r in out] == [("u1", 2, 19.98)]
 
 
+SUBSCRIPTION_DDL = (
+    "subscription_id string, base_subscription_id string, user_id string, region string, status string, channel string, "
+    "product_type string, product_name string, launch_wave string, subscribed_in_site string, start_date timestamp, termination_code string"
+)
+
+
+def subscriptions(spark, *rows):
+    cols = [c.split()[0] for c in SUBSCRIPTION_DDL.split(", ")]
+    base = {"region": "EMEA", "status": "ACTIVE", "channel": "Direct", "product_type": "MAIN", "start_date": ts(2024, 12, 1)}
+    return spark.createDataFrame([tuple((base | r).get(c) for c in cols) for r in rows], SUBSCRIPTION_DDL)
+
+
+def test_addons_on_terminated_base_spares_live_and_addon_bases(spark):
+    subs = subscriptions(
+        spark,
+        {"subscription_id": "m1", "status": "TERMINATED", "termination_code": "fraud"}, {"subscription_id": "m2"},
+        {"subscription_id": "x1", "status": "TERMINATED", "product_type": "ADD_ON"},
+        *[{"subscription_id": f"a{b}", "base_subscription_id": b, "product_type": "ADD_ON"} for b in ("m1", "m2", "x1", None)],
+    )
+    out = controls.addons_on_terminated_base(subs.where("status != 'TERMINATED'"), subs).collect()
+    assert [(r.add_on_subscription_id, r.base_subscription_id, r.base_termination_code) for r in out] == [("am1", "m1", "fraud")]
+
+
+def test_partner_addon_refunds_are_partial_and_below_a_live_partner_base(spark):
+    subs = subscriptions(
+        spark, {"subscription_id": "p", "channel": "Partner"}, {"subscription_id": "d"},
+        {"subscription_id": "ap", "base_subscription_id": "p", "product_type": "ADD_ON"},
+        {"subscription_id": "ad", "base_subscription_id": "d", "product_type": "ADD_ON"},
+    )
+    day = ts(2024, 3, 1)
+    led = ledger(spark, [
+        charge("t1", "u", day, -4.0, event_type="REFUNDED", subscription_id="ap"),
+        charge("t2", "u", day, -9.99, event_type="REFUNDED", subscription_id="ap"),  # the whole price
+        charge("t3", "u", day, -4.0, event_type="REFUNDED", subscription_id="ad"),
+        charge("t4", "u", day, 4.0, subscription_id="ap"),
+    ])
+    assert [r.transaction_id for r in controls.partner_addon_refunds(led, subs, subs).collect()] == ["t1"]
+
+
+def marked_users(spark):
+    # Made-up accounts for the test.
+    rows = [("tester", "qa.tester+1@example.test", None), ("buyer", "buyer@example.test", None)]
+    return spark.createDataFrame(rows, "user_id string, email string, test_user boolean")
+
+
+def test_test_subscriptions_by_account_or_early_start(spark):
+    subs = subscriptions(
+        spark, {"subscription_id": "s1", "user_id": "tester"}, {"subscription_id": "s2", "user_id": "buyer"},
+        {"subscription_id": "s3", "user_id": "buyer", "start_date": ts(2024, 5, 20, 23)},
+        {"subscription_id": "s4", "user_id": "buyer", "start_date": ts(2024, 5, 20, 23, 0, 1)},
+        {"subscription_id": "s5", "user_id": "tester", "region": "AMER"},
+        {"subscription_id": "s6", "user_id": "tester", "subscribed_in_site": "LEGACY_SITE"},
+    )
+    out = controls.test_subscriptions(subs, marked_users(spark), "qa.tester").collect()
+    assert sorted(r.subscription_id for r in out) == ["s1", "s3"]
+
+
+def test_test_refunds_due_only_where_money_is_left(spark):
+    day = ts(2024, 3, 1)
+    back = {"event_type": "REFUNDED", "event_position": 2}
+    led = ledger(spark, [
+        charge("t1", "tester", day, 10.0), charge("t1", "tester", day, -4.0, original_transaction_id="t1", **back),
+        charge("t2", "tester", day, 10.0), charge("t2", "tester", day, -10.0, original_transaction_id="t2", **back),
+        charge("t3", "buyer", day, 10.0), charge("t4", "tester", day, 10.0, legacy_exporting_source="old"),
+    ])
+    out = controls.test_refunds_due(led, marked_users(spark), "qa.tester").collect()
+    assert [(r.transaction_id, r.charged_amount, r.refunded_amount, r.refund_amount) for r in out] == [("t1", 10.0, -4.0, -6.0)]
+
+
+def test_over_refunded_charges_need_more_back_than_charged(spark):
+    day = ts(2024, 3, 1)
+    led = ledger(spark, [
+        charge("t1", "u", day, 10.0), charge("t1", "u", day, -10.0, event_type="REFUNDED", original_transaction_id="t1"),
+        charge("t1", "u", day, -0.01, event_type="CHARGEBACK", original_transaction_id="t1"),
+        charge("t2", "u", day, 10.0), charge("t2", "u", day, -10.0, event_type="REFUNDED", original_transaction_id="t2"),
+    ])
+    assert [(r.transaction_id, r.excess_amount) for r in finance.over_refunded_charges(led).collect()] == [("t1", 0.01)]
+
+
 def test_unbilled_strict_cutoff(spark):
     active = spark.createDataFrame(
         [("s1", "Direct", 9.99, ts(2024, 12, 13, 23, 59)), ("s2", "Direct", 9.99, ts(2024, 12, 14)),
