@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billguard.functions import groups
+from billguard.functions.columns import utc_ts
 from billguard.operators.store import ModelStore, ResultTables
-from billguard.plans import analytics, audit, controls, entities, finance, migration, reconciliation, reports, worklist
+from billguard.plans import (
+    analytics, audit, controls, entities, finance, findings, migration, outages, partner_sales, privacy, reconciliation, reports,
+    retention, worklist,
+)
 from billguard.plans import dimensions as dims
 from billguard.plans import events as ev
 from billguard.plans import ledger as led
 from billguard.plans.models import BillingModels
 from billguard.plans.results import result_schema
 from billguard.session import work_root
-from billguard.sources.feeds import RawTables, combine_regional_sources, live
+from billguard.sources.feeds import RawTables, RawTablesBefore, combine_regional_sources, live
 from billguard.streaming import events as stream_events
 from billguard.streaming import fx, upserts
 
@@ -145,6 +149,22 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "model string, row_count bigint")
 
 
+def update_ledger_partitions(spark: SparkSession, data_dir: str, before=None, target: str | None = None) -> DataFrame:
+    """Update the ledger stored by region and month, rewrite only changed parts, and list all parts.
+
+    ``before`` leaves out transactions created and subscription records updated from that instant on.
+    """
+    raw = RawTablesBefore(spark, data_dir, before=None if before is None else utc_ts(before))
+    table = led.ledger_by_month(spark, target or f"{work_root(spark)}/ledger_by_month")
+    return led.update_ledger_partitions(BillingModels(spark, data_dir, raw=raw).ledger, table)
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str, secret: str, store: ModelStore | None = None) -> DataFrame:
+    """Remove users deleted at the source from the stored models; ``secret`` keys the pseudonyms of what must stay."""
+    work_root(spark)
+    return privacy.erase_deleted_users(store or model_store(spark), privacy.deleted_users(RawTables(spark, data_dir)), secret)
+
+
 # ---------------------------------------------------------------- dimension views
 
 
@@ -293,6 +313,29 @@ def regional_control_worklist(spark: SparkSession, data_dir: str, as_of=controls
     return worklist.regional_control_worklist(m.active_subscriptions(), m.ledger, as_of)
 
 
+def renewal_job_outages(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, weeks: int = 8, share: float = 0.5) -> DataFrame:
+    """Days on which a region's automated renewal charges stopped or fell far below their usual number."""
+    return outages.renewal_job_outages(RawTables(spark, data_dir), as_of, weeks, share)
+
+
+def third_party_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales reported by stores and partners beside the subscriptions held through them."""
+    return partner_sales.third_party_sales_check(RawTables(spark, data_dir), ModelStore(spark, f"{work_root(spark)}/partner_sales"))
+
+
+FINDING_RUNS = ("2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01")
+
+
+def track_control_findings(spark: SparkSession, data_dir: str, run_dates=FINDING_RUNS, runs: ModelStore | None = None) -> DataFrame:
+    """Run the regional controls as of each date, store their findings, and follow every finding over all stored runs."""
+    runs = runs or ModelStore(spark, f"{work_root(spark)}/control_findings")
+    for run_date in run_dates:
+        day = utc_ts(run_date).replace(hour=0, minute=0, second=0, microsecond=0)
+        m = BillingModels(spark, data_dir, raw=RawTablesBefore(spark, data_dir, before=day, trim_history=True))
+        findings.record_findings(runs, day.date(), worklist.regional_control_worklist(m.active_subscriptions(), m.ledger, day))
+    return findings.finding_history(runs)
+
+
 STORED_CONTROLS = (
     "duplicate_charges_detail",
     "duplicate_subscriptions",
@@ -469,6 +512,28 @@ def renewal_forecast(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_
     return run(m.active_subscriptions(), m.ledger, quality, as_of)
 
 
+def renewals_at_risk(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, days: int = 30, store: ModelStore | None = None) -> DataFrame:
+    """Coming renewals whose payment method is missing, unusable or about to expire."""
+    m = _models(spark, data_dir, store)
+    return retention.renewals_at_risk(m.subscriptions, m.payment_methods, as_of, days)
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str, as_of=controls.DEFAULT_AS_OF, reporting: str = "USD", store: ModelStore | None = None) -> DataFrame:
+    """Customers kept and revenue earned per month of joining, month after month."""
+    m = _models(spark, data_dir, store)
+    return retention.cohort_lifetime_value(m.subscriptions, m.ledger, load_fx_rates(spark, data_dir), as_of, reporting)
+
+
+def churn_risk(spark: SparkSession, data_dir: str, as_of="2024-12-01T00:00:00", horizon_days: int = 30, store: ModelStore | None = None) -> DataFrame:
+    """The chance that each live subscription is canceled or terminated within the horizon."""
+    # MLlib is imported only by the jobs that train a model.
+    from billguard.plans.churn import churn_risk as run
+
+    quality = ModelStore(spark, f"{work_root(spark)}/model_quality")
+    m = _models(spark, data_dir, store)
+    return run(m.subscriptions, m.charge_events, quality, as_of, horizon_days)
+
+
 def deferred_revenue(spark: SparkSession, data_dir: str, store: ModelStore | None = None) -> DataFrame:
     """Billed, recognized and deferred revenue per month, market, product and currency."""
     return finance.deferred_revenue(_models(spark, data_dir, store).ledger)

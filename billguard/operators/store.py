@@ -7,16 +7,19 @@ leaves the previous version current. Old versions are left for an operator's
 retention job; this code never deletes data it did not write in the same run.
 
 ``ResultTables`` are append-only control-result tables with a fixed schema.
+``PartitionedTable`` rewrites only the parts of a table whose rows changed.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 POINTER = "_CURRENT"
 
@@ -94,6 +97,12 @@ class ModelStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def names(self) -> list[str]:
+        """The tables that have a current version, in order."""
+        _, root, fs = _fs(self.spark, self.root)
+        found = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(name for name in found if self.exists(name))
+
     def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the stored table."""
         version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -155,3 +164,60 @@ class ResultTables:
         if not fs.exists(p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
+
+
+class PartitionedTable:
+    """A table split by some columns, of which an update rewrites only the parts whose rows changed.
+
+    ``parts`` gives the columns that split the table, by name. A small manifest
+    lists every part with its folder and a checksum of its rows. It is switched
+    after all changed parts are written, so a failed update leaves the earlier
+    table readable.
+    """
+
+    MANIFEST = "_PARTS"
+
+    def __init__(self, spark: SparkSession, root: str, parts: dict[str, Column]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.parts = parts
+
+    def part(self) -> Column:
+        """The name of a row's part: readable, safe in a path, and different for different values."""
+        values = F.struct(*[c.alias(name) for name, c in self.parts.items()])
+        readable = [F.regexp_replace(c.cast("string"), "[^A-Za-z0-9-]", "-") for c in self.parts.values()]
+        return F.concat_ws("_", *readable, F.substring(F.sha2(F.to_json(values), 256), 1, 12))
+
+    def _manifest(self) -> dict:
+        text = latest_text(self.spark, self.root, self.MANIFEST)
+        return json.loads(text) if text else {"schema": None, "parts": {}}
+
+    def update(self, rows: DataFrame) -> list[str]:
+        """Make the table hold exactly ``rows``; returns the names of the parts written."""
+        # Without the null flags, a value that moves to a neighbouring null column would leave the hash as it was.
+        row = [*[F.col(c) for c in rows.columns], *[F.col(c).isNull() for c in rows.columns]]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")).cast("string") for seed in (1, 2)]
+        parted = rows.withColumn("_part", self.part()).persist(StorageLevel.DISK_ONLY)
+        now = parted.groupBy("_part").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), *sums).alias("checksum"))
+        checksums = {r["_part"]: r["checksum"] for r in now.collect()}
+        before = self._manifest()
+        same_columns = before["schema"] == rows.schema.json()
+        kept = {p: e for p, e in before["parts"].items() if same_columns and checksums.get(p) == e["checksum"]}
+        changed = sorted(checksums.keys() - kept.keys())
+        if changed:
+            version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+            # Rebalancing splits a large part over many tasks and files and puts small ones together.
+            parted.where(F.col("_part").isin(changed)).hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{version}")
+            kept |= {p: {"folder": f"{version}/_part={p}", "checksum": checksums[p]} for p in changed}
+        if kept != before["parts"] or not same_columns:
+            publish_text(self.spark, self.root, self.MANIFEST, json.dumps({"schema": rows.schema.json(), "parts": kept}, sort_keys=True))
+        parted.unpersist()
+        return changed
+
+    def read(self) -> DataFrame:
+        state = self._manifest()
+        if state["schema"] is None:
+            raise FileNotFoundError(f"no table has been stored under {self.root}")
+        schema = StructType.fromJson(json.loads(state["schema"]))
+        folders = [f"{self.root}/{e['folder']}" for e in state["parts"].values()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)

@@ -13,7 +13,7 @@ from billguard.sources.feeds import RawTables, live
 MONEY_EVENTS = ("SUCCESSFUL", "REFUNDED", "CHARGEBACK")
 
 
-def _cents(amount: str | Column) -> Column:
+def cents(amount: str | Column) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).cast("decimal(38,2)")
 
 
@@ -28,7 +28,7 @@ def deferred_revenue(ledger: DataFrame) -> DataFrame:
     keys = ("plan_market", "product_name", "currency")
     periods = ledger.where(F.col("event_type") == "SUCCESSFUL").groupBy(
         *keys, start.alias("_start"), F.when(end > start, end).otherwise(F.date_add(start, 1)).alias("_end")
-    ).agg(F.sum(_cents("revenue_amount")).cast("double").alias("_revenue"))
+    ).agg(F.sum(cents("revenue_amount")).cast("double").alias("_revenue"))
     months = F.sequence(F.trunc("_start", "MM"), F.trunc(F.date_sub("_end", 1), "MM"), F.expr("interval 1 month"))
     split = periods.withColumn("_month", F.explode_outer(months))
     next_month = F.add_months("_month", 1)
@@ -51,7 +51,7 @@ def over_refunded_charges(ledger: DataFrame) -> DataFrame:
         of = kind == event_type
         if event_type != "SUCCESSFUL":
             of = of & F.col("original_transaction_id").isNotNull()
-        return F.coalesce(F.sum(F.when(of, _cents("billed_amount"))), F.lit(0).cast("decimal(38,2)"))
+        return F.coalesce(F.sum(F.when(of, cents("billed_amount"))), F.lit(0).cast("decimal(38,2)"))
 
     balances = ledger.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.min("user_id").alias("user_id"),
@@ -96,29 +96,36 @@ def tax_return(ledger: DataFrame) -> DataFrame:
         (F.col("tax_rate_minor") / F.lit(10_000.0)).alias("tax_rate"), "currency",
     ).agg(
         F.count(F.lit(1)).alias("quantity"),
-        F.sum(_cents("revenue_amount")).cast("double").alias("taxable_amount"),
-        F.sum(_cents("tax_amount")).cast("double").alias("tax_amount"),
-        F.sum(_cents(expected)).cast("double").alias("expected_tax"),
+        F.sum(cents("revenue_amount")).cast("double").alias("taxable_amount"),
+        F.sum(cents("tax_amount")).cast("double").alias("tax_amount"),
+        F.sum(cents(expected)).cast("double").alias("expected_tax"),
     )
 
 
-def consolidated_revenue(ledger: DataFrame, rates: DataFrame, reporting: str = "USD") -> DataFrame:
-    """Revenue of every currency in the ``reporting`` currency, and the number of rows that have no rate.
+def with_rate(days: DataFrame, rates: DataFrame, reporting: str) -> DataFrame:
+    """``days`` with ``_rate``, what one unit of ``reporting`` costs in their currency; null if that is unknown.
 
-    A day takes the latest rate at or before it. The ledger is added up by day
-    first, so only days meet the rates.
+    ``days`` has ``_day``, ``currency`` and ``plan_matched``. A day takes the latest rate at or before it.
     """
-    days = ledger.where(F.col("event_type").isin(*MONEY_EVENTS)).groupBy(
-        utc_date("occurred_at").alias("_day"), "region", "currency", "plan_matched"
-    ).agg(F.sum(_cents("revenue_amount")).cast("double").alias("_revenue"), F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy("target").orderBy("rate_date")
     spans = rates.where((F.col("base") == reporting) & (F.col("rate") > 0)).select(
         "target", "rate", "rate_date", F.lead("rate_date").over(by_date).alias("_until")
     )
     valid = (F.col("_day") >= F.col("rate_date")) & (F.col("_until").isNull() | (F.col("_day") < F.col("_until")))
-    rated = days.join(spans, (F.col("currency") == F.col("target")) & valid, "left").withColumn(
+    return days.join(spans, (F.col("currency") == F.col("target")) & valid, "left").withColumn(
         "_rate", F.when(F.col("plan_matched") & F.col("_day").isNotNull(), F.when(F.col("currency") == reporting, 1.0).otherwise(F.col("rate")))
     )
+
+
+def consolidated_revenue(ledger: DataFrame, rates: DataFrame, reporting: str = "USD") -> DataFrame:
+    """Revenue of every currency in the ``reporting`` currency, and the number of rows that have no rate.
+
+    The ledger is added up by day first, so only days meet the rates.
+    """
+    days = ledger.where(F.col("event_type").isin(*MONEY_EVENTS)).groupBy(
+        utc_date("occurred_at").alias("_day"), "region", "currency", "plan_matched"
+    ).agg(F.sum(cents("revenue_amount")).cast("double").alias("_revenue"), F.count(F.lit(1)).alias("_n"))
+    rated = with_rate(days, rates, reporting)
     known = F.col("_rate").isNotNull()
     return rated.groupBy(F.date_format("_day", "yyyy-MM").alias("month"), "region", "currency").agg(
         F.round(F.coalesce(F.sum(F.col("_revenue") / F.col("_rate")), F.lit(0.0)), 6).alias("converted_revenue"),

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billguard.functions.columns import minor_to_major, ts_lit, utc_date, utc_midnight
+from billguard.functions.columns import minor_to_major, ts_lit, utc_date, utc_midnight, utc_month
 from billguard.operators.joins import spread_null_key
+from billguard.operators.store import PartitionedTable
 from billguard.plans.dimensions import WAVE_2
 
 # Launch instants (UTC) after which a region's events count as post-launch.
@@ -137,6 +138,21 @@ LEDGER_COLUMNS = (
 )
 
 
+def ledger_by_month(spark: SparkSession, root: str) -> PartitionedTable:
+    """The ledger stored under ``root``, split by the feed's region and the UTC month of creation."""
+    return PartitionedTable(spark, root, {"region": F.col("region"), "month": utc_month("created_at")})
+
+
+def update_ledger_partitions(ledger: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Bring the stored ledger up to date and list its parts: rows, billed amount, and whether this update changed them."""
+    changed = table.update(ledger.select(*LEDGER_COLUMNS))
+    stored = table.read().withColumn("month", utc_month("created_at")).withColumn("_changed", table.part().isin(changed))
+    return stored.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(F.col("billed_amount").cast("decimal(28,2)")).cast("double").alias("billed_amount"),
+        F.max("_changed").alias("changed"),
+    )
+
+
 def refund_totals(ledger: DataFrame) -> DataFrame:
     """Refunded and charged-back total per original transaction (positive for refunds)."""
     rows = ledger.where(F.col("event_type").isin("REFUNDED", "CHARGEBACK") & F.col("original_transaction_id").isNotNull())

@@ -22,9 +22,9 @@ from billguard.sources.feeds import RawTables
 
 
 class BillingModels:
-    def __init__(self, spark: SparkSession, data_dir: str, store: ModelStore | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store: ModelStore | None = None, raw: RawTables | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw or RawTables(spark, data_dir)
         self.store = store
 
     def _stored(self, name: str) -> DataFrame | None:

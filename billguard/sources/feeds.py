@@ -12,10 +12,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billguard.functions.columns import ts_lit
 from billguard.operators.joins import path_bytes
 
 REGIONS = ("AMER", "LATAM", "EMEA", "APAC")
@@ -64,6 +66,31 @@ class RawTables:
         return [f"{r.lower()}_{table}" for r in REGIONS]
 
 
+@dataclass(frozen=True)
+class RawTablesBefore(RawTables):
+    """The raw tables as they were before an instant, for jobs run as of an earlier date.
+
+    Left out are transactions created, subscription records updated and, with
+    ``trim_history``, state transitions that occurred at or after ``before``. Rows
+    without a time, tombstones and the other tables are seen whole.
+    """
+
+    before: datetime | None = None
+    trim_history: bool = False
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        times = {"payment_transactions": "record.transaction.created", "subscription_records": "record.subscription.updated"}
+        if self.before is None or name not in times:
+            return df
+        cut = ts_lit(self.before)
+        df = df.where(F.coalesce(F.col(times[name]) < cut, F.lit(True)))
+        if self.trim_history and name == "payment_transactions":
+            seen = F.filter("record.transaction.stateTransitions", lambda t: F.coalesce(t["occurred"] < cut, F.lit(True)))
+            df = df.withColumn("record", F.col("record").withField("transaction.stateTransitions", seen))
+        return df
+
+
 def region_of_source(source: str) -> str:
     """The one region a source name names, as a separate word (case-insensitive)."""
     words = {w.upper() for w in re.split(r"[^A-Za-z0-9]+", source) if w}
