@@ -164,6 +164,20 @@ def test_upserts_survive_a_new_checkpoint(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 5), ("c", 1)]
 
 
+def test_upsert_buckets_grow_in_number_with_the_table(spark, scratch):
+    schema = StructType.fromDDL("k int, v int")
+    table = UpsertTable(spark, f"{scratch}/t", ["k"], ["v"], schema, buckets=2, bucket_bytes=2_000)
+    table.merge(spark.range(2_000).selectExpr("cast(id as int) k", "1 v"), 0)
+    assert table.manifest()["count"] == 2 and table.manifest()["mean_bytes"] > 2_000
+    table.merge(spark.createDataFrame([(7, 2), (8, 0), (-1, 1)], schema), 1)
+    grown = table.manifest()
+    assert grown["count"] >= 4 and len(grown["buckets"]) == grown["count"]
+    table.merge(spark.createDataFrame([(9, 3)], schema), 2)
+    want = {k: 1 for k in range(-1, 2_000)} | {7: 2, 9: 3}
+    got = [tuple(r) for r in table.read().collect()]
+    assert len(got) == len(want) and dict(got) == want
+
+
 def test_report_lines_are_kept_or_rejected_but_never_cut():
     rows = parse_report("p.csv", "a,b\n1,2\n,\n\n1,2,3\n")
     assert [(r[2], r[3] is not None) for r in rows] == [('{"a": "1", "b": "2"}', False), ("{}", False), (None, True)]
