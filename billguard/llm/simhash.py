@@ -77,6 +77,21 @@ def _linked(radius: int):
     return link
 
 
+def shared_buckets(prints: DataFrame, radius: int) -> DataFrame:
+    """Each ``print`` with the buckets (``table``, ``bucket``) that hold ``n`` prints, at least two.
+
+    A print has a row for each of many tables, which Spark's size estimate leaves
+    out. The join is therefore told to sort and merge, or Spark may send all these
+    rows through the driver as a broadcast.
+    """
+    masks = F.array(*[F.lit(_signed(m)).cast("long") for m in covering_masks(radius)])
+    placed = prints.select("print", F.posexplode(masks).alias("table", "mask")).select(
+        "print", "table", F.col("print").bitwiseAND(F.col("mask")).alias("bucket")
+    )
+    shared = placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return placed.join(shared.hint("merge"), ["table", "bucket"])
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4, block: int = 4096
 ) -> DataFrame:
@@ -103,13 +118,8 @@ def near_duplicates(
         .mapInPandas(prints, "key long, twin long, print long")
     )
     nodes = stored(signed.groupBy("print").agg(F.min("key").alias("node")))
-    masks = F.array(*[F.lit(_signed(m)).cast("long") for m in covering_masks(radius)])
-    placed = nodes.select("print", F.posexplode(masks).alias("table", "mask")).select(
-        "print", "table", F.col("print").bitwiseAND(F.col("mask")).alias("bucket")
-    )
-    shared = placed.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / block).cast("int")
-    crowded = placed.join(shared, ["table", "bucket"]).withColumn("parts", parts).withColumn(
+    crowded = shared_buckets(nodes, radius).withColumn("parts", parts).withColumn(
         "part", F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
     )
     paired = crowded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from billguard.llm.components import component_labels
-from billguard.llm.simhash import covering_masks, fingerprint, near_duplicates, near_links, one_of_each
+from billguard.llm.simhash import covering_masks, fingerprint, near_duplicates, near_links, one_of_each, shared_buckets
 
 
 def plain_fingerprint(text):
@@ -97,3 +97,14 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(500, 501), (7, 7)], "a long, b long")
     labels = {r.node: r.component for r in component_labels(edges).collect()}
     assert labels == {**dict.fromkeys(range(200), 0), 500: 500, 501: 500}
+
+
+def test_bucket_rows_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (1,), (-1,)], "print long")
+    found = shared_buckets(prints, 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    masks = covering_masks(4)
+    assert sorted(map(tuple, found.select("print", "table", "n").collect())) == [
+        (p, t, 2) for p in (0, 1) for t, mask in enumerate(masks) if not mask & 1
+    ]
