@@ -21,6 +21,7 @@ from billguard.functions.columns import (
     strip,
     utc_date,
 )
+from billguard.operators.joins import spread_null_key
 from billguard.operators.numbering import number_rows_balanced
 from billguard.sources.feeds import RawTables, live, regional_union
 
@@ -69,6 +70,7 @@ REASON_FIELDS = (
 
 TXN = "t"  # struct column holding the transaction
 ST = "st"  # struct column holding one transition
+SUBSCRIPTION_KEY = "_sub_key"  # subscription id to join by; rows without one have a value of their own
 
 
 def _st(path: str) -> Column:
@@ -103,6 +105,18 @@ def transactions(raw: RawTables, distinct: bool = True) -> DataFrame:
     return rows.select(F.col("record.transaction").alias(TXN), "region")
 
 
+def transactions_by_subscription(raw: RawTables) -> DataFrame:
+    """Distinct live transactions like :func:`transactions`, held together by subscription.
+
+    Copies of a row name the same subscription, so one shuffle of the raw rows serves
+    both to drop copies and to join subscriptions by :data:`SUBSCRIPTION_KEY`.
+    """
+    feeds = regional_union(raw, "payment_transactions", live)
+    key = spread_null_key(F.col("record.transaction.source.reference"), F.col("record"))
+    rows = feeds.withColumn(SUBSCRIPTION_KEY, key).repartition(SUBSCRIPTION_KEY).dropDuplicates()
+    return rows.select(F.col("record.transaction").alias(TXN), "region", SUBSCRIPTION_KEY)
+
+
 def exploded(txns: DataFrame) -> DataFrame:
     """One row per transition (``pos``, ``st``); a null or empty history gives one null row."""
     return txns.select("*", F.posexplode_outer(_t("stateTransitions")).alias("pos", ST))
@@ -162,7 +176,7 @@ def refund_source() -> Column:
 
 
 def event_facts(txns: DataFrame) -> DataFrame:
-    """The wide event frame every event-based model projects from."""
+    """The wide event frame every event-based model projects from, with the subscription key if ``txns`` has it."""
     x = exploded(txns).withColumn("event_type", classify())
     et = F.col("event_type")
     amount, tax = event_amounts()
@@ -198,6 +212,7 @@ def event_facts(txns: DataFrame) -> DataFrame:
         _t("legacyExportingSource").alias("legacy_exporting_source"),
         F.upper(_t("amountDetails.amountWithTax.taxationCountryCode")).alias("tax_country"),
         _t("amountDetails.amountWithTax.taxRateMinorUnits").alias("tax_rate_minor"),
+        *[c for c in txns.columns if c == SUBSCRIPTION_KEY],
     )
 
 

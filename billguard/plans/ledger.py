@@ -22,6 +22,7 @@ from billguard.functions.columns import minor_to_major, ts_lit, utc_date, utc_mi
 from billguard.operators.joins import spread_null_key
 from billguard.operators.store import PartitionedTable
 from billguard.plans.dimensions import WAVE_2
+from billguard.plans.events import SUBSCRIPTION_KEY
 
 # Launch instants (UTC) after which a region's events count as post-launch.
 LAUNCHES = {
@@ -67,17 +68,16 @@ def build_ledger(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame)
     ``card_provider``, the tax country and rate and more for downstream views);
     :data:`LEDGER_COLUMNS` is the stored projection.
     """
-    e = facts.withColumn(
-        "_sub_key", spread_null_key(F.col("subscription_id"), F.col("transaction_id"), F.col("event_position"))
-    ).withColumn(
-        "_pm_key", spread_null_key(F.col("payment_method_id"), F.col("transaction_id"), F.col("event_position"))
-    ).alias("e")
+    event = (F.col("transaction_id"), F.col("event_position"))
+    if SUBSCRIPTION_KEY not in facts.columns:
+        facts = facts.withColumn(SUBSCRIPTION_KEY, spread_null_key(F.col("subscription_id"), *event))
+    e = facts.withColumn("_pm_key", spread_null_key(F.col("payment_method_id"), *event)).alias("e")
     s = subscriptions.select(
         "subscription_id", "plan_id", "plan_market", "launch_wave", "product_name", "product_type", "channel",
         "plan_price", "payment_period", "number_of_periods_between_payments", "currency_decimal_points", "plan_found",
     ).alias("s")
     m = methods.select("payment_method_id", "funding_source", "payment_method_type", "card_provider").alias("m")
-    j = e.join(s, F.col("e._sub_key") == F.col("s.subscription_id"), "left").join(
+    j = e.join(s, F.col(f"e.{SUBSCRIPTION_KEY}") == F.col("s.subscription_id"), "left").join(
         m, F.col("e._pm_key") == F.col("m.payment_method_id"), "left"
     )
     invoice_start = F.coalesce(F.col("e.item_start"), F.col("e.created_at"))

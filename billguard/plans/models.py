@@ -67,11 +67,16 @@ class BillingModels:
     def event_facts(self) -> DataFrame:
         return ev.event_facts(self.transactions)
 
+    @cached_property
+    def ledger_facts(self) -> DataFrame:
+        """The event facts, held together by subscription for the ledger's join."""
+        return ev.event_facts(ev.transactions_by_subscription(self.raw))
+
     @cached_property
     def ledger(self) -> DataFrame:
         """Wide ledger: stored ledger columns plus internal amount and card columns."""
         stored = self._stored("ledger")
-        return stored if stored is not None else led.build_ledger(self.event_facts, self.subscriptions, self.payment_methods)
+        return stored if stored is not None else led.build_ledger(self.ledger_facts, self.subscriptions, self.payment_methods)
 
     @cached_property
     def repeated_ledger(self) -> DataFrame:

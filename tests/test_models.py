@@ -149,6 +149,19 @@ def test_ledger_periods_money_and_launch(spark, tables):
     assert m.ledger.count() == m.event_facts.count()
 
 
+def test_ledger_drops_copies_with_and_without_a_subscription(spark, tables):
+    _subscription_world(tables, [{"globalSubscriptionId": "s1", "pricePlanId": 10, "updated": ts(2024, 1, 1)}])
+    tables.empty("payment_method_records")
+    charges = [("a", "s1"), ("a", "s1"), ("b", None), ("b", None), (None, None), (None, None), ("b", "s2")]
+    tables.write("payment_transactions", [
+        {"messageBrokerKey": "k", "tenant": None, "market": None, "kafkaHeaders": None, "sourceRegion": "AMER",
+         "record": {"transaction": {"id": i, "source": {"reference": s}}}} for i, s in charges
+    ])
+    rows = BillingModels(spark, tables.root).ledger.collect()
+    got = sorted(((r.transaction_id, r.subscription_id, r.plan_matched) for r in rows), key=str)
+    assert got == sorted([("a", "s1", True), ("b", None, False), (None, None, False), ("b", "s2", False)], key=str)
+
+
 def test_latest_charge_tie_breaks(spark, tables):
     _subscription_world(tables, [{"globalSubscriptionId": "s1", "pricePlanId": 10, "updated": ts(2024, 1, 1),
                                   "direct": {"paymentProvider": "X"}}])

@@ -80,6 +80,19 @@ def test_distinct_event_reports_group_no_raw_records(spark, data_root):
         assert "Aggregate [messageBrokerKey" not in plan
 
 
+def test_ledger_shuffles_raw_records_once_for_copies_and_subscriptions(spark, data_root):
+    from billguard.plans.models import BillingModels
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(BillingModels(spark, os.path.join(data_root, "sf0.001")).ledger)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(messageBrokerKey" not in plan
+    assert plan.count("Exchange hashpartitioning(_sub_key") == 1
+
+
 def test_refund_checks_scan_transactions_once(spark, data_root):
     plan = plan_of(jobs.duplicate_charges(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("payment_transactions.parquet") == 1
