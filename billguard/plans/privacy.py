@@ -18,6 +18,9 @@ PERSONAL_MODELS = (
     ("build_ledger", "ledger", "rename"),
 )
 
+#: Most deleted users whose ids are sent to every task, rather than shuffling the models by user.
+BROADCAST_USERS = 500_000
+
 
 def deleted_users(raw: RawTables) -> DataFrame:
     """Ids of users that have a tombstone and no record left."""
@@ -38,6 +41,12 @@ def pseudonym(user_id: str | Column, secret: str) -> Column:
     return F.concat(F.lit("erased-"), F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256))
 
 
+def listed_ids(deleted: DataFrame) -> DataFrame:
+    """The distinct ids of a one-column table as ``_deleted``, stored, and marked for broadcast if they are few."""
+    ids = deleted.select(F.col(deleted.columns[0]).alias("_deleted")).distinct().checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_USERS else ids
+
+
 def erase_deleted_users(models: ModelStore, deleted: DataFrame, secret: str) -> DataFrame:
     """Replace the stored models by ones without the ``deleted`` users, and count the rows changed per model.
 
@@ -46,7 +55,7 @@ def erase_deleted_users(models: ModelStore, deleted: DataFrame, secret: str) ->
     the users are left as they are, so a second run changes nothing. Earlier versions
     of the models still hold the ids until a retention job deletes them.
     """
-    deleted = deleted.select(F.col(deleted.columns[0]).alias("_deleted")).distinct().checkpoint()
+    deleted = listed_ids(deleted)
     hit = F.col("user_id") == F.col("_deleted")
     counts = []
     for query, table, action in PERSONAL_MODELS:

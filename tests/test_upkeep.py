@@ -94,6 +94,24 @@ def test_erased_users_keep_their_totals_under_a_pseudonym(spark, tables, scratch
         privacy.pseudonym("user_id", "")
 
 
+def test_few_deleted_users_are_found_without_shuffling_the_models(spark, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, gone = (spark.createDataFrame([("a",), ("b",), ("b",)], "user_id string") for _ in range(2))
+
+        def plan():
+            ids = privacy.listed_ids(gone)
+            assert sorted(r[0] for r in ids.collect()) == ["a", "b"]
+            return rows.join(ids, F.col("user_id") == F.col("_deleted"), "left")._jdf.queryExecution().executedPlan().toString()
+
+        assert "BroadcastHashJoin" in plan()
+        monkeypatch.setattr(privacy, "BROADCAST_USERS", 1)
+        assert "SortMergeJoin" in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_feeds_as_of_a_date_hide_what_came_later(spark, tables):
     early, late = ts(2024, 1, 1), ts(2024, 2, 1)
     moves = [{"occurred": early}, {"occurred": late}, {"occurred": None}]
