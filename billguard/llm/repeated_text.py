@@ -14,8 +14,9 @@ the text.
 very many texts. Their windows are divided by how far they start before the string
 that names them: equal windows agree in that distance, and so in the bytes that all
 windows of a block of distances share. Blocks whose shared bytes stand once repeat
-nowhere; what is left is compared window by window. Hashes are only counted, so no
-task gathers a name.
+nowhere. Blocks that are equal as a whole repeat in full, so one of them stands for
+all when the rest is compared window by window. Hashes are only counted, so no task
+gathers a name.
 
 *Merging suffix orders.* All other segments that meet are indexed in shards of bounded size,
 each with its own Burrows-Wheeler transform over symbols of 50 bytes. The shards'
@@ -167,12 +168,23 @@ def _runs(flags: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _covered(runs: list[np.ndarray], opens: np.ndarray) -> np.ndarray:
+    """Which windows lie in the packed ``runs`` of their text; the windows of text ``i`` start at ``opens[i]``."""
+    spans = np.concatenate(runs).astype(np.int64)
+    first = opens[np.repeat(np.arange(len(runs)), [len(x) for x in runs])] + (spans >> _SPAN_BITS)
+    edges = np.zeros(opens[-1] + 1, dtype=np.int64)
+    np.add.at(edges, first, 1)
+    np.add.at(edges, first + (spans & ((1 << _SPAN_BITS) - 1)) + 1, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def shared_blocks(
-    texts: list[bytes], names: np.ndarray, lone: list[np.ndarray], length: int, step: int
+    texts: list[bytes], names: np.ndarray, lone: list[np.ndarray], length: int, step: int, among: list[np.ndarray] | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Blocks of ``step`` distances to the naming string: segment, packed run of windows, hash of the bytes they share.
 
-    Equal windows lie in blocks of equal hash. Windows in the runs ``lone`` are left out.
+    Equal windows lie in blocks of equal hash. Windows in the runs ``lone`` are left
+    out, and so are those outside the runs ``among``, if given.
     """
     sizes = np.array([len(t) for t in texts])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
@@ -188,12 +200,9 @@ def shared_blocks(
     owner = np.repeat(np.arange(len(texts)), counts)
     opens = np.r_[0, np.cumsum(counts)]
     window = np.arange(opens[-1]) - opens[owner]
-    spans = np.concatenate(lone).astype(np.int64)
-    first = opens[np.repeat(np.arange(len(texts)), [len(x) for x in lone])] + (spans >> _SPAN_BITS)
-    edges = np.zeros(len(window) + 1, dtype=np.int64)
-    np.add.at(edges, first, 1)
-    np.add.at(edges, first + (spans & ((1 << _SPAN_BITS) - 1)) + 1, -1)
-    open_ = np.cumsum(edges[:-1]) == 0
+    open_ = ~_covered(lone, opens)
+    if among is not None:
+        open_ &= _covered(among, opens)
     owner, window = owner[open_], window[open_]
 
     block = (anchor[owner] - window) // step
@@ -203,22 +212,38 @@ def shared_blocks(
     return owner, (window[new] << _SPAN_BITS) | (runs - 1), hashes.of(begin, begin - step + 1 + length)
 
 
+def whole_blocks(texts: list[bytes], owner: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
+    """Hash of all bytes that the windows of each block cover."""
+    hashes = _Hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
+    begin = np.r_[0, np.cumsum([len(t) for t in texts])][owner] + (spans >> _SPAN_BITS)
+    return hashes.of(begin, begin + (spans & ((1 << _SPAN_BITS) - 1)) + length)
+
+
 def _split(crowded: DataFrame, length: int) -> DataFrame:
     """Name, content and runs of repeated windows of the segments of crowded names."""
 
-    def blocks(step: int):
-        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                for at in range(0, len(b), _ROWS):
-                    rows = b.iloc[at : at + _ROWS]
-                    names = rows["name"].to_numpy(dtype=np.int64).view(np.uint64)
-                    owner, spans, shared = shared_blocks(rows["data"].tolist(), names, rows["lone"].tolist(), length, step)
-                    yield pd.DataFrame({
-                        "shared": shared.view(np.int64), "n": rows["n"].to_numpy()[owner],
-                        "segment": rows["segment"].to_numpy()[owner], "span": spans,
-                    })
-
-        return cut
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes], np.ndarray]]:
+        for b in batches:
+            for at in range(0, len(b), _ROWS):
+                rows = b.iloc[at : at + _ROWS]
+                yield rows, rows["data"].tolist(), rows["name"].to_numpy(dtype=np.int64).view(np.uint64)
+
+    def coarse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, texts, names in pieces(batches):
+            all_open = [np.empty(0, dtype=np.int64)] * len(rows)
+            owner, spans, shared = shared_blocks(texts, names, all_open, length, isqrt(length - GRAM) + 1)
+            yield pd.DataFrame({
+                "shared": shared.view(np.int64), "whole": whole_blocks(texts, owner, spans, length).view(np.int64),
+                "n": rows["n"].to_numpy()[owner], "segment": rows["segment"].to_numpy()[owner], "span": spans,
+            })
+
+    def fine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, texts, names in pieces(batches):
+            for among, n in (("single", 1), ("copied", 2)):
+                owner, spans, shared = shared_blocks(texts, names, rows["lone"].tolist(), length, 1, rows[among].tolist())
+                yield pd.DataFrame({
+                    "shared": shared.view(np.int64), "n": n, "segment": rows["segment"].to_numpy()[owner], "span": spans,
+                })
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -231,20 +256,33 @@ def _split(crowded: DataFrame, length: int) -> DataFrame:
                 found.append(_runs(again))
             yield pd.DataFrame({"name": b["name"], "content": b["content"], "runs": found})[[bool(r) for r in found]]
 
+    # Of equal blocks one is kept, with the number of them; shared bytes matter only if they stand once.
+    kept = (
+        crowded.select("segment", "name", "n", "data")
+        .mapInPandas(coarse, "shared long, whole long, n long, segment long, span long")
+        .select("n", "segment", "span", F.posexplode(F.array("shared", "whole")).alias("kind", "hash"))
+        .groupBy("kind", "hash").agg(F.sum("n").alias("n"), F.min(F.struct("segment", "span")).alias("at"))
+        .where("kind = 1 or n = 1")
+        .groupBy(F.col("at.segment").alias("_segment")).agg(*[
+            F.collect_list(F.when(F.expr(which), F.col("at.span"))).alias(name)
+            for name, which in (("lone", "kind = 0"), ("single", "kind = 1 and n = 1"), ("copied", "kind = 1 and n > 1"))
+        ])
+    )
     none = F.array().cast("array<long>")
-    segments_ = crowded.withColumn("lone", none)
-    for step in (isqrt(length - GRAM) + 1, 1):
-        # A block that is counted once is the only row of its group, so the minima are its own values.
-        once = (
-            segments_.select("segment", "name", "n", "data", "lone")
-            .mapInPandas(blocks(step), "shared long, n long, segment long, span long")
-            .groupBy("shared").agg(F.sum("n").alias("n"), F.min("segment").alias("_segment"), F.min("span").alias("span"))
-            .where("n = 1").groupBy("_segment").agg(F.collect_list("span").alias("_more"))
-        )
-        segments_ = stored(
-            segments_.join(once, F.col("segment") == F.col("_segment"), "left")
-            .withColumn("lone", F.concat("lone", F.coalesce("_more", none))).drop("_segment", "_more")
-        )
+    segments_ = stored(
+        crowded.join(kept, F.col("segment") == F.col("_segment"), "left").drop("_segment")
+        .withColumns({c: F.coalesce(c, none) for c in ("lone", "single", "copied")})
+    )
+    # A window that is counted once is the only row of its group, so the minima are its own values.
+    once = (
+        segments_.select("segment", "name", "data", "lone", "single", "copied")
+        .mapInPandas(fine, "shared long, n long, segment long, span long")
+        .groupBy("shared").agg(F.sum("n").alias("n"), F.min("segment").alias("_segment"), F.min("span").alias("span"))
+        .where("n = 1").groupBy("_segment").agg(F.collect_list("span").alias("_more"))
+    )
+    segments_ = segments_.join(once, F.col("segment") == F.col("_segment"), "left").withColumn(
+        "lone", F.concat("lone", F.coalesce("_more", none))
+    )
     return segments_.select("name", "content", F.octet_length("data").alias("size"), "lone").mapInPandas(
         runs, "name long, content long, runs array<struct<first:long,last:long>>"
     )

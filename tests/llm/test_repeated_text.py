@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from billguard.llm.repeated_text import (
-    GRAM, _Hashes, merged_intervals, repeat_digest, shared_blocks, whole_names, without_repeats,
+    GRAM, _Hashes, merged_intervals, repeat_digest, shared_blocks, whole_blocks, whole_names, without_repeats,
 )
 
 LENGTH = 100
@@ -81,6 +81,20 @@ def test_blocks_part_the_surroundings_of_a_common_string():
     assert ((spans & 1023) + 1).sum() == 50 * 121
 
 
+def test_one_of_equal_blocks_stands_for_all():
+    rng = random.Random(6)
+    passage = bytes(rng.choices(b"abc", k=320))
+    texts = [passage] * 40
+    name = np.repeat(_Hashes(np.frombuffer(passage[120 : 120 + GRAM], dtype=np.uint8)).all(GRAM), 40)
+    none = [np.empty(0, dtype=np.int64)] * 40
+    owner, spans, _ = shared_blocks(texts, name, none, 200, 11)
+    whole = whole_blocks(texts, owner, spans, 200)
+    assert len(whole) == 40 * 11 and len(set(whole.tolist())) == 11
+    first = [spans[(owner == i) & (i == 0)] for i in range(40)]
+    owner, spans, _ = shared_blocks(texts, name, none, 200, 1, first)
+    assert set(owner.tolist()) == {0} and len(spans) == 121
+
+
 def test_merging_shards_equals_one_order():
     rng = random.Random(2)
     shared = bytes(rng.choices(b"abc", k=400))
