@@ -71,6 +71,7 @@ REASON_FIELDS = (
 TXN = "t"  # struct column holding the transaction
 ST = "st"  # struct column holding one transition
 SUBSCRIPTION_KEY = "_sub_key"  # subscription id to join by; rows without one have a value of their own
+METHOD_KEY = "_method_key"  # payment method id to join by; a subscription's rows without one share a value
 
 
 def _st(path: str) -> Column:
@@ -117,6 +118,29 @@ def transactions_by_subscription(raw: RawTables) -> DataFrame:
     return rows.select(F.col("record.transaction").alias(TXN), "region", SUBSCRIPTION_KEY)
 
 
+def _payer_keys() -> tuple[Column, Column]:
+    subscription = spread_null_key(F.col("record.transaction.source.reference"), F.col("messageBrokerKey"))
+    return subscription, spread_null_key(F.col("record.transaction.paymentMethodId"), subscription)
+
+
+def transactions_by_payer(raw: RawTables) -> DataFrame:
+    """Distinct live transactions like :func:`transactions`, held together by subscription and payment method.
+
+    With :func:`payers`, one shuffle of the raw rows serves to drop copies and to join both.
+    """
+    subscription, method = _payer_keys()
+    feeds = regional_union(raw, "payment_transactions", live).withColumns({SUBSCRIPTION_KEY: subscription, METHOD_KEY: method})
+    rows = feeds.repartition(SUBSCRIPTION_KEY, METHOD_KEY).dropDuplicates()
+    return rows.select(F.col("record.transaction").alias(TXN), "region", SUBSCRIPTION_KEY, METHOD_KEY)
+
+
+def payers(raw: RawTables) -> DataFrame:
+    """The distinct pairs of subscription and payment method keys among the live transactions."""
+    subscription, method = _payer_keys()
+    feeds = regional_union(raw, "payment_transactions", live)
+    return feeds.select(subscription.alias("payer_subscription"), method.alias("payer_method")).distinct()
+
+
 def exploded(txns: DataFrame) -> DataFrame:
     """One row per transition (``pos``, ``st``); a null or empty history gives one null row."""
     return txns.select("*", F.posexplode_outer(_t("stateTransitions")).alias("pos", ST))
@@ -176,7 +200,7 @@ def refund_source() -> Column:
 
 
 def event_facts(txns: DataFrame) -> DataFrame:
-    """The wide event frame every event-based model projects from, with the subscription key if ``txns`` has it."""
+    """The wide event frame every event-based model projects from, with the join keys that ``txns`` has."""
     x = exploded(txns).withColumn("event_type", classify())
     et = F.col("event_type")
     amount, tax = event_amounts()
@@ -212,7 +236,7 @@ def event_facts(txns: DataFrame) -> DataFrame:
         _t("legacyExportingSource").alias("legacy_exporting_source"),
         F.upper(_t("amountDetails.amountWithTax.taxationCountryCode")).alias("tax_country"),
         _t("amountDetails.amountWithTax.taxRateMinorUnits").alias("tax_rate_minor"),
-        *[c for c in txns.columns if c == SUBSCRIPTION_KEY],
+        *[c for c in txns.columns if c in (SUBSCRIPTION_KEY, METHOD_KEY)],
     )
 
 

@@ -22,7 +22,7 @@ from billguard.functions.columns import minor_to_major, ts_lit, utc_date, utc_mi
 from billguard.operators.joins import spread_null_key
 from billguard.operators.store import PartitionedTable
 from billguard.plans.dimensions import WAVE_2
-from billguard.plans.events import SUBSCRIPTION_KEY
+from billguard.plans.events import METHOD_KEY, SUBSCRIPTION_KEY
 
 # Launch instants (UTC) after which a region's events count as post-launch.
 LAUNCHES = {
@@ -61,25 +61,34 @@ def post_launch(region: Column, occurred: Column, wave: Column) -> Column:
     return F.when(occurred >= cut, F.lit(True))
 
 
-def build_ledger(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame) -> DataFrame:
+def build_ledger(facts: DataFrame, subscriptions: DataFrame, methods: DataFrame, payers: DataFrame | None = None) -> DataFrame:
     """Each event with invoice period, launch flag, plan and method attributes and major-unit money.
 
     Returns the wide internal frame (it also carries ``amount_minor``,
     ``card_provider``, the tax country and rate and more for downstream views);
-    :data:`LEDGER_COLUMNS` is the stored projection.
+    :data:`LEDGER_COLUMNS` is the stored projection. With ``payers``, the pairs of
+    subscription and method keys in ``facts``, the attributes are joined to the
+    pairs first, so events already held together by pair are not shuffled again.
     """
-    event = (F.col("transaction_id"), F.col("event_position"))
-    if SUBSCRIPTION_KEY not in facts.columns:
-        facts = facts.withColumn(SUBSCRIPTION_KEY, spread_null_key(F.col("subscription_id"), *event))
-    e = facts.withColumn("_pm_key", spread_null_key(F.col("payment_method_id"), *event)).alias("e")
     s = subscriptions.select(
         "subscription_id", "plan_id", "plan_market", "launch_wave", "product_name", "product_type", "channel",
         "plan_price", "payment_period", "number_of_periods_between_payments", "currency_decimal_points", "plan_found",
     ).alias("s")
     m = methods.select("payment_method_id", "funding_source", "payment_method_type", "card_provider").alias("m")
-    j = e.join(s, F.col(f"e.{SUBSCRIPTION_KEY}") == F.col("s.subscription_id"), "left").join(
-        m, F.col("e._pm_key") == F.col("m.payment_method_id"), "left"
-    )
+    if payers is None:
+        event = (F.col("transaction_id"), F.col("event_position"))
+        if SUBSCRIPTION_KEY not in facts.columns:
+            facts = facts.withColumn(SUBSCRIPTION_KEY, spread_null_key(F.col("subscription_id"), *event))
+        e = facts.withColumn("_pm_key", spread_null_key(F.col("payment_method_id"), *event)).alias("e")
+        j = e.join(s, F.col(f"e.{SUBSCRIPTION_KEY}") == F.col("s.subscription_id"), "left").join(
+            m, F.col("e._pm_key") == F.col("m.payment_method_id"), "left"
+        )
+    else:
+        known = payers.join(s, F.col("payer_subscription") == F.col("s.subscription_id"), "left").join(
+            m, F.col("payer_method") == F.col("m.payment_method_id"), "left"
+        ).select("payer_subscription", "payer_method", F.struct("s.*").alias("s"), F.struct("m.*").alias("m"))
+        same_payer = (F.col(f"e.{SUBSCRIPTION_KEY}") == F.col("payer_subscription")) & (F.col(f"e.{METHOD_KEY}") == F.col("payer_method"))
+        j = facts.alias("e").join(known, same_payer, "left")
     invoice_start = F.coalesce(F.col("e.item_start"), F.col("e.created_at"))
     decimals = F.col("s.currency_decimal_points")
     return j.select(

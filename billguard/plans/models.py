@@ -78,6 +78,17 @@ class BillingModels:
         stored = self._stored("ledger")
         return stored if stored is not None else led.build_ledger(self.ledger_facts, self.subscriptions, self.payment_methods)
 
+    def whole_ledger(self, subscriptions: DataFrame, methods: DataFrame) -> DataFrame:
+        """The ledger built from raw transactions to be stored with all its columns.
+
+        It reads the transactions twice, the first time only their subscription and
+        method ids, and shuffles them once however large the other models are.
+        """
+        facts = ev.event_facts(ev.transactions_by_payer(self.raw))
+        # Listed after the facts, so that files landing in between leave no event without its pair.
+        payers = ev.payers(self.raw)
+        return led.build_ledger(facts, subscriptions, methods, payers)
+
     @cached_property
     def repeated_ledger(self) -> DataFrame:
         """The ledger with copies of raw rows still in, for reports on distinct events or maxima.

@@ -96,3 +96,20 @@ def test_ledger_shuffles_raw_records_once_for_copies_and_subscriptions(spark, da
 def test_refund_checks_scan_transactions_once(spark, data_root):
     plan = plan_of(jobs.duplicate_charges(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("payment_transactions.parquet") == 1
+
+
+def test_stored_ledger_never_shuffles_its_events(spark, data_root, monkeypatch):
+    from billguard.operators.store import ModelStore
+
+    plans = []
+    monkeypatch.setattr(ModelStore, "replace", lambda self, name, df: plans.append(plan_of(df)) or df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.build_ledger(spark, os.path.join(data_root, "sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # An operator's inputs are printed below it and further right, so these are the steps that follow the explode.
+    lines = plans[0].split("Generate posexplode")[0].splitlines()
+    depth = len(lines.pop())
+    assert not [line for line in lines if "Exchange" in line and line.index("Exchange") < depth]
